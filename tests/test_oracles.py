@@ -1,0 +1,41 @@
+"""Jobs compared with reference SQL over the sf0.01 tables and the odd tables
+(nulls, copies, repeated keys)."""
+
+from __future__ import annotations
+
+import pytest
+
+from footfall.plans import offers, profiles, profiles_sql, sightings
+from footfall.plans.offers_sql import NEARBY_OFFERS_SQL
+from footfall.plans.sightings_sql import DECODE_SIGHTINGS_SQL, SIGHTING_REJECTS_SQL
+from tests.conftest import assert_same, duck
+
+CASES = [
+    ("decode_sightings", sightings.decode_sightings, DECODE_SIGHTINGS_SQL),
+    ("sighting_rejects", sightings.sighting_rejects, SIGHTING_REJECTS_SQL),
+    ("nearby_offers", offers.nearby_offers, NEARBY_OFFERS_SQL),
+    ("dedupe_shoppers", profiles.dedupe_shoppers, profiles_sql.DEDUPE_SHOPPERS_SQL),
+    ("duplicate_profiles_report", profiles.duplicate_profiles_report,
+     profiles_sql.DUPLICATE_PROFILES_SQL),
+    ("profile_quality_check", profiles.profile_quality_check, profiles_sql.PROFILE_QUALITY_SQL),
+    ("score_frequency", profiles.score_frequency, profiles_sql.SCORE_FREQUENCY_SQL),
+    ("gender_frequency", profiles.gender_frequency, profiles_sql.GENDER_FREQUENCY_SQL),
+    ("ranked_score_frequency", profiles.ranked_score_frequency,
+     profiles_sql.RANKED_SCORE_FREQUENCY_SQL),
+    ("scores_first_seen", profiles.scores_first_seen, profiles_sql.SCORES_FIRST_SEEN_SQL),
+    ("first_profiles", profiles.first_profiles, profiles_sql.FIRST_PROFILES_SQL),
+    ("score_class_sizes", profiles.score_class_sizes, profiles_sql.SCORE_CLASS_SIZES_SQL),
+    ("conflicting_feature_groups", profiles.conflicting_feature_groups,
+     profiles_sql.CONFLICTING_FEATURE_GROUPS_SQL),
+    ("encode_gender_strict", profiles.encode_gender_strict, profiles_sql.ENCODE_GENDER_STRICT_SQL),
+    ("segment_features", profiles.segment_features, profiles_sql.SEGMENT_FEATURES_SQL),
+    ("spend_features", profiles.spend_features, profiles_sql.SPEND_FEATURES_SQL),
+    ("project_sighting", profiles.project_sighting, profiles_sql.PROJECT_SIGHTING_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, request, which, name, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
