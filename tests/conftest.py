@@ -93,7 +93,13 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
-    pdf = con.sql(sql).df()
+    rel = con.sql(sql)
+    types = [str(t) for t in rel.types]
+    pdf = rel.df()
+    for c, t in zip(pdf.columns, types):
+        if t == "DATE":
+            pdf[c] = pdf[c].map(lambda x: None if x is None or x is pd.NaT else x.date()
+                                if hasattr(x, "date") else x)
     return list(pdf.columns), normalise(pdf)
 
 

@@ -39,3 +39,30 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+from footfall.plans import monitoring, monitoring_sql  # noqa: E402
+
+MONITORING = [
+    ("sightings_without_profile", monitoring.sightings_without_profile,
+     monitoring_sql.SIGHTINGS_WITHOUT_PROFILE_SQL),
+    ("sighting_profile_mismatch", monitoring.sighting_profile_mismatch,
+     monitoring_sql.SIGHTING_PROFILE_MISMATCH_SQL),
+    ("top_sighted_customers", monitoring.top_sighted_customers,
+     monitoring_sql.TOP_SIGHTED_CUSTOMERS_SQL),
+    ("reject_rate_hourly", monitoring.reject_rate_hourly, monitoring_sql.REJECT_RATE_HOURLY_SQL),
+    ("arrivals_per_interval", monitoring.arrivals_per_interval,
+     monitoring_sql.ARRIVALS_PER_INTERVAL_SQL),
+    ("late_sightings", monitoring.late_sightings, monitoring_sql.LATE_SIGHTINGS_SQL),
+    ("sensor_traffic_stats", monitoring.sensor_traffic_stats, monitoring_sql.SENSOR_TRAFFIC_STATS_SQL),
+    ("daily_nearby_share", monitoring.daily_nearby_share, monitoring_sql.DAILY_NEARBY_SHARE_SQL),
+    ("customer_visit_sessions", monitoring.customer_visit_sessions,
+     monitoring_sql.CUSTOMER_VISIT_SESSIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("name,job,sql", MONITORING, ids=[c[0] for c in MONITORING])
+def test_monitoring_matches_reference_sql(spark, request, which, name, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
