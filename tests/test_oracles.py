@@ -66,3 +66,44 @@ MONITORING = [
 def test_monitoring_matches_reference_sql(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+from footfall.plans import segments, segments_sql  # noqa: E402
+
+SEGMENTS = [
+    ("label_profiles", segments.label_profiles, segments_sql.LABEL_PROFILES_SQL),
+    ("segment_sizes", segments.segment_sizes, segments_sql.SEGMENT_SIZES_SQL),
+    ("distinct_segments", segments.distinct_segments, segments_sql.DISTINCT_SEGMENTS_SQL),
+    ("filter_segment", segments.filter_segment, segments_sql.FILTER_SEGMENT_SQL),
+    ("head_per_segment", segments.head_per_segment, segments_sql.HEAD_PER_SEGMENT_SQL),
+    ("segment_means", segments.segment_means, segments_sql.SEGMENT_MEANS_SQL),
+    ("segment_profile_summary", segments.segment_profile_summary,
+     segments_sql.SEGMENT_PROFILE_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("name,job,sql", SEGMENTS, ids=[c[0] for c in SEGMENTS])
+def test_segments_match_reference_sql(spark, request, which, name, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+from footfall.plans import bands, bands_sql, offers_reports_sql  # noqa: E402
+
+REPORTS = [
+    ("spend_band_accuracy", bands.spend_band_accuracy, bands_sql.SPEND_BAND_ACCURACY_SQL),
+    ("spend_band_confusion", bands.spend_band_confusion, bands_sql.SPEND_BAND_CONFUSION_SQL),
+    ("offer_reach_summary", offers.offer_reach_summary, offers_reports_sql.OFFER_REACH_SUMMARY_SQL),
+    ("first_offer_per_customer_day", offers.first_offer_per_customer_day,
+     offers_reports_sql.FIRST_OFFER_PER_CUSTOMER_DAY_SQL),
+    ("offers_per_window", offers.offers_per_window, offers_reports_sql.OFFERS_PER_WINDOW_SQL),
+    ("dedup_offers", offers.dedup_offers_batch, offers_reports_sql.DEDUP_OFFERS_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("name,job,sql", REPORTS, ids=[c[0] for c in REPORTS])
+def test_reports_match_reference_sql(spark, request, which, name, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
