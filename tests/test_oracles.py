@@ -107,3 +107,19 @@ REPORTS = [
 def test_reports_match_reference_sql(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+from footfall.plans import exports, exports_sql  # noqa: E402
+
+EXPORTS = [
+    ("ingest_profile_exports", exports.ingest_profile_exports, exports_sql.INGEST_PROFILE_EXPORTS_SQL),
+    ("profile_export_rejects", exports.profile_export_rejects, exports_sql.PROFILE_EXPORT_REJECTS_SQL),
+    ("upsert_profiles", exports.upsert_profiles, exports_sql.UPSERT_PROFILES_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("name,job,sql", EXPORTS, ids=[c[0] for c in EXPORTS])
+def test_exports_match_reference_sql(spark, request, which, name, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
