@@ -21,15 +21,21 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "footfall",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
-    On a cluster, leave ``master`` unset and let ``spark-submit`` choose it.
+    On a cluster, leave ``master`` unset and let ``spark-submit`` choose it (and
+    size memory there).  A local session runs every task in the driver JVM, so
+    ``driver_memory`` (default 8g for local masters) is its whole heap; it takes
+    effect only when this call starts the JVM.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if driver_memory or (master and master.startswith("local")):
+        conf["spark.driver.memory"] = driver_memory or "8g"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
