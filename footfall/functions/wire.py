@@ -90,3 +90,20 @@ def sensor_label(sensor_no: Column | str) -> Column:
     """``Sid_<n>`` for a sensor number, without leading zeros (null stays null)."""
     n = _col(sensor_no)
     return F.when(n.isNotNull(), F.concat(F.lit(SENSOR_PREFIX), n.cast("bigint").cast("string")))
+
+
+def escape_non_ascii(text: Column | str) -> Column:
+    """Replace every non-ASCII character by its JSON ``\\uXXXX`` escape (surrogate pairs
+    for characters outside the Basic Multilingual Plane).  ASCII text is untouched,
+    and only strings that contain non-ASCII characters are split at all."""
+    t = _col(text)
+    chars = F.regexp_extract_all(t, F.lit("(?s)."), 0)
+
+    def escape(c: Column) -> Column:
+        units = F.lower(F.hex(F.encode(c, "UTF-16BE")))
+        second = F.when(F.length(units) > 4, F.concat(F.lit("\\u"), F.substring(units, 5, 4)))
+        return F.when(c.rlike("^[\\x00-\\x7f]$"), c).otherwise(
+            F.concat(F.lit("\\u"), F.substring(units, 1, 4), F.coalesce(second, F.lit(""))))
+
+    return F.when(t.rlike("[^\\x00-\\x7f]"), F.array_join(F.transform(chars, escape), "")) \
+            .otherwise(t)
