@@ -168,3 +168,30 @@ def preview_stream(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFr
 
 
 __all__ = ["parse_wire_time"]
+
+
+def _policy_stream(spark: SparkSession, data_dir: str, name: str, aggregate, keys, result):
+    from footfall.streaming import policies
+    path = new_work_path(spark, name)
+    messages = stream_log_folder(spark, data_dir, glob="sighting_log.parquet", files_per_batch=1)
+    offers = policies.offer_rows_stream(messages, band_predictor(tables.spend_bands(spark, data_dir)),
+                                        tables.segment_centres(spark, data_dir))
+    q = policies.start_changelog(aggregate(offers), path, available_now=True)
+    q.awaitTermination()
+    return result(policies.read_latest(spark, path, keys))
+
+
+def dedup_offers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly-once offers: the stream suppresses offers for messages sent twice,
+    keeping the earliest delivery; state survives batches and restarts."""
+    from footfall.streaming import policies
+    from footfall.plans.offers import SIGHTING_IDENTITY
+    return _policy_stream(spark, data_dir, "dedup-offers", policies.dedup_offers_aggregation,
+                          SIGHTING_IDENTITY, policies.dedup_offers_result)
+
+
+def first_offer_per_customer_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact policy as a stream: the first offer per customer and UTC day."""
+    from footfall.streaming import policies
+    return _policy_stream(spark, data_dir, "first-offer", policies.first_offer_aggregation,
+                          ["customer_id", "day"], policies.first_offer_result)

@@ -46,3 +46,9 @@ EXPORT_OFFERS_BY_DAY_SQL = f"""
 SELECT CAST(event_time AS DATE) AS day, kafka_partition, kafka_offset, customer_id, segment, offer
 FROM {_O} o
 """
+
+READ_OFFERS_BACK_SQL = f"""
+SELECT customer_id, gender_code, age, annual_income_k, distance, event_time, sensor_id,
+       spending_score, segment, offer
+FROM {_O} o
+"""

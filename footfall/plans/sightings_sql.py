@@ -60,3 +60,50 @@ SELECT kafka_partition, kafka_offset, value, reason
 FROM (SELECT *, {_REASON} AS reason FROM ({PARSED_MESSAGES_SQL}) p) r
 WHERE reason IS NOT NULL
 """
+
+_D = f"({DECODE_SIGHTINGS_SQL})"
+
+FILTER_NEARBY_SQL = f"SELECT * FROM {_D} d WHERE distance <= 100"
+
+ENCODE_GENDER_DEFAULT_SQL = f"""
+SELECT kafka_partition, kafka_offset, gender,
+       CAST(CASE WHEN gender = 'Male' THEN 0 ELSE 1 END AS INTEGER) AS gender_code
+FROM {_D} d
+"""
+
+PREDICT_SPEND_BANDS_SQL = f"""
+SELECT d.kafka_partition, d.kafka_offset, d.age, d.annual_income_k, b.band_id, b.predicted_score
+FROM {_D} d LEFT JOIN spend_bands b
+  ON (b.age_min IS NULL OR d.age >= b.age_min) AND (b.age_max IS NULL OR d.age <= b.age_max)
+ AND (b.income_min IS NULL OR d.annual_income_k >= b.income_min)
+ AND (b.income_max IS NULL OR d.annual_income_k <= b.income_max)
+"""
+
+FORMAT_EVENT_TIME_SQL = f"""
+SELECT kafka_partition, kafka_offset, event_time,
+       strftime(event_time, '%Y-%m-%d Time:%H:%M:%S') AS wire_time
+FROM {_D} d
+"""
+
+SENSOR_LABELS_SQL = f"""
+SELECT sensor_id, sensor_no, CASE WHEN sensor_no IS NOT NULL THEN 'Sid_' || sensor_no END AS label
+FROM (SELECT sensor_id,
+             CASE WHEN regexp_full_match(sensor_id, 'Sid_[0-9]+')
+                  THEN TRY_CAST(substr(sensor_id, 5) AS BIGINT) END AS sensor_no
+      FROM (SELECT DISTINCT sensor_id FROM {_D} d WHERE sensor_id IS NOT NULL) s) t
+"""
+
+NULL_COUNTS_SQL = f"""
+WITH d AS {_D}
+SELECT column_name, null_count, (SELECT count(*) FROM d) AS rows FROM (
+  SELECT 'kafka_partition' AS column_name, count(*) FILTER (WHERE kafka_partition IS NULL) AS null_count FROM d
+  UNION ALL SELECT 'kafka_offset', count(*) FILTER (WHERE kafka_offset IS NULL) FROM d
+  UNION ALL SELECT 'ingest_time', count(*) FILTER (WHERE ingest_time IS NULL) FROM d
+  UNION ALL SELECT 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM d
+  UNION ALL SELECT 'gender', count(*) FILTER (WHERE gender IS NULL) FROM d
+  UNION ALL SELECT 'age', count(*) FILTER (WHERE age IS NULL) FROM d
+  UNION ALL SELECT 'annual_income_k', count(*) FILTER (WHERE annual_income_k IS NULL) FROM d
+  UNION ALL SELECT 'distance', count(*) FILTER (WHERE distance IS NULL) FROM d
+  UNION ALL SELECT 'event_time', count(*) FILTER (WHERE event_time IS NULL) FROM d
+  UNION ALL SELECT 'sensor_id', count(*) FILTER (WHERE sensor_id IS NULL) FROM d) c
+"""

@@ -123,3 +123,28 @@ EXPORTS = [
 def test_exports_match_reference_sql(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+from footfall.plans import live, quality, quality_sql, sightings_sql  # noqa: E402
+
+MORE = [
+    ("filter_nearby", sightings.filter_nearby, sightings_sql.FILTER_NEARBY_SQL),
+    ("encode_gender_default", sightings.encode_gender_default, sightings_sql.ENCODE_GENDER_DEFAULT_SQL),
+    ("predict_spend_bands", sightings.predict_spend_bands, sightings_sql.PREDICT_SPEND_BANDS_SQL),
+    ("format_event_time", sightings.format_event_time, sightings_sql.FORMAT_EVENT_TIME_SQL),
+    ("sensor_labels", sightings.sensor_labels, sightings_sql.SENSOR_LABELS_SQL),
+    ("null_counts", sightings.null_counts, sightings_sql.NULL_COUNTS_SQL),
+    ("silhouette", quality.silhouette, quality_sql.SILHOUETTE_SQL),
+    ("squared_silhouette", quality.squared_silhouette, quality_sql.SQUARED_SILHOUETTE_SQL),
+    ("stream_nearby_offers", live.stream_nearby_offers, NEARBY_OFFERS_SQL),
+    ("read_offers_back", live.read_offers_back, offers_reports_sql.READ_OFFERS_BACK_SQL),
+    ("export_offers_by_day", live.export_offers_by_day, offers_reports_sql.EXPORT_OFFERS_BY_DAY_SQL),
+    ("dedup_offers_stream", live.dedup_offers_stream, offers_reports_sql.DEDUP_OFFERS_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_jobs_match_reference_sql(spark, request, which, name, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
