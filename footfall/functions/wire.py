@@ -16,7 +16,6 @@ WIRE_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} Time:[0-9]{2}:[0-9]{2}:[0-9]{2}$
 
 #: A JSON number (RFC 8259 grammar), the only text accepted as a loose number.
 JSON_NUMBER_REGEX = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-INTEGER_REGEX = r"^-?(0|[1-9][0-9]*)$"
 
 #: Sensor ids are this prefix followed by the sensor number.
 SENSOR_PREFIX = "Sid_"
@@ -55,9 +54,14 @@ def parse_wire_time(text: Column | str) -> Column:
     return F.when(t.rlike(WIRE_TIME_REGEX), F.from_utc_timestamp(local, F.current_timezone()))
 
 
+#: Characters stripped around loose numbers: space, tab, line feed, carriage return,
+#: vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\u000b\f"
+
+
 def trim_space(text: Column | str) -> Column:
     """Strip leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    return F.trim(_col(text), F.lit(WHITE_SPACE))
 
 
 def loose_bigint(text: Column | str, trimmed: bool = False) -> Column:
@@ -70,8 +74,8 @@ def loose_bigint(text: Column | str, trimmed: bool = False) -> Column:
     t = _col(text) if trimmed else trim_space(text)
     whole = t.try_cast("bigint")
     fractional = t.try_cast("decimal(38,18)").try_cast("bigint")
-    return (F.when(t.rlike(INTEGER_REGEX), whole)
-            .when(t.rlike(JSON_NUMBER_REGEX), fractional))
+    plain = ~(t.contains(".") | t.contains("e") | t.contains("E"))
+    return F.when(t.rlike(JSON_NUMBER_REGEX), F.when(plain, whole).otherwise(fractional))
 
 
 def loose_int(text: Column | str, trimmed: bool = False) -> Column:

@@ -97,6 +97,19 @@ def parse_messages(log: DataFrame, value_col: str = "value") -> DataFrame:
     return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
+def spread_input(log: DataFrame) -> DataFrame:
+    """Rebalance a batch input that has fewer partitions than the cluster has cores.
+
+    Decoding is CPU-heavy per row; a log stored as a few large row groups would
+    otherwise be parsed by a few tasks.  Inputs that are already split (any
+    sizeable table) are left alone, so this never adds a shuffle at scale.
+    """
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if log.isStreaming or log.rdd.getNumPartitions() >= cores:
+        return log
+    return log.repartition(cores)
+
+
 def decode_sightings(log: DataFrame) -> DataFrame:
     """Typed sightings: one row per distinct (kafka_partition, kafka_offset) that decodes.
 
@@ -104,13 +117,13 @@ def decode_sightings(log: DataFrame) -> DataFrame:
     message the producer re-sent lands at another offset and stays a separate row.
     Only the narrow typed columns reach the de-duplicating shuffle.
     """
-    parsed = parse_messages(log)
+    parsed = parse_messages(spread_input(log))
     good = parsed.filter(F.col("reason").isNull()).select(*SIGHTING_COLUMNS)
     return good.dropDuplicates(KEY)
 
 
 def reject_messages(log: DataFrame) -> DataFrame:
     """Messages that cannot become sightings, with the original value and a reason."""
-    parsed = parse_messages(log)
+    parsed = parse_messages(spread_input(log))
     bad = parsed.filter(F.col("reason").isNotNull()).select(*KEY, "value", "reason")
     return bad.dropDuplicates(KEY)

@@ -83,7 +83,7 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 
 def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct message (by partition and offset) with its reject reason, if any."""
-    parsed = decode.parse_messages(tables.sighting_log(spark, data_dir))
+    parsed = decode.parse_messages(decode.spread_input(tables.sighting_log(spark, data_dir)))
     return parsed.select(*decode.KEY, "ingest_time", "reason").dropDuplicates(decode.KEY)
 
 
