@@ -78,10 +78,12 @@ _CHUNK = 1_000_000
 
 
 def number_within(df: DataFrame, group: str, key: str, out_col: str = "row_no") -> DataFrame:
-    """Number rows 0..n-1 within each group, in key order, without one task per group.
+    """Number rows 0..n-1 within each group without putting a group in one task.
 
     Rows are spread over (group, hash(key) % S) sub-buckets; each sub-bucket is
-    numbered by a window and shifted by the sizes of the sub-buckets before it.
+    numbered by a window in key order and shifted by the sizes of the sub-buckets
+    before it.  The order is (sub-bucket, key): fixed by the data, not by how it is
+    partitioned.
     """
     d = df.withColumn("_sub", F.pmod(F.xxhash64(F.col(key)), F.lit(_SUB_BUCKETS)))
     sizes = d.groupBy(group, "_sub").agg(F.count(F.lit(1)).alias("_n"))
@@ -106,7 +108,7 @@ def oversample(df: DataFrame, label: str, key: str, seed: int, copy_col: str = "
     numbered = number_within(df, label, key, "_row")
     sizes = numbered.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     m = sizes.agg(F.max("_n")).first()[0]
-    originals = numbered.drop("_row").withColumn(copy_col, F.lit(0))
+    originals = numbered.select(*df.columns, F.lit(0).alias(copy_col))
     if m is None:
         return originals
     need = sizes.withColumn("_extra", F.lit(int(m)) - F.col("_n")).filter(F.col("_extra") > 0)
@@ -117,5 +119,5 @@ def oversample(df: DataFrame, label: str, key: str, seed: int, copy_col: str = "
     last = F.least(F.col("_extra"), (F.col("_chunk") + 1) * F.lit(_CHUNK))
     slots = chunks.select(label, "_n", F.explode(F.sequence(first, last)).alias(copy_col))
     slots = slots.withColumn("_row", F.pmod(seeded_hash(seed, label, copy_col), F.col("_n")))
-    extras = slots.join(numbered, [label, "_row"]).drop("_row", "_n")
-    return originals.unionByName(extras.withColumn(copy_col, F.col(copy_col).cast("int")))
+    extras = slots.join(numbered, [label, "_row"])
+    return originals.unionByName(extras.select(*df.columns, F.col(copy_col).cast("int")))
