@@ -179,3 +179,31 @@ def rescore_with_saved_models(spark: SparkSession, data_dir: str, seed: int = DE
 
 
 __all__ = ["OFFER_COLUMNS"]
+
+
+def segment_model_drift(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How far a freshly trained segment model is from the published one.
+
+    One row per trained segment: its centre, the nearest published centre (ties
+    to the lower id) and the distance to it, plus the total squared distance of
+    the profile master to each model (same on every row).  Large distances or a
+    much lower trained cost suggest republishing the segment model.
+    """
+    import math
+
+    from footfall.models.segments import squared_cost
+    from footfall.operators.nearest import SEGMENT_FEATURES, centres_from_table
+
+    model, _ = fitted_segment_model(spark, data_dir, seed)
+    published = centres_from_table(tables.segment_centres(spark, data_dir))
+    rows = segment_feature_rows(tables.shoppers(spark, data_dir))
+    trained_cost = squared_cost(rows, model.centres)
+    published_cost = squared_cost(rows, published)
+    out = []
+    for sid, coords in model.centres:
+        best = min(((math.dist(coords, c), pid) for pid, c in published), default=(None, None))
+        out.append((sid, *coords, best[1], best[0], trained_cost, published_cost))
+    schema = ", ".join([
+        "segment int", *[f"{f} double" for f in SEGMENT_FEATURES], "nearest_published int",
+        "distance double", "trained_cost double", "published_cost double"])
+    return spark.createDataFrame(out, schema)
