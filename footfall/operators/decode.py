@@ -46,15 +46,17 @@ def _text(v: Column, key: str) -> Column:
     return F.try_variant_get(v, _path(key), "string")
 
 
-def parse_messages(log: DataFrame, value_col: str = "value") -> DataFrame:
+def parse_messages(log: DataFrame, value_col: str = "value", carry: list[str] | None = None) -> DataFrame:
     """Add the decoded fields and a ``reason`` (null for a good message) to each row.
 
-    Keeps every input column; used by both the sightings and the rejects outputs so
-    that the two always partition the messages exactly.  The work is split into
-    three projections (parse, extract, convert) so that each field is extracted
-    from the parsed message once, however often later expressions refer to it.
+    ``carry`` names the input columns to keep (all by default; pass only what the
+    caller needs so that the scan reads nothing more).  Used by both the sightings
+    and the rejects outputs so that the two always partition the messages exactly.
+    The work is split into three projections (parse, extract, convert) so that each
+    field is extracted from the parsed message once, however often later
+    expressions refer to it.
     """
-    keep = [F.col(c) for c in log.columns]
+    keep = [F.col(c) for c in (carry if carry is not None else log.columns)]
     value = F.col(value_col)
     parsed = log.select(*keep, F.try_parse_json(value).alias("_v"),
                         value.rlike(r"^\s*\{").alias("_brace"))
@@ -113,17 +115,19 @@ def spread_input(log: DataFrame) -> DataFrame:
 def decode_sightings(log: DataFrame) -> DataFrame:
     """Typed sightings: one row per distinct (kafka_partition, kafka_offset) that decodes.
 
-    Re-deliveries of a message at the same offset are copies and count once; a
-    message the producer re-sent lands at another offset and stays a separate row.
-    Only the narrow typed columns reach the de-duplicating shuffle.
+    Re-deliveries of a message at the same offset are whole-row copies and count
+    once; a message the producer re-sent lands at another offset and stays a
+    separate row.  Because copies are identical, removing them is a distinct over
+    the narrow typed columns: a hash aggregation, combined map-side, with no sort.
     """
-    parsed = parse_messages(spread_input(log))
+    parsed = parse_messages(spread_input(log.select(*KEY, "ingest_time", "value")),
+                            carry=[*KEY, "ingest_time"])
     good = parsed.filter(F.col("reason").isNull()).select(*SIGHTING_COLUMNS)
-    return good.dropDuplicates(KEY)
+    return good.distinct()
 
 
 def reject_messages(log: DataFrame) -> DataFrame:
     """Messages that cannot become sightings, with the original value and a reason."""
-    parsed = parse_messages(spread_input(log))
+    parsed = parse_messages(spread_input(log.select(*KEY, "value")), carry=[*KEY, "value"])
     bad = parsed.filter(F.col("reason").isNotNull()).select(*KEY, "value", "reason")
-    return bad.dropDuplicates(KEY)
+    return bad.distinct()

@@ -4,7 +4,7 @@ messages, and the day-partitioned offer table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.wire import (WIRE_TIME_REGEX, escape_non_ascii, format_wire_time,
@@ -117,12 +117,8 @@ def publish_sightings(spark: SparkSession, data_dir: str, topic: str | KafkaTopi
     and return the messages with the offsets they came from."""
     msgs = sighting_message(decode_sightings(spark, data_dir))
     target = topic or join_path(new_work_path(spark, "topics"), "customer_data")
-    out = msgs.persist()
-    try:
-        write_messages(out.select(F.col("message").alias("value")), target)
-        return out
-    finally:
-        pass
+    write_messages(msgs.select(F.col("message").alias("value")), target)
+    return msgs
 
 
 def export_offers_by_day(spark: SparkSession, data_dir: str, table_path: str | None = None,
@@ -154,7 +150,7 @@ def preview_stream(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFr
         parsed = decode.parse_messages(batch).filter(F.col("reason").isNull()) \
             .select(*decode.SIGHTING_COLUMNS).limit(int(rows))
         first = parsed.withColumn("batch_id", F.lit(batch_id).cast("long")) \
-            .withColumn("position", F.monotonically_increasing_id())
+            .withColumn("position", F.row_number().over(Window.orderBy(*decode.KEY)))
         first = first.persist()
         first.drop("batch_id", "position").show(int(rows), truncate=False)
         first.write.mode("overwrite").parquet(join_path(out, f"batch={batch_id}"))

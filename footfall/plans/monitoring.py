@@ -83,8 +83,9 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 
 def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct message (by partition and offset) with its reject reason, if any."""
-    parsed = decode.parse_messages(decode.spread_input(tables.sighting_log(spark, data_dir)))
-    return parsed.select(*decode.KEY, "ingest_time", "reason").dropDuplicates(decode.KEY)
+    log = tables.sighting_log(spark, data_dir).select(*decode.KEY, "ingest_time", "value")
+    parsed = decode.parse_messages(decode.spread_input(log), carry=[*decode.KEY, "ingest_time"])
+    return parsed.select(*decode.KEY, "ingest_time", "reason").distinct()
 
 
 def reject_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +110,7 @@ def arrivals_per_interval(spark: SparkSession, data_dir: str, seconds: int = 30)
     A replay-stable stand-in for per-micro-batch counts: the interval, not the
     scheduler, decides which batch a message belongs to.
     """
-    m = tables.sighting_log(spark, data_dir).select(*decode.KEY, "ingest_time") \
-        .dropDuplicates(decode.KEY)
+    m = tables.sighting_log(spark, data_dir).select(*decode.KEY, "ingest_time").distinct()
     step = int(seconds) * 1_000_000
     start = F.timestamp_micros(F.floor(F.unix_micros("ingest_time") / F.lit(step)) * F.lit(step))
     g = m.groupBy(start.alias("interval_start")).agg(F.count(F.lit(1)).alias("records"))
