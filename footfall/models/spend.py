@@ -24,16 +24,21 @@ SPEND_FEATURES = ["gender_code", "age", "annual_income_k"]
 
 @dataclass(frozen=True)
 class ForestParams:
-    """Forest settings.  100 trees, one randomly chosen feature per split, as the
-    original model.  Depth is bounded: scores are noisy given the three features,
-    and shallow trees generalise better (hold-out mean absolute error about 18 at
-    depth 4 against 21 at depth 10) and train an order of magnitude faster."""
+    """Forest settings: 100 trees as the original model.  Trees are kept shallow with
+    large leaves: scores are very noisy given the three features (the published
+    bands themselves miss by 15 on average), and on class-balanced training data
+    deep trees chase rare scores.  Depth 5 with at least 50 rows per leaf gives a
+    hold-out mean absolute error near 19 where depth 10 gives 21, and trains an
+    order of magnitude faster.  All three features are candidates at every split."""
 
     num_trees: int = 100
-    max_depth: int = 4
-    max_bins: int = 128
-    feature_subset: str = "sqrt"
-    min_instances_per_node: int = 1
+    max_depth: int = 5
+    max_bins: int = 64
+    feature_subset: str = "all"
+    min_instances_per_node: int = 50
+    #: Memory for split statistics per pass; more lets one pass grow more nodes.
+    max_memory_mb: int = 1024
+    cache_node_ids: bool = True
     seed: int = 42
 
 
@@ -48,7 +53,8 @@ def spend_pipeline(params: ForestParams) -> Pipeline:
         probabilityCol="_probability", rawPredictionCol="_raw", numTrees=params.num_trees,
         maxDepth=params.max_depth, maxBins=params.max_bins,
         featureSubsetStrategy=params.feature_subset,
-        minInstancesPerNode=params.min_instances_per_node, seed=params.seed)
+        minInstancesPerNode=params.min_instances_per_node, maxMemoryInMB=params.max_memory_mb,
+        cacheNodeIds=params.cache_node_ids, seed=params.seed)
     return Pipeline(stages=[indexer, assembler, forest])
 
 
