@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.functions.gender import gender_code_default
 from footfall.functions.offers import DEFAULT_OFFER, offer_for_segment

@@ -11,11 +11,12 @@ from footfall.functions.wire import (WIRE_TIME_REGEX, escape_non_ascii, format_w
                                      parse_wire_time)
 from footfall.operators import decode
 from footfall.operators.scoring import band_predictor
-from footfall.plans.offers import nearby_offers, offers_by_day
+from footfall.plans.offers import SIGHTING_IDENTITY, nearby_offers, offers_by_day
 from footfall.plans.sightings import decode_sightings
 from footfall.session import join_path, new_work_path
 from footfall.sources import tables
 from footfall.sources.messages import KafkaTopic, read_topic, stream_log_folder, write_messages
+from footfall.streaming import policies
 from footfall.streaming.offers import (OfferStreamOutputs, read_batch_counts, read_offer_rows,
                                        start_offer_stream)
 
@@ -163,11 +164,8 @@ def preview_stream(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFr
     return spark.read.parquet(out).select("batch_id", "position", *decode.SIGHTING_COLUMNS)
 
 
-__all__ = ["parse_wire_time"]
-
 
 def _policy_stream(spark: SparkSession, data_dir: str, name: str, aggregate, keys, result):
-    from footfall.streaming import policies
     path = new_work_path(spark, name)
     messages = stream_log_folder(spark, data_dir, glob="sighting_log.parquet", files_per_batch=1)
     offers = policies.offer_rows_stream(messages, band_predictor(tables.spend_bands(spark, data_dir)),
@@ -180,14 +178,11 @@ def _policy_stream(spark: SparkSession, data_dir: str, name: str, aggregate, key
 def dedup_offers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly-once offers: the stream suppresses offers for messages sent twice,
     keeping the earliest delivery; state survives batches and restarts."""
-    from footfall.streaming import policies
-    from footfall.plans.offers import SIGHTING_IDENTITY
     return _policy_stream(spark, data_dir, "dedup-offers", policies.dedup_offers_aggregation,
                           SIGHTING_IDENTITY, policies.dedup_offers_result)
 
 
 def first_offer_per_customer_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact policy as a stream: the first offer per customer and UTC day."""
-    from footfall.streaming import policies
     return _policy_stream(spark, data_dir, "first-offer", policies.first_offer_aggregation,
                           ["customer_id", "day"], policies.first_offer_result)

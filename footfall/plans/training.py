@@ -7,6 +7,7 @@ saved under the shared folder, so the jobs that need it share one fit.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -14,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.models.evaluation import accuracy, confusion_cells, confusion_with_accuracy
-from footfall.models.segments import SegmentModel, SegmentParams, fit_segments
+from footfall.models.segments import SegmentModel, SegmentParams, fit_segments, squared_cost
 from footfall.models.spend import ForestParams, fit_forest, predict_spend, split_and_balance
+from footfall.operators.nearest import SEGMENT_FEATURES, centres_from_table
 from footfall.operators.sampling import exact_split, oversample
-from footfall.operators.scoring import OFFER_COLUMNS, score_offers
+from footfall.operators.scoring import score_offers
 from footfall.plans.profiles import excluded_customers, segment_feature_rows, spend_feature_rows
 from footfall.plans.sightings import MAX_DISTANCE, decode_sightings, nearby
 from footfall.session import join_path, new_work_path
@@ -178,8 +180,6 @@ def rescore_with_saved_models(spark: SparkSession, data_dir: str, seed: int = DE
         "kafka_partition", "kafka_offset", "spending_score", "segment", "offer")
 
 
-__all__ = ["OFFER_COLUMNS"]
-
 
 def segment_model_drift(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """How far a freshly trained segment model is from the published one.
@@ -189,11 +189,6 @@ def segment_model_drift(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     the profile master to each model (same on every row).  Large distances or a
     much lower trained cost suggest republishing the segment model.
     """
-    import math
-
-    from footfall.models.segments import squared_cost
-    from footfall.operators.nearest import SEGMENT_FEATURES, centres_from_table
-
     model, _ = fitted_segment_model(spark, data_dir, seed)
     published = centres_from_table(tables.segment_centres(spark, data_dir))
     rows = segment_feature_rows(tables.shoppers(spark, data_dir))
