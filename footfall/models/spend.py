@@ -24,7 +24,7 @@ SPEND_FEATURES = ["gender_code", "age", "annual_income_k"]
 
 @dataclass(frozen=True)
 class ForestParams:
-    """Forest settings: 100 trees as the original model.  Trees are kept shallow with
+    """Forest settings: 100 trees.  Trees are kept shallow with
     large leaves: scores are very noisy given the three features (the published
     bands themselves miss by 15 on average), and on class-balanced training data
     deep trees chase rare scores.  Depth 5 with at least 50 rows per leaf gives a

@@ -102,7 +102,7 @@ def read_offers_back(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sighting_message(sightings: DataFrame) -> DataFrame:
-    """Sightings as sensor messages in the original wire format (ASCII JSON)."""
+    """Sightings as sensor messages in the sensors' wire format (ASCII JSON)."""
     body = F.struct(
         F.col("gender").alias("Gender"), F.col("age").alias("Age"),
         F.col("annual_income_k").alias("Annual Income (k$)"), F.col("customer_id").alias("customerid"),

@@ -30,7 +30,7 @@ def nearby_offers(spark: SparkSession, data_dir: str, max_distance: int = MAX_DI
 
 
 def offer_message(offers: DataFrame) -> DataFrame:
-    """The JSON message of each offer row under the original wire names."""
+    """The JSON message of each offer row, keyed by the sensors' wire names."""
     body = F.struct(
         F.col("gender_code").alias("Gender"),
         F.col("age").alias("Age"),

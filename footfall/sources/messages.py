@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from footfall.sources.tables import SIGHTING_LOG
 from footfall.session import join_path
 
-#: Topic names of the original deployment.
+#: Default topic names: sensor sightings in, offers out.
 SIGHTING_TOPIC = "customer_data"
 OFFER_TOPIC = "customer_offer"
 

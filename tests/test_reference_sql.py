@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
-from footfall.plans import offers, profiles, profiles_sql, sightings
+from footfall.plans import (bands, bands_sql, exports, exports_sql, live, monitoring, monitoring_sql,
+                            offers, offers_reports_sql, profiles, profiles_sql, quality,
+                            quality_sql, segments, segments_sql, sightings, sightings_sql)
 from footfall.plans.offers_sql import NEARBY_OFFERS_SQL
 from footfall.plans.sightings_sql import DECODE_SIGHTINGS_SQL, SIGHTING_REJECTS_SQL
 from tests.conftest import assert_same, duck
@@ -41,8 +43,6 @@ def test_job_matches_reference_sql(spark, request, which, name, job, sql):
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 
-from footfall.plans import monitoring, monitoring_sql  # noqa: E402
-
 MONITORING = [
     ("sightings_without_profile", monitoring.sightings_without_profile,
      monitoring_sql.SIGHTINGS_WITHOUT_PROFILE_SQL),
@@ -68,8 +68,6 @@ def test_monitoring_matches_reference_sql(spark, request, which, name, job, sql)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 
-from footfall.plans import segments, segments_sql  # noqa: E402
-
 SEGMENTS = [
     ("label_profiles", segments.label_profiles, segments_sql.LABEL_PROFILES_SQL),
     ("segment_sizes", segments.segment_sizes, segments_sql.SEGMENT_SIZES_SQL),
@@ -89,8 +87,6 @@ def test_segments_match_reference_sql(spark, request, which, name, job, sql):
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 
-from footfall.plans import bands, bands_sql, offers_reports_sql  # noqa: E402
-
 REPORTS = [
     ("spend_band_accuracy", bands.spend_band_accuracy, bands_sql.SPEND_BAND_ACCURACY_SQL),
     ("spend_band_confusion", bands.spend_band_confusion, bands_sql.SPEND_BAND_CONFUSION_SQL),
@@ -109,8 +105,6 @@ def test_reports_match_reference_sql(spark, request, which, name, job, sql):
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 
-from footfall.plans import exports, exports_sql  # noqa: E402
-
 EXPORTS = [
     ("ingest_profile_exports", exports.ingest_profile_exports, exports_sql.INGEST_PROFILE_EXPORTS_SQL),
     ("profile_export_rejects", exports.profile_export_rejects, exports_sql.PROFILE_EXPORT_REJECTS_SQL),
@@ -125,8 +119,6 @@ def test_exports_match_reference_sql(spark, request, which, name, job, sql):
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 
-from footfall.plans import live, quality, quality_sql, sightings_sql  # noqa: E402
-
 MORE = [
     ("filter_nearby", sightings.filter_nearby, sightings_sql.FILTER_NEARBY_SQL),
     ("encode_gender_default", sightings.encode_gender_default, sightings_sql.ENCODE_GENDER_DEFAULT_SQL),
