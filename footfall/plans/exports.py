@@ -106,15 +106,32 @@ def merge_profile_updates(master: DataFrame, updates: DataFrame) -> DataFrame:
                        F.col("b.file_name").alias("file_name"), F.col("b.line_no").alias("line_no"))
 
 
-def upsert_profiles(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def read_master_version(spark: SparkSession, master_path: str) -> tuple[DataFrame | None, int]:
+    """The latest version of a versioned master table and its number (0 if none)."""
+    table = _read_or_none(spark, master_path)
+    if table is None or "version" not in table.columns:
+        return None, 0
+    latest = table.agg(F.max("version")).first()[0]
+    if latest is None:
+        return None, 0
+    return table.filter(F.col("version") == F.lit(latest)).drop("version"), int(latest)
+
+
+def upsert_profiles(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Merge validated export rows into the shopper master and write the new master.
 
-    The merged master is written as a new table version (with provenance columns
-    so that later merges stay order-independent) and returned with its public
-    columns.
+    The master table at ``master_path`` is versioned (``version=N`` folders): the
+    merge reads the latest version (or the loaded shopper table when there is
+    none), writes version N+1, and returns it.  A table cannot be overwritten
+    while it is being read, so each rewrite is a new version; readers take the
+    latest.  Provenance columns are kept so that later merges stay
+    order-independent, and re-applying the same exports gives the same content.
     """
+    target = master_path or new_work_path(spark, "shoppers-master")
+    current, version = read_master_version(spark, target)
+    master = current if current is not None else tables.shoppers(spark, data_dir)
     lines = tables.profile_export_lines(spark, data_dir)
-    merged = merge_profile_updates(tables.shoppers(spark, data_dir), valid_export_rows(lines))
-    target = out_path or new_work_path(spark, "shoppers-merged")
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(*MASTER_COLUMNS)
+    merged = merge_profile_updates(master, valid_export_rows(lines))
+    merged.write.mode("overwrite").parquet(join_path(target, f"version={version + 1}"))
+    latest, _ = read_master_version(spark, target)
+    return latest.select(*MASTER_COLUMNS)

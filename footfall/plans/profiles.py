@@ -3,6 +3,8 @@ the feature rows the two models train on."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from footfall.functions.gender import gender_code_strict
 from footfall.operators.copies import collapse_copies
 from footfall.sources import tables
 
+log = logging.getLogger(__name__)
+
 #: The profile's data columns, in the order the load check reports them.
 DATA_COLUMNS = ["gender", "age", "annual_income_k", "spending_score"]
 
@@ -130,8 +134,16 @@ def segment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the spend model: (gender_code, age, income) and the score as label."""
-    return spend_feature_rows(tables.shoppers(spark, data_dir))
+    """Rows of the spend model: (gender_code, age, income) and the score as label.
+
+    Logs how many customers are left out (unknown gender, missing values): one
+    small aggregation over the master.
+    """
+    shoppers = tables.shoppers(spark, data_dir)
+    report = excluded_customers(shoppers).first()
+    log.info("spend features: %d of %d customers excluded (%d unknown gender, %d missing values)",
+             report["excluded"], report["customers"], report["unknown_gender"], report["missing_value"])
+    return spend_feature_rows(shoppers)
 
 
 def excluded_customers(shoppers: DataFrame) -> DataFrame:

@@ -75,3 +75,11 @@ def test_day_partitions_are_replaced_only_where_written(spark, sf001, tmp_path):
     assert _rows(again) == before
     assert _rows(live.export_offers_by_day(spark, sf001, path)) == before
     assert any(r[0] == days[0] for r in before)
+
+
+def test_upsert_rewrites_the_master_as_a_new_version(spark, sf001, tmp_path):
+    path = str(tmp_path / "master")
+    first = _rows(exports.upsert_profiles(spark, sf001, path))
+    second = _rows(exports.upsert_profiles(spark, sf001, path))
+    assert first == second
+    assert exports.read_master_version(spark, path)[1] == 2
