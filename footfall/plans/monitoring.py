@@ -63,12 +63,17 @@ def top_sighted_customers(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "customer_id", "sightings")
 
 
-def approx_customers_per_sensor_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Sightings (exact) and distinct customers (HyperLogLog++ estimate) per sensor and UTC day."""
+def approx_customers_per_sensor_day(spark: SparkSession, data_dir: str, lg_k: int = 12) -> DataFrame:
+    """Sightings (exact) and distinct customers (HLL sketch estimate) per sensor and UTC day.
+
+    The DataSketches HLL sketch keeps small sets as exact coupon lists and large
+    ones in 2^lg_k registers (relative standard error about 1.04 / 2^(lg_k/2),
+    1.6% at the default), with a fixed-size, mergeable state per group.
+    """
     s = decode_sightings(spark, data_dir).filter(F.col("event_time").isNotNull())
     return s.groupBy("sensor_id", utc_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("sightings"),
-        F.approx_count_distinct("customer_id", rsd).alias("customers_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", int(lg_k))).alias("customers_estimate"))
 
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
