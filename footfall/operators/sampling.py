@@ -66,7 +66,10 @@ def exact_split(df: DataFrame, key: str, seed: int, test_fraction: float = 0.1,
     if k <= 0:
         return hashed.drop("_h").withColumn(out_col, F.lit(False))
     hashed = hashed.persist()
-    th, tk = kth_smallest(hashed, "_h", key, k)
+    try:
+        th, tk = kth_smallest(hashed, "_h", key, k)
+    finally:
+        hashed.unpersist()
     is_test = (F.col("_h") < F.lit(th)) | ((F.col("_h") == F.lit(th)) & (F.col(key) <= F.lit(tk)))
     return hashed.withColumn(out_col, is_test).drop("_h")
 
