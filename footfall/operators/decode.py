@@ -37,13 +37,14 @@ SIGHTING_COLUMNS = ["kafka_partition", "kafka_offset", "ingest_time", "customer_
                     "age", "annual_income_k", "distance", "event_time", "sensor_id"]
 
 
-def _path(key: str) -> str:
+def json_path(key: str) -> str:
+    """A variant path selecting one top-level key, whatever characters it holds."""
     return '$["' + key.replace('"', '\\"') + '"]'
 
 
 def _text(v: Column, key: str) -> Column:
     """A field as text: strings as they are, numbers and other values as JSON text."""
-    return F.try_variant_get(v, _path(key), "string")
+    return F.try_variant_get(v, json_path(key), "string")
 
 
 def parse_messages(log: DataFrame, value_col: str = "value", carry: list[str] | None = None) -> DataFrame:
@@ -61,7 +62,7 @@ def parse_messages(log: DataFrame, value_col: str = "value", carry: list[str] |
     parsed = log.select(*keep, F.try_parse_json(value).alias("_v"),
                         value.rlike(r"^\s*\{").alias("_brace"))
     v = F.col("_v")
-    gender_type = F.schema_of_variant(F.variant_get(v, _path(WIRE_GENDER), "variant"))
+    gender_type = F.schema_of_variant(F.variant_get(v, json_path(WIRE_GENDER), "variant"))
     extracted = parsed.select(
         *keep,
         trim_space(_text(v, WIRE_CUSTOMER)).alias("_cid"),

@@ -69,13 +69,13 @@ def decode_offer_messages(messages: DataFrame) -> DataFrame:
     (not a JSON object, or a missing or non-integer number field, or no offer)."""
     v = F.try_parse_json("value")
     staged = messages.select("value", v.alias("_v"))
-    cols = [F.try_variant_get("_v", decode._path(k), t).alias(name) for k, name, t in OFFER_MESSAGE_FIELDS]
-    ts = F.try_variant_get("_v", decode._path("timestamp"), "string")
+    cols = [F.try_variant_get("_v", decode.json_path(k), t).alias(name) for k, name, t in OFFER_MESSAGE_FIELDS]
+    ts = F.try_variant_get("_v", decode.json_path("timestamp"), "string")
     out = staged.select(
         "value", *cols,
         parse_wire_time(ts).alias("event_time"),
-        F.try_variant_get("_v", decode._path("sensorid"), "string").alias("sensor_id"),
-        F.try_variant_get("_v", decode._path("offer"), "string").alias("offer"),
+        F.try_variant_get("_v", decode.json_path("sensorid"), "string").alias("sensor_id"),
+        F.try_variant_get("_v", decode.json_path("offer"), "string").alias("offer"),
         (ts.isNull() | ts.rlike(WIRE_TIME_REGEX)).alias("_ts_ok"))
     required = [name for _, name, _ in OFFER_MESSAGE_FIELDS] + ["offer"]
     ok = F.lit(True)
