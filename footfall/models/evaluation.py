@@ -18,15 +18,15 @@ def confusion_cells(pairs: DataFrame, actual: str = "actual", predicted: str = "
 
     Labels are the values seen as actual or predicted.  The counts come from one
     grouped pass; the label grid is built from the distinct labels only (its size
-    is the square of the number of classes, independent of the number of rows).
+    is the square of the number of classes, independent of the number of rows;
+    the label set is one bounded array, exploded twice).
     """
     counts = pairs.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")) \
                   .agg(F.count(F.lit(1)).alias("cases"))
-    labels = counts.select(F.col("actual").alias("label")) \
-                   .union(counts.select(F.col("predicted").alias("label"))) \
-                   .filter(F.col("label").isNotNull()).distinct()
-    grid = F.broadcast(labels.select(F.col("label").alias("actual"))) \
-        .crossJoin(F.broadcast(labels.select(F.col("label").alias("predicted"))))
+    labels = counts.select(F.array_distinct(F.array_compact(F.concat(
+        F.collect_set("actual"), F.collect_set("predicted")))).alias("labels"))
+    grid = labels.select(F.explode("labels").alias("actual"), "labels") \
+                 .select("actual", F.explode("labels").alias("predicted"))
     cells = grid.join(counts, ["actual", "predicted"], "left")
     return cells.select("actual", "predicted", F.coalesce("cases", F.lit(0)).cast("bigint").alias("cases"))
 
