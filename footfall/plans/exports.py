@@ -39,25 +39,34 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def ingest_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Append the valid rows and the quarantined lines of not-yet-ingested files.
-
-    Files already present in the valid table or the quarantine are skipped, so a
-    rerun over the same files adds nothing.  Returns the two table paths.
+    """Ingest the export files not ingested before: valid rows and quarantined lines.
+
+    A run's outputs go to ``batch=<id>`` folders of the profile and quarantine
+    tables, where the id is a hash of the run's file names, and the file names are
+    recorded in an ``ingested`` table last.  A run that fails part-way is retried
+    with the same files, hence the same id, and overwrites its partial output; a
+    run after a success finds the files recorded and adds nothing.  Returns the
+    two table paths.
     """
     valid_path = join_path(out_dir, "profiles")
     rejects_path = join_path(out_dir, "quarantine")
-    done = [t.select("file_name") for t in (_read_or_none(spark, valid_path),
-                                           _read_or_none(spark, rejects_path)) if t is not None]
-    new_lines = lines
-    if done:
-        seen = done[0] if len(done) == 1 else done[0].union(done[1])
-        new_lines = lines.join(seen.distinct(), "file_name", "left_anti")
+    done_path = join_path(out_dir, "ingested")
+    done = _read_or_none(spark, done_path)
+    new_lines = lines if done is None else lines.join(done.select("file_name").distinct(),
+                                                      "file_name", "left_anti")
+    batch = new_lines.agg(F.sha2(F.concat_ws("\n", F.sort_array(F.collect_set("file_name"))), 256)
+                          .alias("id"), F.count(F.lit(1)).alias("n")).first()
+    if batch["n"] == 0:
+        return valid_path, rejects_path
+    folder = f"batch={batch['id'][:16]}"
     parsed = parse_export_lines(new_lines).persist()
     try:
         parsed.filter(~F.col("skip") & F.col("reason").isNull()).select(*EXPORT_COLUMNS) \
-            .write.mode("append").parquet(valid_path)
+            .write.mode("overwrite").parquet(join_path(valid_path, folder))
         parsed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS) \
-            .write.mode("append").parquet(rejects_path)
+            .write.mode("overwrite").parquet(join_path(rejects_path, folder))
+        new_lines.select("file_name").distinct().write.mode("overwrite") \
+            .parquet(join_path(done_path, folder))
     finally:
         parsed.unpersist()
     return valid_path, rejects_path
@@ -67,8 +76,12 @@ def ingest_profile_exports(spark: SparkSession, data_dir: str, out_dir: str | No
     """Parse the raw export lines, write valid rows and the quarantine as tables,
     and return the valid profile table as written."""
     target = out_dir or new_work_path(spark, "profile-exports")
-    valid_path, _ = ingest_exports(spark, tables.profile_export_lines(spark, data_dir), target)
-    return spark.read.parquet(valid_path).select(*EXPORT_COLUMNS)
+    lines = tables.profile_export_lines(spark, data_dir)
+    valid_path, _ = ingest_exports(spark, lines, target)
+    table = _read_or_none(spark, valid_path)
+    if table is None:
+        return valid_export_rows(lines.limit(0))
+    return table.select(*EXPORT_COLUMNS)
 
 
 def profile_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

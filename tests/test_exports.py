@@ -39,10 +39,13 @@ def test_ingest_rerun_adds_nothing(spark, tmp_path):
                                 ("b.csv", _t(2), 1, "2,Female,31,41,51")], LINES)
     out = str(tmp_path / "ingest")
     exports.ingest_exports(spark, df, out)
-    first = _rows(spark.read.parquet(out + "/profiles"))
+    first = _rows(spark.read.parquet(out + "/profiles").drop("batch"))
     exports.ingest_exports(spark, df, out)
-    assert _rows(spark.read.parquet(out + "/profiles")) == first
+    assert _rows(spark.read.parquet(out + "/profiles").drop("batch")) == first
     assert spark.read.parquet(out + "/quarantine").count() == 1
+    more = spark.createDataFrame([("c.csv", _t(3), 1, "3,Male,33,43,53")], LINES)
+    exports.ingest_exports(spark, df.unionByName(more), out)
+    assert spark.read.parquet(out + "/profiles").count() == 3
 
 
 def test_merge_is_idempotent_and_order_free(spark):
