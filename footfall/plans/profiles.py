@@ -41,8 +41,12 @@ def profile_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every one of the four columns is checked.  Nothing is dropped or changed.
     """
-    s = tables.shoppers(spark, data_dir)
-    counts = s.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in DATA_COLUMNS])
+    return quality_report(tables.shoppers(spark, data_dir))
+
+
+def quality_report(profiles: DataFrame) -> DataFrame:
+    """The load check for any profile DataFrame (a table, or CSV files as loaded)."""
+    counts = profiles.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in DATA_COLUMNS])
     long = counts.select(F.explode(F.array(*[
         F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
                  F.col(c).alias("null_count"))

@@ -86,3 +86,13 @@ def test_upsert_rewrites_the_master_as_a_new_version(spark, sf001, tmp_path):
     second = _rows(exports.upsert_profiles(spark, sf001, path))
     assert first == second
     assert exports.read_master_version(spark, path)[1] == 2
+
+
+def test_profile_csv_round_trip(spark, odd_dir, tmp_path):
+    from footfall.plans.profiles import unique_shoppers
+    from footfall.sources.profiles_csv import read_profile_csv, write_profile_csv
+    profiles = unique_shoppers(spark, odd_dir)
+    path = str(tmp_path / "profiles_csv")
+    write_profile_csv(profiles, path)
+    assert _rows(read_profile_csv(spark, path)) == _rows(profiles.select(
+        "customer_id", "gender", "age", "annual_income_k", "spending_score"))
