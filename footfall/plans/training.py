@@ -170,12 +170,17 @@ def nearby_offers_trained(spark: SparkSession, data_dir: str, seed: int = DEFAUL
 
 def rescore_with_saved_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                               max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Score nearby sightings with models loaded back from storage (not retrained)."""
+    """Score nearby sightings with models loaded back from storage (not retrained).
+
+    Loading and scoring run in a new session (same cluster, fresh session state),
+    as a separate scoring application would.
+    """
     spend_path = fitted_spend_model(spark, data_dir, seed).path
     segment_path = fitted_segment_model(spark, data_dir, seed)[1]
+    fresh = spark.newSession()
     spend = PipelineModel.load(spend_path)
-    segs = SegmentModel.load(spark, segment_path)
-    s = nearby(decode_sightings(spark, data_dir), max_distance)
+    segs = SegmentModel.load(fresh, segment_path)
+    s = nearby(decode_sightings(fresh, data_dir), max_distance)
     return score_with_models(s, spend, segs).select(
         "kafka_partition", "kafka_offset", "spending_score", "segment", "offer")
 
