@@ -2,7 +2,9 @@
 
 Times on the wire look like ``2026-03-04 Time:09:05:07`` (UTC, whole seconds);
 sensor ids look like ``Sid_7``; numbers may arrive as JSON numbers or as strings.
-All helpers are built-in column expressions, independent of the session time zone.
+All helpers are built-in column expressions.  Time helpers work on epoch
+microseconds or name UTC explicitly, so neither the session time zone nor its
+daylight-saving gaps can shift a result.
 """
 
 from __future__ import annotations
@@ -10,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: The sensors' timestamp format, as a Spark datetime pattern and as a strict regex.
-WIRE_TIME_PATTERN = "yyyy-MM-dd 'Time:'HH:mm:ss"
+#: The sensors' timestamp format, 'yyyy-MM-dd Time:HH:mm:ss', as a strict regex.
 WIRE_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} Time:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 #: A JSON number (RFC 8259 grammar), the only text accepted as a loose number.
@@ -27,31 +28,59 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def utc_wall_clock(ts: Column | str) -> Column:
-    """Shift a timestamp so that the session time zone renders its UTC wall clock."""
-    return F.to_utc_timestamp(_col(ts), F.current_timezone())
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def _micros(ts: Column | str) -> Column:
+    return F.unix_micros(_col(ts))
 
 
 def utc_date(ts: Column | str) -> Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.to_date(utc_wall_clock(ts))
+    """The UTC calendar date of a timestamp, computed from epoch time (no time zone rules)."""
+    return F.date_from_unix_date(F.floor(_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
 def utc_hour(ts: Column | str) -> Column:
     """A timestamp truncated to its UTC hour."""
-    return F.from_utc_timestamp(F.date_trunc("hour", utc_wall_clock(ts)), F.current_timezone())
+    return F.timestamp_micros(F.floor(_micros(ts) / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR))
+
+
+def utc_hour_of_day(ts: Column | str) -> Column:
+    """The UTC hour of day, 0-23."""
+    return F.pmod(F.floor(_micros(ts) / F.lit(_MICROS_PER_HOUR)), F.lit(24)).cast("int")
 
 
 def format_wire_time(ts: Column | str) -> Column:
-    """Timestamp -> ``yyyy-MM-dd Time:HH:mm:ss`` in UTC (null stays null)."""
-    return F.date_format(utc_wall_clock(ts), WIRE_TIME_PATTERN)
+    """Timestamp -> ``yyyy-MM-dd Time:HH:mm:ss`` in UTC (null stays null).
+
+    Built from epoch seconds, so the session time zone (and its daylight-saving
+    gaps) never enters.
+    """
+    secs = F.floor(_micros(ts) / F.lit(1_000_000))
+    of_day = F.pmod(secs, F.lit(86_400))
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(utc_date(ts).cast("string"), F.lit(" Time:"),
+                    two(F.floor(of_day / 3600)), F.lit(":"),
+                    two(F.floor(F.pmod(of_day, F.lit(3600)) / 60)), F.lit(":"),
+                    two(F.pmod(of_day, F.lit(60))))
 
 
 def parse_wire_time(text: Column | str) -> Column:
-    """``yyyy-MM-dd Time:HH:mm:ss`` read as UTC -> timestamp; any other form -> null."""
+    """``yyyy-MM-dd Time:HH:mm:ss`` read as UTC -> timestamp; any other form or an
+    impossible date or time -> null."""
     t = _col(text)
-    local = F.try_to_timestamp(t, F.lit(WIRE_TIME_PATTERN))
-    return F.when(t.rlike(WIRE_TIME_REGEX), F.from_utc_timestamp(local, F.current_timezone()))
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(t, start, length).cast("int")
+
+    made = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(17, 2), part(20, 2),
+                                part(23, 2).cast("decimal(16,6)"), F.lit("UTC"))
+    return F.when(t.rlike(WIRE_TIME_REGEX) & (part(17, 2) < 24) & (part(20, 2) < 60)
+                  & (part(23, 2) < 60), made)
 
 
 #: Characters stripped around loose numbers: space, tab, line feed, carriage return,

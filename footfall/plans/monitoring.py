@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.wire import utc_date, utc_hour
+from footfall.functions.wire import utc_date, utc_hour, utc_hour_of_day
 from footfall.operators import decode
 from footfall.operators.sessions import gap_sessions
 from footfall.plans.profiles import unique_shoppers
@@ -167,3 +167,16 @@ def customer_visit_sessions(spark: SparkSession, data_dir: str, gap_minutes: int
     return v.select("customer_id", F.col("session_start").alias("visit_start"),
                     F.col("session_end").alias("visit_end"), F.col("rows").alias("sightings"),
                     F.col("items").alias("sensors"), F.col("flagged").alias("nearby"))
+
+
+def hourly_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Footfall by UTC hour of day: sightings, distinct customers and nearby share.
+
+    Decoded sightings with a known event time; one row per hour 0-23 that has any.
+    """
+    s = decode_sightings(spark, data_dir).filter(F.col("event_time").isNotNull())
+    g = s.groupBy(utc_hour_of_day("event_time").alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("sightings"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.count_if(_is_nearby()).alias("nearby"))
+    return g.withColumn("nearby_share", F.col("nearby") / F.col("sightings"))

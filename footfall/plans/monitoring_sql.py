@@ -94,3 +94,11 @@ SELECT customer_id, min(event_time) AS visit_start, max(event_time) AS visit_end
        count(*) FILTER (WHERE distance <= 100) AS nearby
 FROM v GROUP BY customer_id, visit
 """
+
+HOURLY_FOOTFALL_SQL = f"""
+SELECT CAST(hour(event_time) AS INTEGER) AS hour_of_day, count(*) AS sightings,
+       count(DISTINCT customer_id) AS customers,
+       count(*) FILTER (WHERE distance <= 100) AS nearby,
+       count(*) FILTER (WHERE distance <= 100) / count(*) AS nearby_share
+FROM {_D} d WHERE event_time IS NOT NULL GROUP BY 1
+"""

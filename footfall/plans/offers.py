@@ -120,3 +120,14 @@ def dedup_offers(offers: DataFrame) -> DataFrame:
 def dedup_offers_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers with producer re-sends suppressed, computed over the whole log."""
     return dedup_offers(offers_with_ingest(spark, data_dir))
+
+
+def offers_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers each sensor triggered, per offer: where in the mall each promotion lands.
+
+    One row per (sensor_id, offer) with offers and distinct customers; a null
+    sensor_id is its own group.
+    """
+    o = nearby_offers(spark, data_dir)
+    return o.groupBy("sensor_id", "offer").agg(F.count(F.lit(1)).alias("offers"),
+                                               F.count_distinct("customer_id").alias("customers"))

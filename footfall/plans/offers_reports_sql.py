@@ -52,3 +52,8 @@ SELECT customer_id, gender_code, age, annual_income_k, distance, event_time, sen
        spending_score, segment, offer
 FROM {_O} o
 """
+
+OFFERS_BY_SENSOR_SQL = f"""
+SELECT sensor_id, offer, count(*) AS offers, count(DISTINCT customer_id) AS customers
+FROM {_O} o GROUP BY sensor_id, offer
+"""

@@ -132,6 +132,8 @@ MORE = [
     ("read_offers_back", live.read_offers_back, offers_reports_sql.READ_OFFERS_BACK_SQL),
     ("export_offers_by_day", live.export_offers_by_day, offers_reports_sql.EXPORT_OFFERS_BY_DAY_SQL),
     ("dedup_offers_stream", live.dedup_offers_stream, offers_reports_sql.DEDUP_OFFERS_SQL),
+    ("offers_by_sensor", offers.offers_by_sensor, offers_reports_sql.OFFERS_BY_SENSOR_SQL),
+    ("hourly_footfall", monitoring.hourly_footfall, monitoring_sql.HOURLY_FOOTFALL_SQL),
 ]
 
 

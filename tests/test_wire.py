@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from footfall.functions.wire import (escape_non_ascii, format_wire_time, parse_wire_time,
-                                     sensor_label, sensor_number)
+                                     sensor_label, sensor_number, utc_date, utc_hour)
 from footfall.operators import decode
 from footfall.plans import live, offers, sightings
 
@@ -126,3 +126,23 @@ def test_gender_codes(spark):
     df = spark.createDataFrame([("Male",), ("Female",), ("male",), (None,)], "g string")
     out = df.select(gender_code_strict("g"), gender_code_default("g")).collect()
     assert [tuple(r) for r in out] == [(0, 0), (1, 1), (None, 1), (None, 1)]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    # 02:41 UTC on 2026-03-08 is inside the Los Angeles daylight-saving gap.
+    df = spark.createDataFrame([("2026-03-08 Time:02:41:48",), ("2026-11-01 Time:01:30:00",),
+                                ("2026-03-04 Time:24:00:00",)], "t string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    out = {}
+    try:
+        for zone in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            ts = parse_wire_time("t")
+            out[zone] = [tuple(r) for r in df.select(
+                F.unix_micros(ts), format_wire_time(ts), utc_date(ts).cast("string"),
+                F.unix_micros(utc_hour(ts))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert out["UTC"] == out["America/Los_Angeles"]
+    assert out["UTC"][0][1] == "2026-03-08 Time:02:41:48" and out["UTC"][0][2] == "2026-03-08"
+    assert out["UTC"][2] == (None, None, None, None)
