@@ -107,10 +107,15 @@ def spread_input(log: DataFrame) -> DataFrame:
     otherwise be parsed by a few tasks.  Inputs that are already split (any
     sizeable table) are left alone, so this never adds a shuffle at scale.
     """
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.isStreaming or log.rdd.getNumPartitions() >= cores:
+    if log.isStreaming:
         return log
-    return log.repartition(cores)
+    try:
+        cores = log.sparkSession.sparkContext.defaultParallelism
+        partitions = log.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return log
+    return log if partitions >= cores else log.repartition(cores)
 
 
 def decode_sightings(log: DataFrame) -> DataFrame:
