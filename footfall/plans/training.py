@@ -80,7 +80,7 @@ def fitted_spend_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
         n = train.count()
         train.unpersist()
         path = new_work_path(spark, "spend-model")
-        model.write().overwrite().save(path)
+        model.write().save(path)
         _FITS[key] = SpendFit(model, path, test, n)
     return _FITS[key]
 

@@ -67,16 +67,19 @@ def stream_log_folder(spark: SparkSession, folder: str, glob: str | None = None,
 def write_messages(messages: DataFrame, target: str | KafkaTopic, batch_id: int | None = None) -> None:
     """Publish a batch of ``value`` strings to a Kafka topic or a topic folder.
 
-    A folder gets one text file set per batch (``batch=<id>``), overwritten if the
-    batch is written again, so re-running a batch never duplicates messages.
-    Kafka delivery is at-least-once.
+    With a ``batch_id`` a folder gets one text file set per batch (``batch=<id>``),
+    replaced if that batch is written again, so re-running a batch never
+    duplicates messages.  Without one, messages are appended to the folder; nothing
+    already there is removed.  Kafka delivery is at-least-once.
     """
     values = messages.select(F.col("value").cast("string").alias("value"))
     if isinstance(target, KafkaTopic):
         values.write.format("kafka").options(**target.options).option("topic", target.topic).save()
         return
-    path = target if batch_id is None else join_path(target, f"batch={batch_id}")
-    values.write.mode("overwrite").text(path)
+    if batch_id is None:
+        values.write.mode("append").text(target)
+        return
+    values.write.mode("overwrite").text(join_path(target, f"batch={batch_id}"))
 
 
 def read_topic(spark: SparkSession, source: str | KafkaTopic) -> DataFrame:

@@ -28,7 +28,7 @@ def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_profile_csv(profiles: DataFrame, path: str) -> None:
-    """Write profiles in the stores' CSV layout (one file set, header included)."""
+    """Write profiles in the stores' CSV layout (header included) to a new folder."""
     profiles.select(*[F.col(col).alias(name) for name, col, _ in CSV_COLUMNS]) \
-        .write.mode("overwrite").option("header", True) \
+        .write.mode("errorifexists").option("header", True) \
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
