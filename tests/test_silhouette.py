@@ -77,3 +77,12 @@ def test_sample_is_seeded_and_whole_when_small(spark):
     b = {r["id"] for r in sil.seeded_sample(df.repartition(4), "id", 1, 20).collect()}
     assert a == b and len(a) == 20
     assert sil.seeded_sample(df, "id", 1, 100).count() == 60
+
+
+def test_sampled_silhouette_is_close_to_exact(spark, sf001):
+    from footfall.plans import quality
+    exact = quality.silhouette(spark, sf001).first()["silhouette"]
+    for seed in (1, 2):
+        row = quality.approx_silhouette(spark, sf001, seed=seed, sample_size=1000).first()
+        assert row["points"] == 1000
+        assert abs(row["silhouette"] - exact) <= 0.03

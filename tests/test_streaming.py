@@ -79,3 +79,15 @@ def test_dedup_policy_stream(spark, sf001, tmp_path):
         .awaitTermination()
     got = policies.dedup_offers_result(policies.read_latest(spark, path, offers.SIGHTING_IDENTITY))
     assert _rows(got) == _rows(offers.dedup_offers_batch(spark, sf001))
+
+
+def test_first_offer_policy_stream(spark, sf001, tmp_path):
+    _split_log(spark, sf001, str(tmp_path / "src"), 3)
+    messages = stream_log_folder(spark, str(tmp_path / "src"), glob="part*.parquet", files_per_batch=1)
+    rows = policies.offer_rows_stream(messages, band_predictor(tables.spend_bands(spark, sf001)),
+                                      tables.segment_centres(spark, sf001))
+    path = str(tmp_path / "first")
+    policies.start_changelog(policies.first_offer_aggregation(rows), path, available_now=True) \
+        .awaitTermination()
+    got = policies.first_offer_result(policies.read_latest(spark, path, ["customer_id", "day"]))
+    assert _rows(got) == _rows(offers.first_offer_per_customer_day(spark, sf001))
