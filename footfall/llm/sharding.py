@@ -17,6 +17,10 @@ from footfall.sources.tables import read_table
 SHARDS = 24
 SEED = 20260302
 
+#: Buckets up to which their first slots are sent to every executor (24 bytes each), so
+#: that the records themselves need no shuffle.
+BROADCAST_BUCKETS = 100_000
+
 
 def shard_of(key: Column, shards: int, seed: int = SEED) -> Column:
     """Shard of a key: the one of ``shards`` whose seeded hash with the key is highest.
@@ -62,13 +66,14 @@ def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = S
     shuffled.select("record.*", "bucket", "place", "shard").write.partitionBy("shard").parquet(path)
 
 
-def read_shards(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """The records of written shards with their ``shard`` and gapless ``slot`` in it."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    records = reader.parquet(path)
+    records = spark.read.parquet(path)
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (records.groupBy("shard", "bucket").agg(F.count("*").alias("rows"))
               .select("shard", "bucket", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start")))
+    if starts.count() <= BROADCAST_BUCKETS:
+        starts = F.broadcast(starts)
     return (records.join(starts, ["shard", "bucket"])
             .withColumn("slot", F.col("start") + F.col("place")).drop("start", "bucket", "place"))
 
