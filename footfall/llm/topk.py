@@ -21,10 +21,10 @@ from footfall.sources.tables import read_table
 
 #: Queries and candidates that one task compares.
 QUERY_BLOCK = 4096
-CANDIDATE_BLOCK = 32768
+CANDIDATE_BLOCK = 8192
 
 #: Vectors compared at once within a task, and leading coordinates tried first.
-STEP = 1024
+STEP = 512
 LEADING = 16
 
 
@@ -107,13 +107,16 @@ def _search_block(queries: pd.DataFrame, candidates: pd.DataFrame, axes: np.ndar
             break
         bound = (q_turned[open_queries, :lead] @ x_turned[part, :lead].T
                  + np.outer(q_rest[open_queries], x_rest[part]))
-        rows, columns = np.nonzero((bound + 0.5 >= best.worst[open_queries, None])
-                                   & (q_ids[open_queries, None] != x_ids[None, part]))
-        if len(rows):
-            rows, columns = open_queries[rows], columns + start
-            for at in range(0, len(rows), 1 << 18):
-                r, c = rows[at:at + (1 << 18)], columns[at:at + (1 << 18)]
-                best.offer(r, np.einsum("ij,ij->i", q[r], x[c]), x_ids[c])
+        possible = ((bound + 0.5 >= best.worst[open_queries, None])
+                    & (q_ids[open_queries, None] != x_ids[None, part]))
+        rows, columns = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
+        if not len(rows):
+            continue
+        full = q[open_queries[rows]] @ x[start + columns].T
+        good = possible[np.ix_(rows, columns)] & (full >= best.worst[open_queries[rows], None])
+        r, c = np.nonzero(good)
+        if len(r):
+            best.offer(open_queries[rows[r]], full[r, c], x_ids[start + columns[c]])
     found = np.isfinite(best.scores)
     rows = np.nonzero(found)[0]
     return pd.DataFrame({"query_id": q_ids[rows], "vec_id": best.ids[found],
