@@ -1,6 +1,7 @@
 """Documents that share most of their five-word shingles, found by a prefix-tree join.
 
-Two sets whose Jaccard similarity reaches the threshold share at least one of their
+A set can only have a similar partner if enough of its shingles occur in other sets at
+all; most documents drop out there.  Two similar sets also share at least one of their
 first shingles in any fixed global order, so only sets that meet there are compared.
 The order puts frequent shingles last, which keeps common passages from bringing
 unrelated documents together.  Sets that meet are joined in a prefix tree: sets with a
@@ -35,13 +36,22 @@ REMEMBERED_WORDS = 500_000
 #: Shingles counted at once when looking for frequent ones, and how often one must occur
 #: among them.  Neither these nor the length of the list changes any result, only speed.
 COUNTED_AT_ONCE = 4_000_000
-FREQUENT = 4
+FREQUENT = 3
 FREQUENT_SHINGLES = 1_000_000
 
 #: Sets and shingles that one task joins.
 BLOCK_SETS = 4096
 BLOCK_SHINGLES = 4_000_000
 
+#: Share of the hash space in which shingles are counted to drop sets without partners,
+#: as a share and as a bound for the upper halves of hashes; and sets summed up at once.
+LOW_SHARE = 0.4
+LOWEST = np.uint64(LOW_SHARE * (1 << 32))
+SETS_PER_PART = 100_000
+
+#: Slots of the filter that tells tasks which sets to send; a full filter lets more pass.
+FILTER_SLOTS = 1 << 26
+
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], dtype=np.uint64)
 
@@ -95,6 +105,109 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                            ).astype({"set_id": "Int64"})
 
 
+def _packed_by_range(ranges: int):
+    """The lowest shingles of a task's sets, cut into hash ranges: one row per range with
+    the ids of the sets, how many shingles each has there, and the shingles' low halves."""
+    def pack(sets: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
+        ids = np.array([key for key, _ in sets], np.int64)
+        sizes = np.array([len(shingles) for _, shingles in sets])
+        shingles = np.concatenate([shingles for _, shingles in sets])
+        where = ((shingles >> np.uint64(32)) * np.uint64(ranges) // LOWEST).astype(np.int64)
+        slots = np.bincount(np.repeat(np.arange(len(ids)), sizes) * ranges + where,
+                            minlength=len(ids) * ranges).reshape(len(ids), ranges)
+        low = shingles.astype(np.uint32)[np.argsort(where, kind="stable")]
+        ends = np.cumsum(slots.sum(axis=0))
+        return pd.DataFrame({"range": np.arange(ranges), "ids": [ids.tobytes()] * ranges,
+                             "sizes": [slots[:, r].astype(np.uint32).tobytes() for r in range(ranges)],
+                             "shingles": [part.tobytes() for part in np.split(low, ends[:-1])]})
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for key, shingles in _distinct_sets(batches):
+            # Shingles are sorted, so the low ones come first.
+            held.append((key, shingles[:np.searchsorted(shingles, LOWEST << np.uint64(32))]))
+            size += len(held[-1][1])
+            if size >= COUNTED_AT_ONCE:
+                yield pack(held)
+                held, size = [], 0
+        if held:
+            yield pack(held)
+    return packed
+
+
+def _joined(packed: pd.Series, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(part, kind) for part in packed])
+
+
+def _own_in_range(groups: int):
+    """How many of each set's shingles in one hash range no other set has, packed by groups
+    of sets."""
+    def own(packed: pd.DataFrame) -> pd.DataFrame:
+        ids, sizes = _joined(packed["ids"], np.int64), _joined(packed["sizes"], np.uint32)
+        shingles = _joined(packed["shingles"], np.uint32)
+        once = np.zeros(len(ids), bool)
+        once[np.unique(ids, return_index=True)[1]] = True
+        owner = np.repeat(np.arange(len(ids)), sizes)
+        kept = once[owner]
+        owner, shingles = owner[kept], shingles[kept]
+        order = np.argsort(shingles, kind="stable")
+        differs = np.r_[True, shingles[order][1:] != shingles[order][:-1], True]
+        counts = np.bincount(owner[order[differs[1:] & differs[:-1]]], minlength=len(ids))
+        found = [np.flatnonzero((counts > 0) & (ids % groups == group)) for group in range(groups)]
+        return pd.DataFrame({"part": np.arange(groups), "ids": [ids[f].tobytes() for f in found],
+                             "own": [counts[f].astype(np.uint32).tobytes() for f in found]})
+    return own
+
+
+def _own_in_total(packed: pd.DataFrame) -> pd.DataFrame:
+    ids, where = np.unique(_joined(packed["ids"], np.int64), return_inverse=True)
+    own = np.bincount(where, weights=_joined(packed["own"], np.uint32), minlength=len(ids))
+    return pd.DataFrame({"set_id": ids, "own": own.astype(np.int64)})
+
+
+def _possible_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``sets`` without those that have too many shingles of their own for any partner.
+
+    Only shingles with low hashes are counted: what they show is enough to drop nearly
+    all documents without a partner, and never drops one that has any.
+    """
+    total, count = sets.agg(F.sum("n_shingles"), F.count("*")).first()
+    ranges = max(1, int((total or 0) * LOW_SHARE) // COUNTED_AT_ONCE)
+    packed = docs.select("text").mapInPandas(
+        _packed_by_range(ranges), "range int, ids binary, sizes binary, shingles binary")
+    own = (packed.groupBy("range")
+           .applyInPandas(_own_in_range(1 + count // SETS_PER_PART), "part int, ids binary, own binary")
+           .groupBy("part").applyInPandas(_own_in_total, "set_id long, own long"))
+    few = 100 * F.coalesce("own", F.lit(0)) <= (100 - PERCENT) * F.col("n_shingles")
+    return sets.join(own, "set_id", "left").filter(few).drop("own")
+
+
+def _shingles_of(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``sets`` with their ``shingles``, computed again from the texts.
+
+    A bitmap of at most ``FILTER_SLOTS`` bits goes to every task and keeps nearly all
+    other sets from being shuffled.
+    """
+    slot = F.pmod("set_id", F.lit(FILTER_SLOTS))
+    bitmaps = (sets.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
+    wanted = sets.sparkSession.sparkContext.broadcast(
+        {row["bucket"]: np.frombuffer(row["bits"], np.uint8) for row in bitmaps})
+    width = 8 * len(bitmaps[0]["bits"]) if bitmaps else 1
+
+    def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for key, shingles in _distinct_sets(batches):
+            # Spark's bitmaps number positive values from 1 and put 0 in a bucket of its own.
+            place = key % FILTER_SLOTS
+            bits = wanted.value.get(-(-place // width) if place else 0)
+            bit = (place - 1) % width if place else 0
+            if bits is not None and bits[bit // 8] >> (bit % 8) & 1:
+                yield pd.DataFrame({"set_id": [key], "shingles": [shingles.tobytes()]})
+
+    found = docs.select("text").mapInPandas(_in_batches(chosen, 500), "set_id long, shingles binary")
+    return sets.join(found.dropDuplicates(["set_id"]), "set_id")
+
+
 def _frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Shingles that occur in several sets of one task, with their counts."""
     def counted(sets: list[np.ndarray]) -> pd.DataFrame:
@@ -103,47 +216,50 @@ def _frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return pd.DataFrame({"shingle": shingles[often].view(np.int64), "sets": counts[often]})
 
     held, size = [], 0
-    for _, shingles in _distinct_sets(batches):
-        held.append(shingles)
-        size += len(shingles)
-        if size >= COUNTED_AT_ONCE:
-            yield counted(held)
-            held, size = [], 0
+    for batch in batches:
+        for packed in batch["shingles"]:
+            held.append(np.frombuffer(packed, np.uint64))
+            size += len(held[-1])
+            if size >= COUNTED_AT_ONCE:
+                yield counted(held)
+                held, size = [], 0
     if held:
         yield counted(held)
 
 
-def _frequent_shingles(docs: DataFrame) -> np.ndarray:
+def _frequent_shingles(sets: DataFrame) -> np.ndarray:
     """The most frequent shingles, rarer ones first; at most ``FREQUENT_SHINGLES``."""
-    found = (docs.select("text").mapInPandas(_frequent, "shingle long, sets long")
+    found = (sets.select("shingles").mapInPandas(_frequent, "shingle long, sets long")
              .groupBy("shingle").agg(F.sum("sets").alias("sets"))
              .orderBy(F.desc("sets"), "shingle").limit(FREQUENT_SHINGLES).toPandas())
     return found["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
 
 
-def _first_shingles(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _first_shingles(sets: DataFrame, frequent: np.ndarray) -> DataFrame:
     """``shingle`` and ``set_id`` for the shingles of each set that any similar set must
     share one of: all but the last ``PERCENT`` percent, frequent ones counting as last."""
     order = np.argsort(frequent)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
+    known_ranks = sets.sparkSession.sparkContext.broadcast((frequent[order], order))
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, ranks = shared.value
-        for key, shingles in _distinct_sets(batches):
-            size = len(shingles)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-                often = known[at] == shingles
-                late = shingles[often][np.argsort(ranks[at[often]])]
-                shingles = np.concatenate([shingles[~often], late])
-            kept = size - -(-PERCENT * size // 100) + 1
-            yield pd.DataFrame({"shingle": shingles[:kept].view(np.int64), "set_id": key})
+        known, ranks = known_ranks.value
+        for batch in batches:
+            for key, packed in zip(batch["set_id"], batch["shingles"]):
+                shingles = np.frombuffer(packed, np.uint64)
+                size = len(shingles)
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+                    often = known[at] == shingles
+                    late = shingles[often][np.argsort(ranks[at[often]])]
+                    shingles = np.concatenate([shingles[~often], late])
+                kept = size - -(-PERCENT * size // 100) + 1
+                yield pd.DataFrame({"shingle": shingles[:kept].view(np.int64), "set_id": key})
 
-    return docs.select("text").mapInPandas(_in_batches(first), "shingle long, set_id long")
+    return sets.select("set_id", "shingles").mapInPandas(_in_batches(first), "shingle long, set_id long")
 
 
 def _in_batches(rows, size: int = 100_000):
-    """Join the small frames that ``rows`` yields into larger ones."""
+    """Join the small frames that ``rows`` yields into ones of about ``size`` rows."""
     def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, count = [], 0
         for frame in rows(batches):
@@ -267,7 +383,7 @@ def _blocks(members: DataFrame) -> DataFrame:
     left = placed.join(pairs.withColumnRenamed("left", "block").withColumn("left", F.col("block")), ["group", "block"])
     right = (placed.join(pairs.filter(F.col("left") != F.col("right")).withColumnRenamed("right", "block")
                          .withColumn("right", F.col("block")), ["group", "block"]))
-    columns = ["doc_id", "set_id", "group", "left", "right"]
+    columns = ["set_id", "group", "left", "right"]
     return (left.select(*columns, F.lit(0).alias("side"))
             .union(right.select(*columns, F.lit(1).alias("side"))))
 
@@ -289,12 +405,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = (summaries.dropna(subset=["set_id"]).groupBy("set_id")
             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))
 
-    meetings = (_first_shingles(docs, _frequent_shingles(docs)).repartition("shingle")
+    path = new_work_path(spark, "possible-sets")
+    _possible_sets(docs, sets).write.parquet(f"{path}/ids")
+    _shingles_of(docs, spark.read.parquet(f"{path}/ids")).write.parquet(f"{path}/shingles")
+    possible = spark.read.parquet(f"{path}/shingles")
+    meetings = (_first_shingles(possible, _frequent_shingles(possible)).repartition("shingle")
                 .mapInArrow(_meetings, "a long, b long"))
-    groups = connected_components(meetings)
-    members = sets.join(groups.select(F.col("node").alias("set_id"), F.col("component").alias("group")), "set_id")
-
-    links = _verified_links(docs, _blocks(members))
+    groups = connected_components(meetings).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
+    placed = _blocks(possible.select("set_id", "n_shingles").join(groups, "set_id"))
+    links = (placed.join(possible.select("set_id", "shingles"), "set_id")
+             .groupBy("group", "left", "right").applyInPandas(_links_in_block, "a long, b long"))
     linked = connected_components(links).select(F.col("node").alias("set_id"), "component")
     labelled = (sets.select("set_id", "doc_id").join(linked, "set_id", "left")
                 .withColumn("component", F.coalesce("component", "set_id")))
@@ -304,28 +424,6 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _verified_links(docs: DataFrame, placed: DataFrame) -> DataFrame:
-    """Links between similar sets among those that share a block."""
-    wanted = placed.groupBy(F.col("doc_id").alias("wanted_id")).agg(
-        F.collect_list(F.struct("set_id", "group", "left", "right", "side")).alias("places"))
-    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted_id"])).select("text", "places")
-
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler()
-        for batch in batches:
-            rows = []
-            for text, places in zip(batch["text"], batch["places"]):
-                shingles = shingler.shingles(text)
-                key = set_id(shingles)
-                rows += [(*[p[c] for c in ("set_id", "group", "left", "right", "side")], shingles.tobytes())
-                         for p in places if p["set_id"] == key]
-            yield pd.DataFrame(rows, columns=["set_id", "group", "left", "right", "side", "shingles"])
-
-    schema = "set_id long, group long, left long, right long, side int, shingles binary"
-    return (texts.mapInPandas(sets, schema).groupBy("group", "left", "right")
-            .applyInPandas(_links_in_block, "a long, b long"))
-
-
 def grouped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents", ["doc_id", "text"]))

@@ -114,20 +114,27 @@ def _revealing_terms(docs: DataFrame, contexts: DataFrame, max_disclosure: float
                      min_contexts: int) -> DataFrame:
     """``entity`` and ``term`` where the term discloses too much of the entity."""
     spark = docs.sparkSession
+    n_docs = docs.count()
+    pairs = contexts.groupBy("entity", "term").agg(F.countDistinct("context").alias("together"))
+    entities = (contexts.select("entity", "context").distinct()
+                .groupBy("entity").agg(F.count("*").alias("with_entity")))
+    near_values = (contexts.select("term", "text_key").distinct()
+                   .groupBy("term").agg(F.count("*").alias("near_values")))
+
+    def revealing(with_term: Column) -> Column:
+        share = F.least(F.lit(1.0), F.col("together") / with_term)
+        return 1 - F.log(share) / F.log(F.col("with_entity") / float(n_docs + 1)) >= max_disclosure
+
+    # A word is in at least as many documents as there are texts with it near any value,
+    # which rules out the common ones before the whole corpus is counted.
     path = new_work_path(spark, "cooccurrence")
-    (contexts.groupBy("entity", "term").agg(F.countDistinct("context").alias("together"))
-     .filter(F.col("together") >= min_contexts).write.parquet(path))
-    together = spark.read.parquet(path)
-    wanted = together.select("term").distinct()
+    (pairs.filter(F.col("together") >= min_contexts).join(entities, "entity").join(near_values, "term")
+     .filter(revealing(F.col("near_values"))).write.parquet(path))
+    candidates = spark.read.parquet(path)
     words = docs.select(F.explode(F.array_distinct(word_array(F.col("text")))).alias("term"))
-    term_documents = words.join(wanted, "term").groupBy("term").agg(F.count("*").alias("with_term"))
-    entity_documents = (contexts.select("entity", "context").distinct()
-                        .groupBy("entity").agg(F.count("*").alias("with_entity")))
-    n_docs = docs.count()
-    share = F.least(F.lit(1.0), F.col("together") / F.col("with_term"))
-    disclosed = 1 - F.log(share) / F.log(F.col("with_entity") / float(n_docs + 1))
-    return (together.join(term_documents, "term").join(entity_documents, "entity")
-            .filter(disclosed >= max_disclosure).select("entity", "term"))
+    with_term = (words.join(candidates.select("term").distinct(), "term")
+                 .groupBy("term").agg(F.count("*").alias("with_term")))
+    return candidates.join(with_term, "term").filter(revealing(F.col("with_term"))).select("entity", "term")
 
 
 def find_private_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE,
@@ -143,7 +150,8 @@ def find_private_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE,
     path = new_work_path(spark, "private-values")
     _found_values(docs).write.parquet(path)
     values = spark.read.parquet(path)
-    contexts = _context_words(values.filter(F.col("kind").isNotNull()))
+    _context_words(values.filter(F.col("kind").isNotNull())).write.parquet(f"{path}-contexts")
+    contexts = spark.read.parquet(f"{path}-contexts")
     revealing = _revealing_terms(docs, contexts, max_disclosure, min_contexts)
     terms = (contexts.join(revealing, ["entity", "term"])
              .select(*ROW, "copy", F.lit("term").alias("kind"), F.col("term_start").alias("start"),
