@@ -100,9 +100,9 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     shingler = Shingler()
     for batch in batches:
         sets = [shingler.shingles(text) for text in batch["text"]]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                            "set_id": [set_id(s) if len(s) else None for s in sets]},
-                           ).astype({"set_id": "Int64"})
+        # A nullable integer array keeps all 64 bits beside nulls; a plain column would not.
+        ids = pd.array([set_id(s) if len(s) else None for s in sets], dtype="Int64")
+        yield pd.DataFrame({"doc_id": batch["doc_id"].array, "n_shingles": [len(s) for s in sets], "set_id": ids})
 
 
 def _packed_by_range(ranges: int):
