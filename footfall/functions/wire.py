@@ -13,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: The sensors' timestamp format, 'yyyy-MM-dd Time:HH:mm:ss', as a strict regex.
-WIRE_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} Time:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WIRE_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} Time:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 #: A JSON number (RFC 8259 grammar), the only text accepted as a loose number.
-JSON_NUMBER_REGEX = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER_REGEX = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 #: Sensor ids are this prefix followed by the sensor number.
 SENSOR_PREFIX = "Sid_"
@@ -101,10 +101,12 @@ def loose_bigint(text: Column | str, trimmed: bool = False) -> Column:
     then referenced several times, so it should be a plain column).
     """
     t = _col(text) if trimmed else trim_space(text)
-    whole = t.try_cast("bigint")
-    fractional = t.try_cast("decimal(38,18)").try_cast("bigint")
-    plain = ~(t.contains(".") | t.contains("e") | t.contains("E"))
-    return F.when(t.rlike(JSON_NUMBER_REGEX), F.when(plain, whole).otherwise(fractional))
+    # Cutting the digits after the point truncates however many there are; a decimal
+    # would round them.
+    whole = F.substring_index(t, ".", 1).try_cast("bigint")
+    scientific = t.try_cast("decimal(38,18)").try_cast("bigint")
+    return F.when(t.rlike(JSON_NUMBER_REGEX),
+                  F.when(t.contains("e") | t.contains("E"), scientific).otherwise(whole))
 
 
 def loose_int(text: Column | str, trimmed: bool = False) -> Column:
@@ -115,7 +117,7 @@ def loose_int(text: Column | str, trimmed: bool = False) -> Column:
 def sensor_number(sensor_id: Column | str) -> Column:
     """The number in ``Sid_<digits>``; null for any other form or an overflowing number."""
     s = _col(sensor_id)
-    return F.when(s.rlike(r"^Sid_[0-9]+$"),
+    return F.when(s.rlike(r"^Sid_[0-9]+\z"),
                   F.substring(s, len(SENSOR_PREFIX) + 1, 1 << 30).try_cast("bigint"))
 
 

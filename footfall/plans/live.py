@@ -20,27 +20,19 @@ from footfall.streaming import policies
 from footfall.streaming.offers import (OfferStreamOutputs, read_batch_counts, read_offer_rows,
                                        start_offer_stream)
 
-_RUNS: dict[tuple, OfferStreamOutputs] = {}
-
 
 def run_offer_stream_over_log(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               topic: str | KafkaTopic | None = None,
                               files_per_batch: int | None = 1) -> OfferStreamOutputs:
     """Run the live job over the sensor log of ``data_dir`` until it has read all of
     it (available-now trigger), with the published models, and return its outputs.
-
-    Runs once per application and data folder unless ``out_dir`` is given.
     """
-    key = (spark.sparkContext.applicationId, data_dir, out_dir, str(topic))
-    if key in _RUNS:
-        return _RUNS[key]
     outputs = OfferStreamOutputs(out_dir or new_work_path(spark, "offer-stream"), topic)
     messages = stream_log_folder(spark, data_dir, glob="sighting_log.parquet",
                                  files_per_batch=files_per_batch)
     query = start_offer_stream(spark, messages, band_predictor(tables.spend_bands(spark, data_dir)),
                                tables.segment_centres(spark, data_dir), outputs, available_now=True)
     query.awaitTermination()
-    _RUNS[key] = outputs
     return outputs
 
 

@@ -52,6 +52,10 @@ def non_null_counts_balanced(spark: SparkSession, data_dir: str, seed: int = DEF
     return agg.unpivot([], cols, "column_name", "present")
 
 
+#: Training rows per partition of a forest fit; changing it changes the sampled trees.
+ROWS_PER_PARTITION = 5_000
+
+
 @dataclass
 class SpendFit:
     model: PipelineModel
@@ -75,9 +79,13 @@ def fitted_spend_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     if key not in _FITS:
         rows = spend_feature_rows(tables.shoppers(spark, data_dir))
         train, test = split_and_balance(rows, seed)
-        train = train.persist()
-        model = fit_forest(train, params=params)
+        # Trees draw their samples by partition and row, so the same rows must lie in the
+        # same order in every run, whatever the cluster.
         n = train.count()
+        place = ["customer_id", "copy_no"]
+        train = (train.repartition(1 + n // ROWS_PER_PARTITION, *place)
+                 .sortWithinPartitions(*place).persist())
+        model = fit_forest(train, params=params)
         train.unpersist()
         path = new_work_path(spark, "spend-model")
         model.write().save(path)

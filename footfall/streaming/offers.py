@@ -2,9 +2,10 @@
 
 Plan per micro-batch (processing-time batches, 30 seconds by default):
 
-1. the source is de-duplicated on (partition, offset) within a watermark on the
-   broker time, so a redelivered message is scored once while the state stays
-   bounded;
+1. the source is de-duplicated on (partition, offset), so a redelivered message is
+   scored once however late it comes.  There is no watermark: partitions are read at
+   their own pace, and one that lags behind must not lose messages.  The state holds
+   one key per message; use the RocksDB state store provider for long runs;
 2. ``foreachBatch`` decodes the batch with the same functions as the batch job,
    counts its messages before the distance filter and logs the count line, writes
    rejects, typed offer rows and the JSON offer messages.
@@ -105,16 +106,14 @@ def start_offer_stream(spark: SparkSession, messages: DataFrame, predict: SpendP
                        outputs: OfferStreamOutputs, offers: Mapping[int, str] | None = None,
                        default_offer: str = DEFAULT_OFFER, trigger: str | None = DEFAULT_TRIGGER,
                        available_now: bool = False, max_distance: int = MAX_DISTANCE,
-                       redelivery_window: str = "1 day", name: str | None = None) -> StreamingQuery:
+                       name: str | None = None) -> StreamingQuery:
     """Start the live offer job on a streaming DataFrame in the log schema.
 
     ``trigger`` is the processing-time interval; ``available_now=True`` processes
     what is there (in several batches if the source limits batch size) and stops,
     for backfills and tests.  Progress is checkpointed under ``outputs.root``.
     """
-    deduped = messages.withWatermark("ingest_time", redelivery_window) \
-        .dropDuplicatesWithinWatermark(decode.KEY)
-    writer = deduped.writeStream.foreachBatch(
+    writer = messages.dropDuplicates(decode.KEY).writeStream.foreachBatch(
         offer_batch_handler(spark, outputs, predict, centres, offers, default_offer, max_distance)
     ).option("checkpointLocation", outputs.checkpoint)
     if name:

@@ -26,11 +26,9 @@ from footfall.session import join_path
 
 
 def offer_rows_stream(messages: DataFrame, predict: SpendPredictor, centres,
-                      max_distance: int = MAX_DISTANCE, redelivery_window: str = "1 day") -> DataFrame:
+                      max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Streaming offer rows (with ingest_time) from streaming log messages."""
-    deduped = messages.withWatermark("ingest_time", redelivery_window) \
-        .dropDuplicatesWithinWatermark(decode.KEY)
-    parsed = decode.parse_messages(deduped)
+    parsed = decode.parse_messages(messages.dropDuplicates(decode.KEY))
     good = parsed.filter(F.col("reason").isNull()).select(*decode.SIGHTING_COLUMNS)
     return score_offers(nearby(good, max_distance), predict, centres, keep=["ingest_time"])
 

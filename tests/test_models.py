@@ -42,11 +42,18 @@ def test_spend_model_quality_and_split(spark, sf001):
     out = training.train_spend_model(spark, sf001).collect()
     rows = segment_feature_rows(tables.shoppers(spark, sf001)).count()
     assert len(out) == -(-rows // 10)
-    train_labels = {r["label"] for r in training.fitted_spend_model(spark, sf001).test.collect()}
-    assert train_labels
+    feature_rows = training.spend_feature_rows(tables.shoppers(spark, sf001))
+    train, _ = training.split_and_balance(feature_rows, training.DEFAULT_SEED)
+    assert {r["predicted"] for r in out} <= {r["label"] for r in train.select("label").distinct().collect()}
     mae = sum(abs(r["actual"] - r["predicted"]) for r in out) / len(out)
     assert mae <= 20
-    again = training.train_spend_model(spark, sf001).collect()
+    training._FITS.clear()
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = training.train_spend_model(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
     assert sorted(map(tuple, again)) == sorted(map(tuple, out))
     profiles = training.predict_spend_profiles(spark, sf001)
     feats = training.spend_feature_rows(tables.shoppers(spark, sf001))

@@ -91,3 +91,21 @@ def test_first_offer_policy_stream(spark, sf001, tmp_path):
         .awaitTermination()
     got = policies.first_offer_result(policies.read_latest(spark, path, ["customer_id", "day"]))
     assert _rows(got) == _rows(offers.first_offer_per_customer_day(spark, sf001))
+
+
+def test_a_lagging_partition_loses_nothing(spark, sf001, tmp_path):
+    log = tables.sighting_log(spark, sf001)
+    source = tmp_path / "source"
+    source.mkdir()
+    outputs = live_offers.OfferStreamOutputs(str(tmp_path / "out"))
+    partitions = sorted(r[0] for r in log.select("kafka_partition").distinct().collect())
+    for at, partition in enumerate(partitions):
+        written = tmp_path / f"write{at}"
+        log.filter(F.col("kafka_partition") == partition).coalesce(1).write.parquet(str(written))
+        next(written.glob("*.parquet")).rename(source / f"part{at:02d}.parquet")
+        if at == 0:
+            _run(spark, sf001, str(source), outputs)
+    _run(spark, sf001, str(source), outputs)
+    got = live_offers.read_offer_rows(spark, outputs)
+    assert _rows(got) == _rows(offers.nearby_offers(spark, sf001).select(*OFFER_COLUMNS))
+    assert live_offers.read_rejects(spark, outputs).count() == sightings.sighting_rejects(spark, sf001).count()

@@ -146,3 +146,21 @@ def test_times_do_not_depend_on_the_session_zone(spark):
     assert out["UTC"] == out["America/Los_Angeles"]
     assert out["UTC"][0][1] == "2026-03-08 Time:02:41:48" and out["UTC"][0][2] == "2026-03-08"
     assert out["UTC"][2] == (None, None, None, None)
+
+
+def test_decoding_accepts_one_whole_object_only(spark):
+    good = '{"customerid": 1, "Age": 2, "Annual Income (k$)": 3, "Distance": %s, "timestamp": "%s", "sensorid": "%s"}'
+    time = "2026-03-04 Time:09:05:07"
+    values = [good % (7, time, "Sid_7") + " x", good % (7, time, "Sid_7") * 2,
+              good % (7, time, "Sid_7") + "," + good % (8, time, "Sid_7"),
+              '{"Distance": 5, ' + (good % (7, time, "Sid_7"))[1:],
+              good % ('"100.9999999999999999999999"', time, "Sid_7"),
+              good % (7, time + "\\n", "Sid_7")]
+    log = spark.createDataFrame(list(enumerate(values)), "i int, value string")
+    rows = {r["i"]: r for r in decode.parse_messages(log).collect()}
+    assert [rows[i]["reason"] for i in range(6)] == ["not_json"] * 3 + [None] * 3
+    assert rows[3]["distance"] == 7
+    assert rows[4]["distance"] == 100
+    assert rows[5]["event_time"] is None
+    labels = spark.createDataFrame([("Sid_7\n",), ("Sid_7",)], "s string")
+    assert [r[0] for r in labels.select(sensor_number("s")).collect()] == [None, 7]
