@@ -2,11 +2,14 @@
 
 from footfall.plans.sightings_sql import DECODE_SIGHTINGS_SQL
 
-#: Nearby sightings scored with the published band and centre tables.
-NEARBY_OFFERS_SQL = f"""
+
+
+def scored_sightings_sql(condition: str) -> str:
+    """Sightings that meet a condition, scored with the published band and centre tables."""
+    return f"""
 WITH n AS (
   SELECT *, CASE WHEN gender = 'Male' THEN 0 ELSE 1 END AS gender_code
-  FROM ({DECODE_SIGHTINGS_SQL}) s WHERE distance <= 100
+  FROM ({DECODE_SIGHTINGS_SQL}) s WHERE {condition}
 ), b AS (
   SELECT n.*, sb.predicted_score AS spending_score
   FROM n LEFT JOIN spend_bands sb
@@ -29,3 +32,6 @@ SELECT kafka_partition, kafka_offset, customer_id, gender_code, age, annual_inco
                 WHEN 3 THEN 'offer4' WHEN 4 THEN 'offer5' ELSE 'offer6' END AS offer
 FROM d WHERE rn = 1
 """
+
+
+NEARBY_OFFERS_SQL = scored_sightings_sql("distance <= 100")

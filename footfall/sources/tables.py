@@ -17,6 +17,9 @@ SEGMENT_CENTRES = ["segment", "gender_code", "age", "annual_income_k", "spending
                    "model_version", "trained_at"]
 SPEND_BANDS = ["band_id", "age_min", "age_max", "income_min", "income_max", "predicted_score"]
 PROFILE_EXPORT_LINES = ["file_name", "exported_at", "line_no", "line"]
+PURCHASES = ["purchase_id", "customer_id", "purchased_at", "amount_cents"]
+OFFER_REDEMPTIONS = ["redemption_id", "customer_id", "offer", "redeemed_at"]
+SENSOR_LOCATIONS = ["sensor_id", "zone", "installed_at"]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,3 +56,18 @@ def spend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines of the store profile exports."""
     return read_table(spark, data_dir, "profile_export_lines", PROFILE_EXPORT_LINES)
+
+
+def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases at the tills, each once; refunds have negative amounts."""
+    return read_table(spark, data_dir, "purchases", PURCHASES).distinct()
+
+
+def offer_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers that customers redeemed, each redemption once."""
+    return read_table(spark, data_dir, "offer_redemptions", OFFER_REDEMPTIONS).distinct()
+
+
+def sensor_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone of each sensor from each time it was installed."""
+    return read_table(spark, data_dir, "sensor_locations", SENSOR_LOCATIONS).distinct()

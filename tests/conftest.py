@@ -14,7 +14,7 @@ import pytest
 from footfall.session import build_session
 
 PROJECT_TABLES = ["shoppers", "profile_export_lines", "sighting_log", "segment_centres",
-                  "spend_bands"]
+                  "spend_bands", "purchases", "offer_redemptions", "sensor_locations"]
 
 
 def data_root() -> str:

@@ -7,7 +7,7 @@ import pytest
 
 from footfall.plans import (bands, bands_sql, exports, exports_sql, live, monitoring, monitoring_sql,
                             offers, offers_reports_sql, profiles, profiles_sql, quality,
-                            quality_sql, segments, segments_sql, sightings, sightings_sql)
+                            quality_sql, redemptions, redemptions_sql, segments, segments_sql, sightings, sightings_sql)
 from footfall.plans.offers_sql import NEARBY_OFFERS_SQL
 from footfall.plans.sightings_sql import DECODE_SIGHTINGS_SQL, SIGHTING_REJECTS_SQL
 from tests.conftest import assert_same, duck
@@ -134,6 +134,9 @@ MORE = [
     ("dedup_offers_stream", live.dedup_offers_stream, offers_reports_sql.DEDUP_OFFERS_SQL),
     ("offers_by_sensor", offers.offers_by_sensor, offers_reports_sql.OFFERS_BY_SENSOR_SQL),
     ("hourly_footfall", monitoring.hourly_footfall, monitoring_sql.HOURLY_FOOTFALL_SQL),
+    ("zone_footfall", monitoring.zone_footfall, monitoring_sql.ZONE_FOOTFALL_SQL),
+    ("attribute_redemptions", redemptions.attribute_redemptions, redemptions_sql.ATTRIBUTE_REDEMPTIONS_SQL),
+    ("offer_uplift", redemptions.offer_uplift, redemptions_sql.OFFER_UPLIFT_SQL),
 ]
 
 
