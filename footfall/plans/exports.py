@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -38,50 +40,46 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def ingest_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Ingest the export files not ingested before: valid rows and quarantined lines.
+def _committed(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
+    """Rows of one ingestion table that finished runs wrote; None before the first run."""
+    commits = _read_or_none(spark, join_path(out_dir, "commits"))
+    if commits is None:
+        return None
+    return spark.read.parquet(join_path(out_dir, name)).join(commits, "run", "left_semi").drop("run")
+
+
+def ingest_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Ingest the export files not ingested before, and return the tables of all valid rows
+    and of all quarantined lines ingested so far.
 
-    A run's outputs go to ``batch=<id>`` folders of the profile and quarantine
-    tables, where the id is a hash of the run's file names, and the file names are
-    recorded in an ``ingested`` table last.  A run that fails part-way is retried
-    with the same files, hence the same id, and overwrites its partial output; a
-    run after a success finds the files recorded and adds nothing.  Returns the
-    two table paths.
+    Each run writes its rows and the names of its files under an id of its own, and last a
+    commit record.  Readers take committed runs only: what a failed run left behind counts
+    for nothing, and its files are ingested by the next run.  Runs must not overlap.
     """
-    valid_path = join_path(out_dir, "profiles")
-    rejects_path = join_path(out_dir, "quarantine")
-    done_path = join_path(out_dir, "ingested")
-    done = _read_or_none(spark, done_path)
-    new_lines = lines if done is None else lines.join(done.select("file_name").distinct(),
-                                                      "file_name", "left_anti")
-    batch = new_lines.agg(F.sha2(F.concat_ws("\n", F.sort_array(F.collect_set("file_name"))), 256)
-                          .alias("id"), F.count(F.lit(1)).alias("n")).first()
-    if batch["n"] == 0:
-        return valid_path, rejects_path
-    folder = f"batch={batch['id'][:16]}"
-    parsed = parse_export_lines(new_lines).persist()
-    try:
-        parsed.filter(~F.col("skip") & F.col("reason").isNull()).select(*EXPORT_COLUMNS) \
-            .write.mode("overwrite").parquet(join_path(valid_path, folder))
-        parsed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS) \
-            .write.mode("overwrite").parquet(join_path(rejects_path, folder))
-        new_lines.select("file_name").distinct().write.mode("overwrite") \
-            .parquet(join_path(done_path, folder))
-    finally:
-        parsed.unpersist()
-    return valid_path, rejects_path
+    done = _committed(spark, out_dir, "files")
+    new_lines = lines if done is None else lines.join(done, "file_name", "left_anti")
+    if done is None or not new_lines.isEmpty():
+        run = f"run=r{uuid.uuid4().hex}"
+        parsed = parse_export_lines(new_lines).persist()
+        try:
+            parsed.filter(~F.col("skip") & F.col("reason").isNull()).select(*EXPORT_COLUMNS) \
+                .write.parquet(join_path(out_dir, "profiles", run))
+            parsed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS) \
+                .write.parquet(join_path(out_dir, "quarantine", run))
+            parsed.select("file_name").distinct().write.parquet(join_path(out_dir, "files", run))
+        finally:
+            parsed.unpersist()
+        spark.range(1).select(F.current_timestamp().alias("committed_at")).coalesce(1) \
+            .write.parquet(join_path(out_dir, "commits", run))
+    return _committed(spark, out_dir, "profiles"), _committed(spark, out_dir, "quarantine")
 
 
 def ingest_profile_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the raw export lines, write valid rows and the quarantine as tables,
     and return the valid profile table as written."""
     target = out_dir or new_work_path(spark, "profile-exports")
-    lines = tables.profile_export_lines(spark, data_dir)
-    valid_path, _ = ingest_exports(spark, lines, target)
-    table = _read_or_none(spark, valid_path)
-    if table is None:
-        return valid_export_rows(lines.limit(0))
-    return table.select(*EXPORT_COLUMNS)
+    profiles, _ = ingest_exports(spark, tables.profile_export_lines(spark, data_dir), target)
+    return profiles.select(*EXPORT_COLUMNS)
 
 
 def profile_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,32 +117,33 @@ def merge_profile_updates(master: DataFrame, updates: DataFrame) -> DataFrame:
                        F.col("b.file_name").alias("file_name"), F.col("b.line_no").alias("line_no"))
 
 
-def read_master_version(spark: SparkSession, master_path: str) -> tuple[DataFrame | None, int]:
-    """The latest version of a versioned master table and its number (0 if none)."""
-    table = _read_or_none(spark, master_path)
-    if table is None or "version" not in table.columns:
-        return None, 0
-    latest = table.agg(F.max("version")).first()[0]
+def read_latest_version(spark: SparkSession, path: str, key: str = "version") -> tuple[DataFrame | None, int]:
+    """The latest version of a table written in ``<key>=N`` folders, and N (0 if none)."""
+    table = _read_or_none(spark, path)
+    latest = None if table is None else table.agg(F.max(key)).first()[0]
     if latest is None:
         return None, 0
-    return table.filter(F.col("version") == F.lit(latest)).drop("version"), int(latest)
+    return table.filter(F.col(key) == F.lit(latest)).drop(key), int(latest)
 
 
 def upsert_profiles(spark: SparkSession, data_dir: str, master_path: str | None = None) -> DataFrame:
     """Merge validated export rows into the shopper master and write the new master.
 
-    The master table at ``master_path`` is versioned (``version=N`` folders): the
-    merge reads the latest version (or the loaded shopper table when there is
-    none), writes version N+1, and returns it.  A table cannot be overwritten
-    while it is being read, so each rewrite is a new version; readers take the
-    latest.  Provenance columns are kept so that later merges stay
-    order-independent, and re-applying the same exports gives the same content.
+    The master table at ``master_path`` is versioned (``version=N`` folders): the merge reads
+    the latest version, adds customers that have come to the loaded shopper table since,
+    writes version N+1, and returns it.  A table cannot be overwritten while it is being
+    read, so each rewrite is a new version; readers take the latest.  Provenance columns are
+    kept so that later merges stay order-independent, and re-applying the same exports gives
+    the same content.
     """
     target = master_path or new_work_path(spark, "shoppers-master")
-    current, version = read_master_version(spark, target)
-    master = current if current is not None else tables.shoppers(spark, data_dir)
+    current, version = read_latest_version(spark, target)
+    master = tables.shoppers(spark, data_dir)
+    if current is not None:
+        master = current.unionByName(master.join(current, "customer_id", "left_anti")
+                                     .withColumn("source", F.lit("master")), allowMissingColumns=True)
     lines = tables.profile_export_lines(spark, data_dir)
     merged = merge_profile_updates(master, valid_export_rows(lines))
-    merged.write.mode("overwrite").parquet(join_path(target, f"version={version + 1}"))
-    latest, _ = read_master_version(spark, target)
-    return latest.select(*MASTER_COLUMNS)
+    written = join_path(target, f"version={version + 1}")
+    merged.write.mode("overwrite").parquet(written)
+    return spark.read.parquet(written).select(*MASTER_COLUMNS)

@@ -1,7 +1,10 @@
 """Reference SQL (DuckDB dialect) stating what the segment jobs return."""
 
-LABEL_PROFILES_SQL = """
-WITH u AS (SELECT DISTINCT customer_id, gender, age, annual_income_k, spending_score FROM shoppers),
+
+def label_profiles_sql(profiles: str) -> str:
+    """Profiles of a table with the nearest published centre."""
+    return f"""
+WITH u AS (SELECT DISTINCT customer_id, gender, age, annual_income_k, spending_score FROM {profiles} t),
 p AS (SELECT *, CAST(CASE WHEN gender = 'Male' THEN 0 WHEN gender = 'Female' THEN 1 END AS INTEGER)
                 AS gender_code FROM u),
 d AS (SELECT p.*, c.segment AS seg,
@@ -18,6 +21,9 @@ SELECT customer_id, gender, gender_code, age, annual_income_k, spending_score,
 FROM d WHERE rn = 1
 """
 
+
+LABEL_PROFILES_SQL = label_profiles_sql("shoppers")
+
 _L = f"(SELECT * FROM ({LABEL_PROFILES_SQL}) l WHERE segment IS NOT NULL)"
 
 SEGMENT_SIZES_SQL = f"SELECT segment, count(*) AS customers FROM {_L} l GROUP BY segment"

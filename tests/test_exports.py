@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from footfall.plans import exports, live
+import pytest
+
+from footfall.plans import exports, history, live
 
 LINES = "file_name string, exported_at timestamp, line_no int, line string"
 HEADER = "CustomerID,Gender,Age,Annual Income (k$),Spending Score (1-100)"
@@ -38,14 +40,39 @@ def test_ingest_rerun_adds_nothing(spark, tmp_path):
     df = spark.createDataFrame([("a.csv", _t(1), 1, "1,Male,30,40,50"), ("a.csv", _t(1), 2, "x"),
                                 ("b.csv", _t(2), 1, "2,Female,31,41,51")], LINES)
     out = str(tmp_path / "ingest")
-    exports.ingest_exports(spark, df, out)
-    first = _rows(spark.read.parquet(out + "/profiles").drop("batch"))
-    exports.ingest_exports(spark, df, out)
-    assert _rows(spark.read.parquet(out + "/profiles").drop("batch")) == first
-    assert spark.read.parquet(out + "/quarantine").count() == 1
+    first = _rows(exports.ingest_exports(spark, df, out)[0])
+    assert len(first) == 2
+    profiles, quarantine = exports.ingest_exports(spark, df, out)
+    assert _rows(profiles) == first
+    assert quarantine.count() == 1
     more = spark.createDataFrame([("c.csv", _t(3), 1, "3,Male,33,43,53")], LINES)
-    exports.ingest_exports(spark, df.unionByName(more), out)
-    assert spark.read.parquet(out + "/profiles").count() == 3
+    assert exports.ingest_exports(spark, df.unionByName(more), out)[0].count() == 3
+
+
+def test_a_failed_ingestion_leaves_nothing_behind(spark, tmp_path, monkeypatch):
+    df = spark.createDataFrame([("a.csv", _t(1), 1, "1,Male,30,40,50"), ("a.csv", _t(1), 2, "x")], LINES)
+    more = spark.createDataFrame([("b.csv", _t(2), 1, "2,Female,31,41,51")], LINES)
+    out = str(tmp_path / "ingest")
+
+    def fail():
+        raise RuntimeError("stopped before the commit")
+
+    for first_run in (True, False):
+        with monkeypatch.context() as broken:
+            broken.setattr(exports.F, "current_timestamp", fail)
+            with pytest.raises(RuntimeError):
+                exports.ingest_exports(spark, df if first_run else df.unionByName(more), out)
+        if first_run:
+            assert exports.ingest_exports(spark, df, out)[0].count() == 1
+    profiles, quarantine = exports.ingest_exports(spark, df.unionByName(more), out)
+    assert sorted(r["customer_id"] for r in profiles.collect()) == [1, 2]
+    assert quarantine.count() == 1
+
+
+def test_ingesting_no_lines_gives_empty_tables(spark, tmp_path):
+    profiles, quarantine = exports.ingest_exports(spark, spark.createDataFrame([], LINES), str(tmp_path / "ingest"))
+    assert profiles.columns == exports.EXPORT_COLUMNS and profiles.isEmpty()
+    assert quarantine.columns == exports.REJECT_COLUMNS and quarantine.isEmpty()
 
 
 def test_merge_is_idempotent_and_order_free(spark):
@@ -85,7 +112,35 @@ def test_upsert_rewrites_the_master_as_a_new_version(spark, sf001, tmp_path):
     first = _rows(exports.upsert_profiles(spark, sf001, path))
     second = _rows(exports.upsert_profiles(spark, sf001, path))
     assert first == second
-    assert exports.read_master_version(spark, path)[1] == 2
+    assert exports.read_latest_version(spark, path)[1] == 2
+
+
+def test_upsert_adds_customers_that_come_later(spark, tmp_path):
+    path, data = str(tmp_path / "master"), str(tmp_path / "data")
+    profile = "customer_id long, gender string, age int, annual_income_k int, spending_score int"
+    spark.createDataFrame([("a.csv", _t(1), 1, "1,Male,30,40,50")], LINES).write.parquet(f"{data}/profile_export_lines.parquet")
+    shoppers = [(1, "Male", 20, 20, 20), (2, "Female", 21, 21, 21)]
+    spark.createDataFrame(shoppers, profile).write.parquet(f"{data}/shoppers.parquet")
+    exports.upsert_profiles(spark, data, path)
+    spark.createDataFrame([(3, None, 22, 22, 22)], profile).write.mode("append").parquet(f"{data}/shoppers.parquet")
+    got = {r["customer_id"]: (r["age"], r["source"]) for r in exports.upsert_profiles(spark, data, path).collect()}
+    assert got == {1: (30, "export"), 2: (21, "master"), 3: (22, "master")}
+
+
+def test_history_does_not_depend_on_the_order_of_loads(spark, tmp_path):
+    rows = [("a.csv", _t(1), 1, "1,Male,30,40,50"), ("b.csv", _t(2), 1, "1,Male,31,40,50"),
+            ("c.csv", _t(3), 1, "1,Male,30,40,50"), ("c.csv", _t(3), 2, "2,,30,40,50"), ("d.csv", _t(3), 1, "2,,31,40,50")]
+    shoppers = spark.createDataFrame([(1, "Male", 30, 40, 50)] * 2, "customer_id long, gender string, age int, "
+                                     "annual_income_k int, spending_score int")
+    loads = [exports.valid_export_rows(spark.createDataFrame([r], LINES)) for r in rows]
+    results = []
+    for order in ([0, 1, 2, 3, 4], [4, 2, 0, 3, 1, 1]):
+        states = None
+        for i in order:
+            states = history.merge_profile_states(states, shoppers, loads[i])
+        results.append(_rows(history.profile_versions(states).select("customer_id", "version", "valid_from", "valid_to", "age")))
+    assert results[0] == results[1]
+    assert [(r[0], r[1], r[4]) for r in results[0]] == [(1, 1, 30), (1, 2, 31), (1, 3, 30), (2, 1, 31)]
 
 
 def test_profile_csv_round_trip(spark, odd_dir, tmp_path):

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from footfall.plans import (bands, bands_sql, exports, exports_sql, live, monitoring, monitoring_sql,
+from footfall.plans import (bands, bands_sql, exports, exports_sql, history, history_sql, live, monitoring, monitoring_sql,
                             offers, offers_reports_sql, profiles, profiles_sql, quality,
                             quality_sql, redemptions, redemptions_sql, segments, segments_sql, sightings, sightings_sql)
 from footfall.plans.offers_sql import NEARBY_OFFERS_SQL
@@ -109,6 +109,8 @@ EXPORTS = [
     ("ingest_profile_exports", exports.ingest_profile_exports, exports_sql.INGEST_PROFILE_EXPORTS_SQL),
     ("profile_export_rejects", exports.profile_export_rejects, exports_sql.PROFILE_EXPORT_REJECTS_SQL),
     ("upsert_profiles", exports.upsert_profiles, exports_sql.UPSERT_PROFILES_SQL),
+    ("profile_history", history.profile_history, history_sql.PROFILE_HISTORY_SQL),
+    ("segment_migration", history.segment_migration, history_sql.SEGMENT_MIGRATION_SQL),
 ]
 
 
