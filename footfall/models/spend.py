@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.sampling import exact_split, oversample
+from footfall.operators.scoring import SpendPredictor
 
 SPEND_FEATURES = ["gender_code", "age", "annual_income_k"]
 
@@ -77,6 +78,11 @@ def predict_spend(model: PipelineModel, df: DataFrame, out_col: str = "spending_
                  .drop("_features", "_raw", "_probability", "_prediction", "_predicted_text")
 
 
+def forest_predictor(model: PipelineModel) -> SpendPredictor:
+    """Spend prediction with a trained forest, as a predictor function for offer scoring."""
+    return lambda sightings: predict_spend(model, sightings)
+
+
 def split_and_balance(rows: DataFrame, seed: int, test_fraction: float = 0.1,
                       balance: bool = True) -> tuple[DataFrame, DataFrame]:
     """Exact seeded split of training rows, then oversampling of the training side."""

@@ -104,24 +104,6 @@ def parse_messages(log: DataFrame, value_col: str = "value", carry: list[str] |
     return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
-def spread_input(log: DataFrame) -> DataFrame:
-    """Rebalance a batch input that has fewer partitions than the cluster has cores.
-
-    Decoding is CPU-heavy per row; a log stored as a few large row groups would
-    otherwise be parsed by a few tasks.  Inputs that are already split (any
-    sizeable table) are left alone, so this never adds a shuffle at scale.
-    """
-    if log.isStreaming:
-        return log
-    try:
-        cores = log.sparkSession.sparkContext.defaultParallelism
-        partitions = log.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return log
-    return log if partitions >= cores else log.repartition(cores)
-
-
 def decode_sightings(log: DataFrame) -> DataFrame:
     """Typed sightings: one row per distinct (kafka_partition, kafka_offset) that decodes.
 
@@ -129,15 +111,16 @@ def decode_sightings(log: DataFrame) -> DataFrame:
     once; a message the producer re-sent lands at another offset and stays a
     separate row.  Because copies are identical, removing them is a distinct over
     the narrow typed columns: a hash aggregation, combined map-side, with no sort.
+    Messages are decoded in the partitions they come in; repartition a log that has
+    too few of them before passing it here.
     """
-    parsed = parse_messages(spread_input(log.select(*KEY, "ingest_time", "value")),
-                            carry=[*KEY, "ingest_time"])
+    parsed = parse_messages(log, carry=[*KEY, "ingest_time"])
     good = parsed.filter(F.col("reason").isNull()).select(*SIGHTING_COLUMNS)
     return good.distinct()
 
 
 def reject_messages(log: DataFrame) -> DataFrame:
     """Messages that cannot become sightings, with the original value and a reason."""
-    parsed = parse_messages(spread_input(log.select(*KEY, "value")), carry=[*KEY, "value"])
+    parsed = parse_messages(log, carry=[*KEY, "value"])
     bad = parsed.filter(F.col("reason").isNotNull()).select(*KEY, "value", "reason")
     return bad.distinct()

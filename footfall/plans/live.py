@@ -4,15 +4,19 @@ messages, and the day-partitioned offer table."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.wire import (WIRE_TIME_REGEX, escape_non_ascii, format_wire_time,
                                      parse_wire_time)
+from footfall.models.segments import SegmentModel
+from footfall.models.spend import forest_predictor
 from footfall.operators import decode
 from footfall.operators.scoring import band_predictor
 from footfall.plans.offers import SIGHTING_IDENTITY, nearby_offers, offers_by_day
 from footfall.plans.sightings import decode_sightings
+from footfall.plans.training import saved_models
 from footfall.session import join_path, new_work_path
 from footfall.sources import tables
 from footfall.sources.messages import KafkaTopic, read_topic, stream_log_folder, write_messages
@@ -23,15 +27,23 @@ from footfall.streaming.offers import (OfferStreamOutputs, read_batch_counts, re
 
 def run_offer_stream_over_log(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               topic: str | KafkaTopic | None = None,
-                              files_per_batch: int | None = 1) -> OfferStreamOutputs:
+                              files_per_batch: int | None = 1,
+                              models: tuple[PipelineModel, SegmentModel] | None = None) -> OfferStreamOutputs:
     """Run the live job over the sensor log of ``data_dir`` until it has read all of
-    it (available-now trigger), with the published models, and return its outputs.
+    it (available-now trigger), and return its outputs.
+
+    Scores with the given trained ``models``, or else with the published ones.
     """
     outputs = OfferStreamOutputs(out_dir or new_work_path(spark, "offer-stream"), topic)
     messages = stream_log_folder(spark, data_dir, glob="sighting_log.parquet",
                                  files_per_batch=files_per_batch)
-    query = start_offer_stream(spark, messages, band_predictor(tables.spend_bands(spark, data_dir)),
-                               tables.segment_centres(spark, data_dir), outputs, available_now=True)
+    if models:
+        spend, segments = models
+        query = start_offer_stream(spark, messages, forest_predictor(spend), segments.centres, outputs,
+                                   segments.offers, segments.default_offer, available_now=True)
+    else:
+        query = start_offer_stream(spark, messages, band_predictor(tables.spend_bands(spark, data_dir)),
+                                   tables.segment_centres(spark, data_dir), outputs, available_now=True)
     query.awaitTermination()
     return outputs
 
@@ -41,6 +53,14 @@ def stream_nearby_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_offer_rows(spark, run_offer_stream_over_log(spark, data_dir))
 
 
+def stream_nearby_offers_trained(spark: SparkSession, data_dir: str, spend_path: str | None = None,
+                                 segment_path: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The live offer job with trained models, loaded from their paths (or trained first);
+    returns the offers it published."""
+    models = saved_models(spark, data_dir, spend_path=spend_path, segment_path=segment_path)
+    return read_offer_rows(spark, run_offer_stream_over_log(spark, data_dir, out_dir, models=models))
+
+
 def batch_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per micro-batch of the live job, counted before the distance filter,
     with the logged line 'Records in this batch B1: N'."""
@@ -87,10 +107,17 @@ def read_offers(spark: SparkSession, source) -> tuple[DataFrame, DataFrame]:
             decoded.filter("not ok").select("value"))
 
 
-def read_offers_back(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every offer the live job published, read back from the start of the topic."""
-    outputs = run_offer_stream_over_log(spark, data_dir)
-    return read_offers(spark, outputs.offer_topic)[0]
+def read_offers_back(spark: SparkSession, data_dir: str, topic: str | KafkaTopic | None = None,
+                     rejects_path: str | None = None) -> DataFrame:
+    """Every published offer, read back from the start of an offer topic or folder.
+
+    Without a ``topic``, runs the live job and reads what it published.  Messages that do not
+    decode are written to ``rejects_path``, a new folder.
+    """
+    source = topic or run_offer_stream_over_log(spark, data_dir).offer_topic
+    offers, rejects = read_offers(spark, source)
+    rejects.write.parquet(rejects_path or new_work_path(spark, "offer-rejects"))
+    return offers
 
 
 def sighting_message(sightings: DataFrame) -> DataFrame:
@@ -119,16 +146,24 @@ def export_offers_by_day(spark: SparkSession, data_dir: str, table_path: str | N
     """Write offers to a table partitioned by UTC event day, replacing only the days
     being written (dynamic partition overwrite), and return the rows written.
 
-    ``days`` limits the rewrite to those dates; other days in the table stay as
-    they are, and running the same rewrite twice leaves the same table.
+    ``days`` limits the rewrite to those dates, None among them standing for offers of
+    unknown time; other days in the table stay as they are, and running the same rewrite
+    twice leaves the same table.  A listed day without offers becomes empty.
     """
     rows = offers_by_day(nearby_offers(spark, data_dir))
-    if days is not None:
-        wanted = [F.lit(d).cast("date") for d in days]
-        rows = rows.filter(F.col("day").isin(*wanted))
     path = table_path or new_work_path(spark, "offers-by-day")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if days is not None:
+        wanted = spark.createDataFrame([(d,) for d in set(days)], "wanted date")
+        rows = rows.join(F.broadcast(wanted), F.col("day").eqNullSafe(F.col("wanted")), "left_semi").persist()
+    # Rows of one day go to few tasks, each of which writes a file of a good size.
+    (rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
+    if days is not None:
+        written = {r["day"] for r in rows.select("day").distinct().collect()}
+        for day in set(days) - written:
+            rows.drop("day").limit(0).write.mode("overwrite").parquet(
+                join_path(path, f"day={day or '__HIVE_DEFAULT_PARTITION__'}"))
+        rows.unpersist()
     return spark.read.parquet(path).select("day", "kafka_partition", "kafka_offset", "customer_id",
                                            "segment", "offer")
 

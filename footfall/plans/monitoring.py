@@ -88,8 +88,7 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 
 def distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct message (by partition and offset) with its reject reason, if any."""
-    log = tables.sighting_log(spark, data_dir).select(*decode.KEY, "ingest_time", "value")
-    parsed = decode.parse_messages(decode.spread_input(log), carry=[*decode.KEY, "ingest_time"])
+    parsed = decode.parse_messages(tables.sighting_log(spark, data_dir), carry=[*decode.KEY, "ingest_time"])
     return parsed.select(*decode.KEY, "ingest_time", "reason").distinct()
 
 

@@ -7,7 +7,7 @@ inference pass over the data) and maps the header names to the table's names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: CSV header names and the profile columns they hold, in file order.
@@ -27,6 +27,24 @@ def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
                         for name, col, kind in CSV_COLUMNS])
 
 
+def read_profile_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of CSV files with their file's name and time, in the form export ingestion takes.
+
+    Lines are numbered from 1 within each file: first in each block that one task reads, then
+    on from the number of lines in the blocks before it.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("exported_at"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    in_block = Window.partitionBy("file_name", "block").orderBy("id")
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n")).select(
+        "file_name", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return lines.withColumn("at", F.row_number().over(in_block)).join(starts, ["file_name", "block"]).select(
+        "file_name", "exported_at", (F.col("start") + F.col("at")).cast("int").alias("line_no"), "line")
+
+
 def write_profile_csv(profiles: DataFrame, path: str) -> None:
     """Write profiles in the stores' CSV layout (header included) to a new folder."""
     profiles.select(*[F.col(col).alias(name) for name, col, _ in CSV_COLUMNS]) \

@@ -107,6 +107,51 @@ def test_day_partitions_are_replaced_only_where_written(spark, sf001, tmp_path):
     assert any(r[0] == days[0] for r in before)
 
 
+def test_rewritten_days_change_and_others_do_not(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "offers_by_day")
+    schema = ("event_time timestamp, kafka_partition int, kafka_offset long, customer_id long, segment int, "
+              "offer string")
+
+    def export(times, days=None):
+        rows = [(t, 0, i, 1, 0, "offer1") for i, t in enumerate(times)]
+        monkeypatch.setattr(live, "nearby_offers", lambda *_: spark.createDataFrame(rows, schema))
+        written = live.export_offers_by_day(spark, "", path, days)
+        return {(r["day"].day if r["day"] else None): r["count"] for r in written.groupBy("day").count().collect()}
+
+    assert export([_t(1), _t(1), _t(2), _t(3), None]) == {1: 2, 2: 1, 3: 1, None: 1}
+    # Day 1 loses an offer, day 2 all of them; day 3 would too, but is not rewritten.
+    assert export([_t(1)], [dt.date(2026, 3, 1), dt.date(2026, 3, 2)]) == {1: 1, 3: 1, None: 1}
+    assert export([None, None], [None]) == {1: 1, 3: 1, None: 2}
+    assert export([_t(1)], [None]) == {1: 1, 3: 1}
+
+
+def test_undecodable_offer_messages_go_to_the_rejects(spark, tmp_path):
+    topic, rejects = str(tmp_path / "topic"), str(tmp_path / "rejects")
+    # Made-up messages, the last one cut off.
+    good = ('{"Gender":0,"Age":30,"Annual Income (k$)":40,"customerid":7,"Distance":5,"timestamp":null,'
+            '"sensorid":"Sid_1","Spending Score (1-100)":50,"segment":2,"offer":"offer3"}')
+    spark.createDataFrame([(good,), (good[:40],)], "value string").write.text(topic)
+    offers = live.read_offers_back(spark, "", topic, rejects).collect()
+    assert [(r["customer_id"], r["offer"]) for r in offers] == [(7, "offer3")]
+    assert [r["value"] for r in spark.read.parquet(rejects).collect()] == [good[:40]]
+
+
+def test_lines_of_profile_files_are_numbered_across_blocks(spark, tmp_path):
+    from footfall.sources.profiles_csv import read_profile_lines
+    lines = [f"{i},Male,30,40,50" for i in range(1, 60)]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    settings = {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = {r["line_no"]: r["line"] for r in read_profile_lines(spark, str(tmp_path)).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert got == dict(enumerate(lines, 1))
+
+
 def test_upsert_rewrites_the_master_as_a_new_version(spark, sf001, tmp_path):
     path = str(tmp_path / "master")
     first = _rows(exports.upsert_profiles(spark, sf001, path))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from footfall.models.segments import SegmentModel, SegmentParams, fit_segments, squared_cost
 from footfall.models.spend import ForestParams, fit_forest, predict_spend
 from footfall.operators.nearest import SEGMENT_FEATURES, centres_from_table, nearest_expression
-from footfall.plans import training
+from footfall.plans import live, training
 from footfall.plans.profiles import segment_feature_rows
+from footfall.plans.sightings import decode_sightings, nearby
 from footfall.sources import tables
 
 
@@ -47,7 +48,6 @@ def test_spend_model_quality_and_split(spark, sf001):
     assert {r["predicted"] for r in out} <= {r["label"] for r in train.select("label").distinct().collect()}
     mae = sum(abs(r["actual"] - r["predicted"]) for r in out) / len(out)
     assert mae <= 20
-    training._FITS.clear()
     shuffles = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
@@ -90,8 +90,17 @@ def test_segments_recover_blobs_with_stable_numbers(spark):
     assert sorted(a.members.values()) == [40] * 6
 
 
+def test_there_are_as_many_segments_as_asked_for(spark):
+    rows = [(i, 0, x, 10, 10) for i, x in enumerate([20] * 50 + [21, 22, 23, 24])]
+    df = spark.createDataFrame(rows, "customer_id long, gender_code int, age int, annual_income_k int, "
+                                     "spending_score int")
+    model = fit_segments(df, SegmentParams(k=5, restarts=1))
+    assert sorted(c[1] for _, c in model.centres) == [20, 21, 22, 23, 24] and squared_cost(df, model.centres) == 0
+    assert len(fit_segments(df, SegmentParams(k=7, restarts=1)).centres) == 5
+
+
 def test_segment_laws_on_the_profile_master(spark, sf001, tmp_path):
-    model, path = training.fitted_segment_model(spark, sf001)
+    model, path = training.fitted_segment_model(spark, tables.shoppers(spark, sf001))
     rows = segment_feature_rows(tables.shoppers(spark, sf001))
     seg = nearest_expression(model.centres, [F.col(f) for f in SEGMENT_FEATURES])
     means = rows.withColumn("s", seg).groupBy("s").agg(*[F.avg(f).alias(f) for f in SEGMENT_FEATURES]).collect()
@@ -110,8 +119,13 @@ def test_segment_laws_on_the_profile_master(spark, sf001, tmp_path):
 
 def test_saved_models_score_like_in_memory_ones(spark, sf001):
     cols = ["kafka_partition", "kafka_offset", "spending_score", "segment", "offer"]
-    mem = training.nearby_offers_trained(spark, sf001).select(*cols)
-    saved = training.rescore_with_saved_models(spark, sf001)
+    shoppers = tables.shoppers(spark, sf001)
+    spend = training.fitted_spend_model(spark, shoppers)
+    segments, segment_path = training.fitted_segment_model(spark, shoppers)
+    mem = training.score_with_models(nearby(decode_sightings(spark, sf001)), spend.model, segments).select(*cols)
+    saved = training.rescore_with_saved_models(spark, sf001, spend_path=spend.path, segment_path=segment_path)
+    live_offers = live.stream_nearby_offers_trained(spark, sf001, spend.path, segment_path).select(*cols)
+    assert sorted(map(tuple, live_offers.collect())) == sorted(map(tuple, mem.collect()))
     assert mem.exceptAll(saved).count() == 0 and saved.exceptAll(mem).count() == 0
     labels = {r[0] for r in training.spend_feature_rows(tables.shoppers(spark, sf001))
               .select("label").distinct().collect()}
