@@ -4,9 +4,11 @@ A visit is a run of a customer's sightings with no gap above ``gap``.  Grouping
 of a customer's rows in one task would put a very busy customer (a third of all
 traffic, say) on one executor.  Instead:
 
-1. rows are split by (customer, time bucket) and each piece is cut into partial
+1. rows of one customer, sensor and time are combined, so that a time bucket has a
+   bounded number of them however often a customer is seen;
+2. they are split by (customer, time bucket) and each piece is cut into partial
    visits with a window over that piece only;
-2. the partial visits (a few per customer and bucket) are stitched across bucket
+3. the partial visits (a few per customer and bucket) are stitched across bucket
    borders with a second, much smaller window per customer.
 
 The result equals sessionizing each customer's rows in one ordered pass.
@@ -36,6 +38,7 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int,
     t = df.select(F.col(key).alias("_k"), F.col(ts).alias("_ts"),
                   (F.col(item) if item else F.lit(None).cast("string")).alias("_item"),
                   (F.col(flag).cast("boolean") if flag else F.lit(False)).alias("_flag"))
+    t = t.groupBy("_k", "_ts", "_item").agg(F.count(F.lit(1)).alias("_n"), F.count_if("_flag").alias("_flagged"))
     t = t.withColumn("_b", F.floor(_micros("_ts") / F.lit(bucket)))
 
     # 1. Partial sessions inside each (key, bucket).
@@ -45,9 +48,9 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int,
     t = t.withColumn("_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     parts = t.groupBy("_k", "_b", "_local").agg(
         F.min("_ts").alias("_start"), F.max("_ts").alias("_end"),
-        F.count(F.lit(1)).alias("_rows"),
+        F.sum("_n").alias("_rows"),
         F.collect_set("_item").alias("_items"),
-        F.count_if("_flag").alias("_flagged"))
+        F.sum("_flagged").alias("_flagged"))
 
     # 2. Stitch partial sessions across bucket borders.
     w2 = Window.partitionBy("_k").orderBy("_start", "_b")
