@@ -158,7 +158,7 @@ def train_segment_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
 
 
 #: Clusterings fitted at the same time when comparing numbers of segments.
-CLUSTERINGS_AT_ONCE = 5
+CLUSTERINGS_AT_ONCE = 2
 
 
 def choose_segment_count(spark: SparkSession, data_dir: str, smallest: int = 2, largest: int = 10,
