@@ -2,7 +2,8 @@
 
 Documents fall into cells of equal source, language and topic.  Cell weights are scaled
 until the weighted tokens match the target share of every source, every language and
-every topic at once; then each document is sampled with its cell's probability.
+every topic at once; then each document is sampled with its cell's probability.  The sample has
+a stated size, so a tiny cell that is wanted more than it can give does not shrink it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ TOPIC_MARKS = [("licensing", "licens"), ("contact", "@"), ("shouting", "!!")]
 #: Exponent that moves target shares from proportional (1) towards equal (0).
 SMOOTHING = 0.9
 
+#: Share of all tokens that the sample keeps.
+TOKEN_SHARE = 0.9
+
 
 def topic_of(text: Column) -> Column:
     """Topic of a text by the strings of ``TOPIC_MARKS``."""
@@ -84,16 +88,54 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return state.drop(*[f"_{m}" for m in targets]).withColumn("gap", F.lit(float(gap)))
 
 
+def sampling_scale(cells: DataFrame, token_share: float) -> float:
+    """The factor that turns each ``weight`` of ``cells`` into a probability, at most 1, so
+    that ``token_share`` of all ``tokens`` is expected; infinite if the cells with a weight
+    hold no more than that."""
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    scale, capped = 0.0, F.lit(False)
+    while True:
+        # Cells at probability 1 give all they have, the others share the rest by weight.
+        # The scale only grows, so each step caps more cells or is the last.
+        whole, open_weight = cells.filter("weight > 0").agg(
+            F.sum(F.when(capped, F.col("tokens")).otherwise(0)),
+            F.sum(F.when(capped, 0.0).otherwise(F.col("weight") * F.col("tokens")))).first()
+        if not open_weight:
+            return float("inf")
+        last, scale = scale, (token_share * total - whole) / open_weight
+        if scale <= last * (1 + 1e-12):
+            return last or scale
+        capped = F.col("weight") * F.lit(scale) >= 1
+
+
+def largest_miss(cells: DataFrame, targets: dict[str, DataFrame]) -> float:
+    """The largest relative miss of a target share by the expected tokens of ``cells``
+    (``tokens`` times ``probability``)."""
+    expected = F.sum(F.col("tokens") * F.col("probability"))
+    total = cells.agg(expected).first()[0]
+    if not total:
+        return 0.0
+    misses = []
+    for margin, target in targets.items():
+        held = cells.groupBy(F.col(margin).alias("_value")).agg(expected.alias("held"))
+        share = F.coalesce("held", F.lit(0.0)) / total
+        misses.append(target.filter("target > 0").join(held, F.col(margin).eqNullSafe(F.col("_value")), "left")
+                      .select(F.abs(share / F.col("target") - 1).alias("miss")))
+    return float(reduce(DataFrame.union, misses).agg(F.max("miss")).first()[0] or 0.0)
+
+
 def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
-                  seed: int = 7) -> DataFrame:
+                  seed: int = 7, token_share: float = TOKEN_SHARE) -> DataFrame:
     """Sampling decision for every row of ``docs`` (``doc_id``, ``text``, ``source``, ``lang``).
 
     Adds ``topic``, ``tokens``, ``weight``, ``probability``, ``gap`` and ``kept``; columns of
-    these names are replaced.  Probabilities are proportional to the raked weights, with 1
-    for the most wanted cell, so that the expected tokens of the kept rows have the target
-    shares.  ``targets`` defaults to ``smoothed_shares`` of each margin.  Null sources and
-    languages are values of their own.  Texts without words carry no weight in the mix and
-    are kept as their cell is; repeated rows are decided alike.
+    these names are replaced.  Probabilities are proportional to the raked weights, but at
+    most 1, and scaled so that the kept rows are expected to hold ``token_share`` of all
+    tokens.  Cells that cannot give their share are kept whole; ``gap`` is the largest
+    relative miss of a target that this leaves.  A smaller ``token_share`` meets the
+    targets more closely.  ``targets`` defaults to ``smoothed_shares`` of each margin.
+    Null sources and languages are values of their own.  Texts without words carry no
+    weight in the mix and are kept as their cell is; repeated rows are decided alike.
     """
     spark = docs.sparkSession
     docs = docs.drop("topic", "tokens", "weight", "probability", "gap", "kept")
@@ -103,9 +145,10 @@ def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
     cells = spark.read.parquet(path)
     targets = targets or {margin: smoothed_shares(cells, margin) for margin in MARGINS}
     raked = rake(cells, targets)
-    largest = raked.agg(F.max("weight")).first()[0] or 1.0
-    weights = raked.select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "weight", "gap",
-                           F.least(F.lit(1.0), F.col("weight") / largest).alias("probability"))
+    scaled = F.least(F.lit(1.0), F.col("weight") * F.lit(sampling_scale(raked, token_share)))
+    sampled = raked.withColumn("probability", F.when(F.col("weight") > 0, scaled).otherwise(0.0))
+    weights = sampled.select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "weight", "probability",
+                             F.lit(largest_miss(sampled, targets)).alias("gap"))
     same_cell = reduce(lambda a, b: a & b, [F.col(m).eqNullSafe(F.col(f"_{m}")) for m in MARGINS])
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / float(1 << 52)
     return (labelled.join(weights, same_cell, "left").drop(*[f"_{m}" for m in MARGINS])

@@ -153,6 +153,19 @@ def test_raked_weights_meet_all_targets(spark):
     assert mixing.mix_documents(docs).count() == 2 and mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_a_tiny_source_does_not_shrink_the_sample(spark):
+    rows = [(i, "word " * 50, "ab"[i % 4 == 0], "en") for i in range(2000)] + [(-1, "one two three four five", "new", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    targets = {"source": spark.createDataFrame([("a", 0.6), ("b", 0.3), ("new", 0.1)], "source string, target double")}
+    for share in (0.5, 0.8):
+        mixed = mixing.mix_documents(docs, targets, token_share=share).collect()
+        total = sum(r["tokens"] for r in mixed)
+        assert abs(sum(r["tokens"] * r["probability"] for r in mixed) / total - share) < 1e-6
+        assert abs(sum(r["tokens"] for r in mixed if r["kept"]) / total - share) < 0.05
+        assert max(r["probability"] for r in mixed) == 1 and mixed[0]["gap"] > 0.9
+    assert all(r["kept"] for r in mixing.mix_documents(docs, targets, token_share=1.0).collect())
+
+
 def test_shards_hold_every_record_once(spark, tmp_path):
     rows = [(i % 500, f"text {i}", "x") for i in range(600)] + [(None, "same", None)] * 50
     docs = spark.createDataFrame(rows, DOCS).withColumn("shard", F.lit("old"))
