@@ -5,7 +5,8 @@ words around them reveal what was removed, so the corpus is asked how strongly a
 predicts a protected value: with ``p(c)`` the share of documents that hold value ``c``
 and ``p(c|t)`` that share among documents with word ``t``, the word discloses
 ``1 - log p(c|t) / log p(c)`` of the value's information.  Words above a threshold are
-reported as further spans to generalise or remove.
+reported as further spans to generalise or remove, wherever they stand in a document with
+the value.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from footfall.llm.words import word_array
 from footfall.session import new_work_path
 from footfall.sources.tables import read_table
 
@@ -32,13 +32,18 @@ PATTERNS = {
 #: A character that every match of a kind contains.
 MARKS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 
-#: Characters before and after a protected value in which revealing words are sought.
-CONTEXT = 60
+#: A word that can reveal a value: three letters or more of any script.
+TERM = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?![\p{L}\p{N}])"
 
-#: Share of a value's information above which a word is revealing, and the number of
-#: different surroundings in which both must stand together for an estimate.
+#: A text in pieces: addresses, whole words, and what lies between them.
+PIECES = (rf"(?<!{_NAME}){_NAME}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+          r"|[\p{L}\p{N}]++|[^\p{L}\p{N}._%+-]++|[._%+-]")
+
+#: Share of a value's information above which a word is revealing.
 MAX_DISCLOSURE = 0.8
-MIN_CONTEXTS = 3
+
+#: Average documents added to those with a word, so that few of them prove less than many.
+PRIOR_DOCS = 1.0
 
 ROW = ["doc_id", "text_key", "part"]
 
@@ -54,8 +59,8 @@ def _is_valid(kind: Column, value: Column) -> Column:
 
 
 def _found_values(docs: DataFrame) -> DataFrame:
-    """One row per pattern match with its position and surroundings, and one row without
-    ``kind`` for each document."""
+    """One row per pattern match with its position, and one row without ``kind`` for each
+    document."""
     # The partition keeps copies of one row from meeting in one group.
     staged = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
                          F.spark_partition_id().alias("part"),
@@ -72,13 +77,10 @@ def _found_values(docs: DataFrame) -> DataFrame:
         gaps = F.col(f"{kind}_gaps")
         return F.coalesce(F.transform(kind, lambda value, i: F.struct(
             F.lit(kind).alias("kind"), i.alias("i"), value.alias("value"),
-            F.length(F.get(gaps, i)).alias("gap"),
-            F.right(F.get(gaps, i), F.lit(CONTEXT)).alias("before"),
-            F.left(F.get(gaps, i + 1), F.lit(CONTEXT)).alias("after"))), F.array())
+            F.length(F.get(gaps, i)).alias("gap"))), F.array())
 
     document = F.array(F.struct(F.lit(None).cast("string").alias("kind"), F.lit(0).alias("i"),
-                                F.lit("").alias("value"), F.lit(0).alias("gap"),
-                                F.lit("").alias("before"), F.lit("").alias("after")))
+                                F.lit("").alias("value"), F.lit(0).alias("gap")))
     matches = staged.select(*ROW, F.inline(F.concat(document, *map(described, PATTERNS)))).repartition(*ROW)
     so_far = (Window.partitionBy(*ROW, "kind", "copy").orderBy("i")
               .rowsBetween(Window.unboundedPreceding, 0))
@@ -90,55 +92,82 @@ def _found_values(docs: DataFrame) -> DataFrame:
             .filter(F.col("kind").isNull() | _is_valid(F.col("kind"), F.col("value"))))
 
 
-def _context_words(values: DataFrame) -> DataFrame:
-    """The whole words around each value, lower-cased, with their positions in the text."""
-    def words(side: str, offset: Column) -> Column:
-        pieces = F.regexp_extract_all(side, F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"), F.lit(0))
-        start = lambda i: F.aggregate(F.slice(pieces, 1, i), F.lit(0), lambda n, p: n + F.length(p))
-        placed = F.transform(pieces, lambda p, i: F.struct(
-            F.lower(p).alias("term"), (offset + start(i)).cast("long").alias("term_start"),
-            (offset + start(i) + F.length(p)).cast("long").alias("term_end")))
-        # A word at the far edge may be cut off.
-        whole = F.slice(placed, 2, F.size(placed)) if side == "before" else \
-            F.slice(placed, 1, F.greatest(F.size(placed) - 1, F.lit(0)))
-        return F.filter(F.when(F.size(placed) > 1, whole).otherwise(F.array().cast(
-            "array<struct<term:string,term_start:bigint,term_end:bigint>>")),
-            lambda w: F.regexp_like(w["term"], F.lit(r"^\p{L}{3,}$")))
-
-    around = F.concat(words("before", F.col("start") - F.length("before")), words("after", F.col("end")))
-    return values.select(*ROW, "copy", F.concat_ws(":", "kind", F.lower("value")).alias("entity"),
-                         F.xxhash64("before", "after").alias("context"), F.inline(around))
-
-
-def _revealing_terms(docs: DataFrame, contexts: DataFrame, max_disclosure: float,
-                     min_contexts: int) -> DataFrame:
-    """``entity`` and ``term`` where the term discloses too much of the entity."""
+def _terms(text: Column) -> Column:
+    """The different words of ``text`` outside addresses, lower-cased."""
+    outside = F.when(F.contains(text, F.lit(MARKS["email"])),
+                     F.regexp_replace(text, F.lit(PATTERNS["email"]), F.lit(" "))).otherwise(text)
+    return F.array_distinct(F.transform(F.regexp_extract_all(outside, F.lit(TERM), F.lit(0)), F.lower))
+
+
+def _term_spans(text: Column, terms: Column) -> Column:
+    """Every place of ``terms`` in ``text``."""
+    span = "struct<start:bigint,end:bigint,kind:string>"
+    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+
+    def step(state: Column, piece: Column) -> Column:
+        end = state["at"] + F.length(piece)
+        place = F.struct(state["at"].alias("start"), end.alias("end"), F.lit("term").alias("kind"))
+        return F.struct(end.alias("at"), F.when(F.array_contains(terms, F.lower(piece)), F.concat(
+            state["spans"], F.array(place))).otherwise(state["spans"]).alias("spans"))
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(PIECES), F.lit(0)), begin, step, lambda state: state["spans"])
+
+
+def _revealing_terms(docs: DataFrame, values: DataFrame, max_disclosure: float) -> DataFrame:
+    """``text_key`` and ``term_spans``, the places of words that disclose too much of a value
+    in the same text.  Copies of a text count once."""
     spark = docs.sparkSession
-    n_docs = docs.count()
-    pairs = contexts.groupBy("entity", "term").agg(F.countDistinct("context").alias("together"))
-    entities = (contexts.select("entity", "context").distinct()
-                .groupBy("entity").agg(F.count("*").alias("with_entity")))
-    near_values = (contexts.select("term", "text_key").distinct()
-                   .groupBy("term").agg(F.count("*").alias("near_values")))
-
-    def revealing(with_term: Column) -> Column:
-        share = F.least(F.lit(1.0), F.col("together") / with_term)
-        return 1 - F.log(share) / F.log(F.col("with_entity") / float(n_docs + 1)) >= max_disclosure
-
-    # A word is in at least as many documents as there are texts with it near any value,
-    # which rules out the common ones before the whole corpus is counted.
     path = new_work_path(spark, "cooccurrence")
-    (pairs.filter(F.col("together") >= min_contexts).join(entities, "entity").join(near_values, "term")
-     .filter(revealing(F.col("near_values"))).write.parquet(path))
-    candidates = spark.read.parquet(path)
-    words = docs.select(F.explode(F.array_distinct(word_array(F.col("text")))).alias("term"))
-    with_term = (words.join(candidates.select("term").distinct(), "term")
-                 .groupBy("term").agg(F.count("*").alias("with_term")))
-    return candidates.join(with_term, "term").filter(revealing(F.col("with_term"))).select("entity", "term")
-
 
-def find_private_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE,
-                      min_contexts: int = MIN_CONTEXTS) -> DataFrame:
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    copies = values.filter("kind is null").groupBy("text_key").agg(F.count("*").alias("copies"))
+    n_texts = copies.count()
+    repeated = written(copies.filter("copies > 1").select("text_key"), "repeated")
+    keyed = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    once = (keyed.join(repeated, "text_key", "left_anti")
+            .unionByName(keyed.join(repeated, "text_key", "left_semi").distinct()))
+
+    held = (values.filter("kind is not null")
+            .select("text_key", F.concat_ws(":", "kind", F.lower("value")).alias("entity")).distinct())
+    with_entity = held.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    # Values that stand in one text only are alike in all counts, so they are one there.
+    only_here = F.col("with_entity") == 1
+    entities = written(held.join(with_entity, "entity").select(
+        "text_key", F.when(only_here, F.col("text_key")).otherwise(F.xxhash64("entity")).alias("entity"),
+        "with_entity").distinct(), "entities")
+
+    def revealing(together: Column, with_entity: Column) -> Column:
+        share = with_entity / F.lit(float(n_texts + 1))
+        given_term = (together + PRIOR_DOCS * share) / (F.col("with_term") + PRIOR_DOCS)
+        return 1 - F.log(given_term) / F.log(share) >= max_disclosure
+
+    # The more texts hold a value, the more common a word may be that reveals it; words too
+    # common for the most frequent value are left out before any pairs are made.
+    most = F.lit(entities.agg(F.max("with_entity")).first()[0] or 0)
+    with_term = (once.select(F.explode(_terms(F.col("text"))).alias("term"))
+                 .groupBy("term").agg(F.count("*").alias("with_term"))
+                 .filter(revealing(F.least("with_term", most), most)))
+    texts = written(once.join(entities.select("text_key").distinct(), "text_key", "left_semi"), "texts")
+    terms = written(texts.select("text_key", F.explode(_terms(F.col("text"))).alias("term"))
+                    .join(with_term, "term"), "terms")
+    # The same holds for words of one text only.
+    word = F.when(F.col("with_term") == 1, F.col("text_key")).otherwise(F.xxhash64("term")).alias("word")
+    words = terms.select("text_key", word, "with_term").distinct()
+    pairs = written(entities.join(words, "text_key").filter(
+        revealing(F.least("with_entity", "with_term"), F.col("with_entity"))), "pairs")
+    found = (pairs.groupBy("entity", "word", "with_entity", "with_term").agg(F.count("*").alias("together"))
+             .filter(revealing(F.col("together"), F.col("with_entity"))).select("entity", "word"))
+    in_text = pairs.join(found, ["entity", "word"], "left_semi").select("text_key", "word").distinct()
+    by_text = (terms.select("text_key", "term", word).join(in_text, ["text_key", "word"])
+               .groupBy("text_key").agg(F.collect_list("term").alias("terms")))
+    return written(texts.join(by_text, "text_key")
+                   .select("text_key", _term_spans(F.col("text"), F.col("terms")).alias("term_spans")), "spans")
+
+
+def find_private_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
     """Personal data of every row of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id`` and ``spans``: ``kind`` (email, ip, card, phone, or term for a
@@ -150,19 +179,15 @@ def find_private_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE,
     path = new_work_path(spark, "private-values")
     _found_values(docs).write.parquet(path)
     values = spark.read.parquet(path)
-    _context_words(values.filter(F.col("kind").isNotNull())).write.parquet(f"{path}-contexts")
-    contexts = spark.read.parquet(f"{path}-contexts")
-    revealing = _revealing_terms(docs, contexts, max_disclosure, min_contexts)
-    terms = (contexts.join(revealing, ["entity", "term"])
-             .select(*ROW, "copy", F.lit("term").alias("kind"), F.col("term_start").alias("start"),
-                     F.col("term_end").alias("end")).distinct())
-    order = F.array_position(F.array(*map(F.lit, [*PATTERNS, "term"])), F.col("kind"))
-    found = (values.select(*ROW, "copy", "kind", F.col("start").cast("long"), F.col("end").cast("long"))
-             .unionByName(terms))
-    span = F.struct(order.alias("order"), "start", "end", "kind")
-    return (found.groupBy(*ROW, "copy")
-            .agg(F.array_sort(F.collect_list(F.when(F.col("kind").isNotNull(), span))).alias("spans"))
-            .select("doc_id", F.transform("spans", lambda s: s.dropFields("order")).alias("spans")))
+    order = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind"))
+    span = F.struct(order.alias("order"), F.col("start").cast("long").alias("start"),
+                    F.col("end").cast("long").alias("end"), "kind")
+    found = (values.groupBy(*ROW, "copy")
+             .agg(F.array_sort(F.collect_list(F.when(F.col("kind").isNotNull(), span))).alias("spans")))
+    matches = F.transform("spans", lambda s: s.dropFields("order"))
+    return (found.join(_revealing_terms(docs, values, max_disclosure), "text_key", "left")
+            .select("doc_id", F.when(F.col("term_spans").isNull(), matches)
+                    .otherwise(F.concat(matches, "term_spans")).alias("spans")))
 
 
 def sanitised(text: Column, spans: Column) -> Column:

@@ -99,6 +99,22 @@ def test_words_that_reveal_a_value_are_spans(spark):
     assert "Zebulon" in terms and not terms & {"write", "alpha", "beta"}
 
 
+def _revealed(spark, rows):
+    texts = {i: text for i, text, _ in rows}
+    found = private_data.find_private_data(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(found) == len(rows)
+    return {(r["doc_id"], texts[r["doc_id"]][s["start"]:s["end"]], s["start"])
+            for r in found for s in r["spans"] if s["kind"] == "term"}
+
+
+def test_revealing_words_count_anywhere_in_the_document(spark):
+    # The name and address are made up for this test.
+    rnd = random.Random(9)
+    text = f"Zebulon {_words(rnd, 40)} zeb@x.org {_words(rnd, 40)} zebulon"
+    rows = [(1, text, "x"), (1, text, "x")] + [(i, _words(rnd, 60), "x") for i in range(2, 200)]
+    assert _revealed(spark, rows) == {(1, "Zebulon", 0), (1, "zebulon", len(text) - 7)}
+
+
 def test_edited_passages_are_found(spark):
     rnd = random.Random(2)
     item = " ".join("".join(rnd.choice("abcdefghij") for _ in range(5)) for _ in range(20))
