@@ -115,6 +115,16 @@ def test_revealing_words_count_anywhere_in_the_document(spark):
     assert _revealed(spark, rows) == {(1, "Zebulon", 0), (1, "zebulon", len(text) - 7)}
 
 
+def test_revealing_words_of_any_script(spark):
+    # The names and addresses are made up for this test.
+    rnd = random.Random(10)
+    names = ["\u0417\u0435\u0431\u0443\u043b\u043e\u043d", "\u00c9lodine", "\u0396\u03ae\u03bd\u03c9\u03bd"]
+    rows = [(i, f"{_words(rnd, 20)} \u00c9tat \u201c{names[i % 3]}\u201d a{i % 3}@x.org {_words(rnd, 20)}", "x")
+            for i in range(12)]
+    rows += [(i, f"{_words(rnd, 40)} \u201c\u00c9tat\u201d", "x") for i in range(12, 200)]
+    assert {(i, word) for i, word, _ in _revealed(spark, rows)} == {(i, names[i % 3]) for i in range(12)}
+
+
 def test_edited_passages_are_found(spark):
     rnd = random.Random(2)
     item = " ".join("".join(rnd.choice("abcdefghij") for _ in range(5)) for _ in range(20))
