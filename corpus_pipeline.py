@@ -26,21 +26,37 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return score_toxicity(docs, lexicon).filter("predicted = 0").select(*docs.columns)
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key``, written out so that every later read sees the same keys."""
+    path = new_work_path(spark, "row-keys")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id.
 
-    Rows without ``doc_id`` stay; of rows that repeat both id and text, one stays.
+    A row without ``doc_id`` stays only if its whole group has none.  Texts without words
+    have no duplicates, but of rows that repeat both id and text, one stays.
     """
-    kept = (near_duplicate_groups(docs).filter("doc_id = component_id")
-            .select(F.col("doc_id").alias("kept_id")).distinct())
-    first = docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
-    return first.dropDuplicates(["doc_id", "text"]).unionByName(docs.filter("doc_id is null"))
+    keyed = with_row_keys(spark, docs)
+    groups = (near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+              .withColumnRenamed("doc_id", "row_key"))
+    ids = keyed.select("row_key", "doc_id", F.xxhash64("doc_id", "text").alias("same_row"))
+    repeats = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    kept = (groups.join(ids, "row_key")
+            .groupBy(repeats.alias("repeats"), F.when(repeats, F.col("same_row")).otherwise(F.col("component_id")))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")))
+    return keyed.join(kept.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that quote no benchmark item."""
-    leaks = find_passages(docs, read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_keys(spark, docs)
+    leaks = find_passages(keyed.select(F.col("row_key").alias("doc_id"), "text"),
+                          read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
+    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key",
+                      "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
