@@ -59,12 +59,13 @@ def parse_messages(log: DataFrame, value_col: str = "value", carry: list[str] |
     """
     keep = [F.col(c) for c in (carry if carry is not None else log.columns)]
     value = F.col(value_col)
-    # The parser stops at the end of the first JSON value.  As the only element of an
-    # array, a message with anything after its object is not valid.
-    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    parsed = log.select(*keep, listed.alias("_list"), value.rlike(r"^\s*\{").alias("_brace"))
-    single = F.variant_get("_list", "$[1]", "variant").isNull()
-    parsed = parsed.select(*keep, F.when(single, F.variant_get("_list", "$[0]", "variant")).alias("_v"), "_brace")
+    # The parser stops at the end of the first JSON value, whatever follows.  It has read all of
+    # the message only if it also finds the mark behind it, which no message can hold itself.
+    mark = F.xxhash64(value)
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
+    parsed = log.select(*keep, listed.alias("_list"), mark.alias("_mark"), value.rlike(r"^\s*\{").alias("_brace"))
+    whole = F.try_variant_get("_list", "$[1]", "long") == F.col("_mark")
+    parsed = parsed.select(*keep, F.when(whole, F.variant_get("_list", "$[0]", "variant")).alias("_v"), "_brace")
     v = F.col("_v")
     gender_type = F.schema_of_variant(F.variant_get(v, json_path(WIRE_GENDER), "variant"))
     extracted = parsed.select(

@@ -6,11 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from footfall.operators.copies import collapse_copies
 from footfall.operators.csv_lines import PROFILE_COLUMNS, parse_export_lines
-from footfall.session import join_path, new_work_path
+from footfall.session import join_path, new_work_path, read_if_written
 from footfall.sources import tables
 
 EXPORT_COLUMNS = ["file_name", "line_no", "exported_at", *PROFILE_COLUMNS]
@@ -33,16 +32,9 @@ def export_rejects(lines: DataFrame) -> DataFrame:
     return p.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _committed(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
     """Rows of one ingestion table that finished runs wrote; None before the first run."""
-    commits = _read_or_none(spark, join_path(out_dir, "commits"))
+    commits = read_if_written(spark, join_path(out_dir, "commits"))
     if commits is None:
         return None
     return spark.read.parquet(join_path(out_dir, name)).join(commits, "run", "left_semi").drop("run")
@@ -119,7 +111,7 @@ def merge_profile_updates(master: DataFrame, updates: DataFrame) -> DataFrame:
 
 def read_latest_version(spark: SparkSession, path: str, key: str = "version") -> tuple[DataFrame | None, int]:
     """The latest version of a table written in ``<key>=N`` folders, and N (0 if none)."""
-    table = _read_or_none(spark, path)
+    table = read_if_written(spark, path)
     latest = None if table is None else table.agg(F.max(key)).first()[0]
     if latest is None:
         return None, 0

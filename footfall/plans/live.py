@@ -191,25 +191,23 @@ def preview_stream(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFr
     return spark.read.parquet(out).select("batch_id", "position", *decode.SIGHTING_COLUMNS)
 
 
-
-def _policy_stream(spark: SparkSession, data_dir: str, name: str, aggregate, keys, result):
+def _policy_stream(spark: SparkSession, data_dir: str, name: str, groups, keys, result) -> DataFrame:
     path = new_work_path(spark, name)
     messages = stream_log_folder(spark, data_dir, glob="sighting_log.parquet", files_per_batch=1)
-    offers = policies.offer_rows_stream(messages, band_predictor(tables.spend_bands(spark, data_dir)),
-                                        tables.segment_centres(spark, data_dir))
-    q = policies.start_changelog(aggregate(offers), path, available_now=True)
-    q.awaitTermination()
-    return result(policies.read_latest(spark, path, keys))
+    query = policies.start_policy(messages, band_predictor(tables.spend_bands(spark, data_dir)),
+                                  tables.segment_centres(spark, data_dir), groups, path, available_now=True)
+    query.awaitTermination()
+    return result(policies.read_groups(spark, path, keys))
 
 
 def dedup_offers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly-once offers: the stream suppresses offers for messages sent twice,
-    keeping the earliest delivery; state survives batches and restarts."""
-    return _policy_stream(spark, data_dir, "dedup-offers", policies.dedup_offers_aggregation,
-                          SIGHTING_IDENTITY, policies.dedup_offers_result)
+    keeping the earliest delivery; what it knows survives batches and restarts."""
+    return _policy_stream(spark, data_dir, "dedup-offers", policies.resent_groups, SIGHTING_IDENTITY,
+                          policies.resent_result)
 
 
 def first_offer_per_customer_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact policy as a stream: the first offer per customer and UTC day."""
-    return _policy_stream(spark, data_dir, "first-offer", policies.first_offer_aggregation,
-                          ["customer_id", "day"], policies.first_offer_result)
+    return _policy_stream(spark, data_dir, "first-offer", policies.first_offer_groups, policies.CUSTOMER_DAY,
+                          policies.first_offer_result)

@@ -79,7 +79,7 @@ def write_messages(messages: DataFrame, target: str | KafkaTopic, batch_id: int
     if batch_id is None:
         values.write.mode("append").text(target)
         return
-    values.write.mode("overwrite").text(join_path(target, f"batch={batch_id}"))
+    values.hint("rebalance").write.mode("overwrite").text(join_path(target, f"batch={batch_id}"))
 
 
 def read_topic(spark: SparkSession, source: str | KafkaTopic) -> DataFrame:

@@ -2,17 +2,15 @@
 
 Plan per micro-batch (processing-time batches, 30 seconds by default):
 
-1. the source is de-duplicated on (partition, offset), so a redelivered message is
-   scored once however late it comes.  There is no watermark: partitions are read at
-   their own pace, and one that lags behind must not lose messages.  The state holds
-   one key per message; use the RocksDB state store provider for long runs;
-2. ``foreachBatch`` decodes the batch with the same functions as the batch job,
-   counts its messages before the distance filter and logs the count line, writes
-   rejects, typed offer rows and the JSON offer messages.
-
-Each output is written to a ``batch=<id>`` folder in overwrite mode, so when Spark
-re-runs a batch after a failure its output replaces the earlier attempt: with the
-checkpoint this gives exactly-once files.  (A Kafka offer sink is at-least-once.)
+1. messages at offsets that were handled before are set aside (``streaming.batches``), so a
+   redelivered message is scored once however late it comes.  All that is stored for it is
+   the highest offset per topic partition; a partition that lags behind loses nothing;
+2. the batch is decoded with the same functions as the batch job and its messages are
+   counted before the distance filter; rejects, typed offer rows and the JSON offer
+   messages are written.
+
+When Spark re-runs a batch after a failure its output replaces the earlier attempt: with
+the checkpoint this gives exactly-once files.  (A Kafka offer sink is at-least-once.)
 """
 
 from __future__ import annotations
@@ -33,6 +31,7 @@ from footfall.plans.offers import offer_message
 from footfall.plans.sightings import MAX_DISTANCE, nearby
 from footfall.session import join_path
 from footfall.sources.messages import KafkaTopic, write_messages
+from footfall.streaming.batches import once_per_offset, read_batches, start_batches, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -67,31 +66,29 @@ class OfferStreamOutputs:
         return join_path(self.root, "checkpoint")
 
 
-def _batch_path(base: str, batch_id: int) -> str:
-    return join_path(base, f"batch={batch_id}")
-
-
 def offer_batch_handler(spark: SparkSession, outputs: OfferStreamOutputs, predict: SpendPredictor,
                         centres, offers: Mapping[int, str] | None, default_offer: str,
                         max_distance: int) -> Callable[[DataFrame, int], None]:
     """The per-batch work of the live job, as a ``foreachBatch`` function."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = decode.parse_messages(batch).persist()
+        parsed = decode.parse_messages(batch, carry=[*decode.KEY, "ingest_time", "value"])
+        # Only rejects keep their text, so that removing copies moves typed columns alone.
+        parsed = parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).distinct().persist()
         try:
             records = parsed.count()
             line = f"{BATCH_LINE}{records}"
             log.info(line)
             print(line)
-            spark.createDataFrame([(batch_id, records, line)], "batch_id long, records long, line string") \
-                .coalesce(1).write.mode("overwrite").parquet(_batch_path(outputs.batch_counts, batch_id))
-            parsed.filter(F.col("reason").isNotNull()).select(*decode.KEY, "value", "reason") \
-                .write.mode("overwrite").parquet(_batch_path(outputs.rejects, batch_id))
+            counts = spark.createDataFrame([(batch_id, records, line)], "batch_id long, records long, line string")
+            write_batch(counts, outputs.batch_counts, batch_id)
+            write_batch(parsed.filter(F.col("reason").isNotNull()).select(*decode.KEY, "value", "reason"),
+                        outputs.rejects, batch_id)
             good = parsed.filter(F.col("reason").isNull()).select(*decode.SIGHTING_COLUMNS)
             scored = score_offers(nearby(good, max_distance), predict, centres, offers,
                                   default_offer).persist()
             try:
-                scored.write.mode("overwrite").parquet(_batch_path(outputs.offer_rows, batch_id))
+                write_batch(scored, outputs.offer_rows, batch_id)
                 messages = offer_message(scored).select(F.col("message").alias("value"))
                 write_messages(messages, outputs.offer_topic, batch_id)
             finally:
@@ -113,23 +110,19 @@ def start_offer_stream(spark: SparkSession, messages: DataFrame, predict: SpendP
     what is there (in several batches if the source limits batch size) and stops,
     for backfills and tests.  Progress is checkpointed under ``outputs.root``.
     """
-    writer = messages.dropDuplicates(decode.KEY).writeStream.foreachBatch(
-        offer_batch_handler(spark, outputs, predict, centres, offers, default_offer, max_distance)
-    ).option("checkpointLocation", outputs.checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+    handle = offer_batch_handler(spark, outputs, predict, centres, offers, default_offer, max_distance)
+    return start_batches(messages, once_per_offset(handle, outputs.root), outputs.checkpoint, trigger,
+                         available_now, name)
 
 
 def read_offer_rows(spark: SparkSession, outputs: OfferStreamOutputs) -> DataFrame:
     """The typed offers the job has written so far."""
-    return spark.read.parquet(outputs.offer_rows).select(*OFFER_COLUMNS)
+    return read_batches(spark, outputs.offer_rows).select(*OFFER_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, outputs: OfferStreamOutputs) -> DataFrame:
-    return spark.read.parquet(outputs.rejects).select(*decode.KEY, "value", "reason")
+    return read_batches(spark, outputs.rejects).select(*decode.KEY, "value", "reason")
 
 
 def read_batch_counts(spark: SparkSession, outputs: OfferStreamOutputs) -> DataFrame:
-    return spark.read.parquet(outputs.batch_counts).select("batch_id", "records", "line")
+    return read_batches(spark, outputs.batch_counts).select("batch_id", "records", "line")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from footfall.operators.scoring import OFFER_COLUMNS, band_predictor
 from footfall.plans import offers, sightings
 from footfall.sources import tables
 from footfall.sources.messages import stream_log_folder
+from footfall.streaming import batches
 from footfall.streaming import offers as live_offers
 from footfall.streaming import policies
 
@@ -69,30 +71,64 @@ def test_stream_with_restart_equals_batch(spark, odd_dir, tmp_path):
     assert len([r for r in counts if r["records"] > 0]) >= 4
 
 
-def test_dedup_policy_stream(spark, sf001, tmp_path):
+def _run_policy(spark, data_dir, source, groups, path):
+    messages = stream_log_folder(spark, source, glob="part*.parquet", files_per_batch=1)
+    policies.start_policy(messages, band_predictor(tables.spend_bands(spark, data_dir)),
+                          tables.segment_centres(spark, data_dir), groups, path, available_now=True).awaitTermination()
+
+
+def test_resent_messages_give_one_offer_also_after_merging(spark, sf001, tmp_path):
     _split_log(spark, sf001, str(tmp_path / "src"), 3)
-    messages = stream_log_folder(spark, str(tmp_path / "src"), glob="part*.parquet", files_per_batch=1)
-    rows = policies.offer_rows_stream(messages, band_predictor(tables.spend_bands(spark, sf001)),
-                                      tables.segment_centres(spark, sf001))
-    path = str(tmp_path / "dedup")
-    policies.start_changelog(policies.dedup_offers_aggregation(rows), path, available_now=True) \
-        .awaitTermination()
-    got = policies.dedup_offers_result(policies.read_latest(spark, path, offers.SIGHTING_IDENTITY))
-    assert _rows(got) == _rows(offers.dedup_offers_batch(spark, sf001))
+    path, keys = str(tmp_path / "dedup"), offers.SIGHTING_IDENTITY
+    _run_policy(spark, sf001, str(tmp_path / "src"), policies.resent_groups, path)
+    expected = _rows(offers.dedup_offers_batch(spark, sf001))
+    assert _rows(policies.resent_result(policies.read_groups(spark, path, keys))) == expected
+    assert policies.merge_parts(spark, path, keys) == 1 and policies.merge_parts(spark, path, keys) is None
+    assert _rows(policies.resent_result(policies.read_groups(spark, path, keys))) == expected
 
 
 def test_first_offer_policy_stream(spark, sf001, tmp_path):
     _split_log(spark, sf001, str(tmp_path / "src"), 3)
-    messages = stream_log_folder(spark, str(tmp_path / "src"), glob="part*.parquet", files_per_batch=1)
-    rows = policies.offer_rows_stream(messages, band_predictor(tables.spend_bands(spark, sf001)),
-                                      tables.segment_centres(spark, sf001))
     path = str(tmp_path / "first")
-    policies.start_changelog(policies.first_offer_aggregation(rows), path, available_now=True) \
-        .awaitTermination()
-    got = policies.first_offer_result(policies.read_latest(spark, path, ["customer_id", "day"]))
+    _run_policy(spark, sf001, str(tmp_path / "src"), policies.first_offer_groups, path)
+    got = policies.first_offer_result(policies.read_groups(spark, path, policies.CUSTOMER_DAY))
     assert _rows(got) == _rows(offers.first_offer_per_customer_day(spark, sf001))
 
 
+def test_messages_that_come_again_are_set_aside(spark, sf001, tmp_path):
+    staged = _split_log(spark, sf001, str(tmp_path / "staged"), 2)
+    source = tmp_path / "source"
+    source.mkdir()
+    outputs = live_offers.OfferStreamOutputs(str(tmp_path / "out"))
+    for at, path in enumerate((staged[0], staged[1], staged[0], staged[1])):
+        shutil.copy(path, source / f"part{at}.parquet")
+        _run(spark, sf001, str(source), outputs)
+    assert _rows(live_offers.read_offer_rows(spark, outputs)) == \
+        _rows(offers.nearby_offers(spark, sf001).select(*OFFER_COLUMNS))
+    log = tables.sighting_log(spark, sf001)
+    repeats = batches.read_batches(spark, str(tmp_path / "out" / "repeats"))
+    assert _rows(repeats.select(*log.columns)) == _rows(log)
+    # All that is stored about past messages is a row per topic partition.
+    offsets = spark.read.parquet(str(tmp_path / "out" / "offsets" / "batch=3"))
+    assert _rows(offsets) == _rows(log.groupBy("kafka_partition").agg(F.max("kafka_offset")))
+    assert not (tmp_path / "out" / "checkpoint" / "state").exists()
+
+
+def test_small_batches_write_one_file_each_and_can_be_merged(spark, sf001, tmp_path):
+    _split_log(spark, sf001, str(tmp_path / "src"), 3)
+    outputs = live_offers.OfferStreamOutputs(str(tmp_path / "out"))
+    _run(spark, sf001, str(tmp_path / "src"), outputs)
+    for folder in (outputs.offer_rows, outputs.rejects, outputs.batch_counts, outputs.offer_topic):
+        for batch in range(3):
+            assert sum(f.startswith("part-") for f in os.listdir(os.path.join(folder, f"batch={batch}"))) == 1
+    before = _rows(live_offers.read_offer_rows(spark, outputs))
+    assert batches.merge_batches(spark, outputs.offer_rows) == 1
+    for batch in range(2):  # merged batches are no longer needed
+        shutil.rmtree(os.path.join(outputs.offer_rows, f"batch={batch}"))
+    assert _rows(live_offers.read_offer_rows(spark, outputs)) == before
+    assert batches.merge_batches(spark, outputs.offer_rows) is None
+
+
 def test_a_lagging_partition_loses_nothing(spark, sf001, tmp_path):
     log = tables.sighting_log(spark, sf001)
     source = tmp_path / "source"
