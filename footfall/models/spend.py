@@ -9,12 +9,17 @@ to scores seen in training.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
+from math import prod
+from operator import and_
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.sampling import exact_split, oversample
@@ -78,9 +83,52 @@ def predict_spend(model: PipelineModel, df: DataFrame, out_col: str = "spending_
                  .drop("_features", "_raw", "_probability", "_prediction", "_predicted_text")
 
 
+#: Most feature cells for which predictions are tabulated (the default forest has at most 64 per feature).
+MAX_CELLS = 1_000_000
+
+
+def _split_points(model: PipelineModel) -> list[list[float]]:
+    """For each feature, where the trees of the forest split it, ascending."""
+    splits = re.findall(r"If \(feature (\d+) <= ([^)]+)\)", model.stages[1].toDebugString)
+    return [sorted({float(point) for at, point in splits if int(at) == feature}) for feature in range(len(SPEND_FEATURES))]
+
+
+def _cell(value: Column, points: list[float], first: int = 0) -> Column:
+    """Number of the interval between split points that holds ``value``, by binary search."""
+    if not points:
+        return F.lit(first)
+    mid = len(points) // 2
+    return F.when(value <= points[mid], _cell(value, points[:mid], first)) \
+            .otherwise(_cell(value, points[mid + 1:], first + mid + 1))
+
+
 def forest_predictor(model: PipelineModel) -> SpendPredictor:
-    """Spend prediction with a trained forest, as a predictor function for offer scoring."""
-    return lambda sightings: predict_spend(model, sightings)
+    """Spend prediction with a trained forest, as a predictor function for offer scoring.
+
+    Between two neighbouring split points nothing changes for any tree.  So the forest is
+    asked once for each cell of features, and scoring a row is a look-up of its cell's
+    answer, in place of a hundred trees.  A null feature gives a null score.
+    """
+    points = _split_points(model)
+    if prod(len(p) + 1 for p in points) > MAX_CELLS:
+        return lambda sightings: predict_spend(model, sightings)
+    # A value of each cell: its upper split point, which belongs to it, or one beyond the last.
+    inside = [[*p, p[-1] + 1] if p else [0.0] for p in points]
+    spark = SparkSession.getActiveSession()
+    cells = spark.createDataFrame([(n, *values) for n, values in enumerate(product(*inside))],
+                                  ["cell", *SPEND_FEATURES])
+    answers = sorted((row["cell"], row["spending_score"]) for row in predict_spend(model, cells)
+                     .select("cell", "spending_score").collect())
+    table = F.split(F.lit(",".join(str(score) for _, score in answers)), ",").cast("array<int>")
+
+    def predict(sightings: DataFrame) -> DataFrame:
+        cell = F.lit(0)
+        for feature, p in zip(SPEND_FEATURES, points):
+            cell = cell * (len(p) + 1) + _cell(F.col(feature), p)
+        known = reduce(and_, (F.col(feature).isNotNull() for feature in SPEND_FEATURES))
+        return sightings.withColumn("spending_score", F.when(known, F.get(table, cell)))
+
+    return predict
 
 
 def split_and_balance(rows: DataFrame, seed: int, test_fraction: float = 0.1,

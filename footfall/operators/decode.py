@@ -105,6 +105,15 @@ def parse_messages(log: DataFrame, value_col: str = "value", carry: list[str] |
     return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
+def decode_messages(log: DataFrame) -> DataFrame:
+    """Every distinct message with its decoded fields, and ``reason`` and ``value`` if it is a reject.
+
+    Only rejects keep their text, so removing copies moves little more than typed columns.
+    """
+    parsed = parse_messages(log, carry=[*KEY, "ingest_time", "value"])
+    return parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).distinct()
+
+
 def decode_sightings(log: DataFrame) -> DataFrame:
     """Typed sightings: one row per distinct (kafka_partition, kafka_offset) that decodes.
 

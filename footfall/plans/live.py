@@ -132,17 +132,18 @@ def sighting_message(sightings: DataFrame) -> DataFrame:
                             .alias("message"))
 
 
-def publish_sightings(spark: SparkSession, data_dir: str, topic: str | KafkaTopic | None = None) -> DataFrame:
+def publish_sightings(spark: SparkSession, data_dir: str, topic: str | KafkaTopic | None = None,
+                      store: str | None = None) -> DataFrame:
     """Backfill: publish every decoded sighting as a sensor message to a topic or folder,
     and return the messages with the offsets they came from."""
-    msgs = sighting_message(decode_sightings(spark, data_dir))
+    msgs = sighting_message(decode_sightings(spark, data_dir, store=store))
     target = topic or join_path(new_work_path(spark, "topics"), "customer_data")
     write_messages(msgs.select(F.col("message").alias("value")), target)
     return msgs
 
 
 def export_offers_by_day(spark: SparkSession, data_dir: str, table_path: str | None = None,
-                         days: list | None = None) -> DataFrame:
+                         days: list | None = None, store: str | None = None) -> DataFrame:
     """Write offers to a table partitioned by UTC event day, replacing only the days
     being written (dynamic partition overwrite), and return the rows written.
 
@@ -150,7 +151,7 @@ def export_offers_by_day(spark: SparkSession, data_dir: str, table_path: str | N
     unknown time; other days in the table stay as they are, and running the same rewrite
     twice leaves the same table.  A listed day without offers becomes empty.
     """
-    rows = offers_by_day(nearby_offers(spark, data_dir))
+    rows = offers_by_day(nearby_offers(spark, data_dir, store=store))
     path = table_path or new_work_path(spark, "offers-by-day")
     if days is not None:
         wanted = spark.createDataFrame([(d,) for d in set(days)], "wanted date")

@@ -12,21 +12,22 @@ from footfall.sources import tables
 
 
 def offers_with_ingest(spark: SparkSession, data_dir: str,
-                       max_distance: int = MAX_DISTANCE) -> DataFrame:
+                       max_distance: int = MAX_DISTANCE, store: str | None = None) -> DataFrame:
     """Offer rows under the published models, plus the message's ingest_time."""
-    s = nearby(decode_sightings(spark, data_dir), max_distance)
+    s = nearby(decode_sightings(spark, data_dir, store=store), max_distance)
     return score_offers(s, band_predictor(tables.spend_bands(spark, data_dir)),
                         tables.segment_centres(spark, data_dir), keep=["ingest_time"])
 
 
-def nearby_offers(spark: SparkSession, data_dir: str, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def nearby_offers(spark: SparkSession, data_dir: str, max_distance: int = MAX_DISTANCE,
+                  store: str | None = None) -> DataFrame:
     """Every nearby sighted customer with the offer of their segment.
 
     Sightings within ``max_distance`` get a spending score from the published band
     model, the nearest published segment centre over (gender_code, age, income,
     score) and that segment's offer.  A message sent twice gives two offers.
     """
-    return offers_with_ingest(spark, data_dir, max_distance).drop("ingest_time")
+    return offers_with_ingest(spark, data_dir, max_distance, store=store).drop("ingest_time")
 
 
 def offer_message(offers: DataFrame) -> DataFrame:
@@ -47,18 +48,18 @@ def offer_message(offers: DataFrame) -> DataFrame:
                          F.to_json(body, {"ignoreNullFields": "false"}).alias("message"))
 
 
-def encode_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_offers(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Offer rows as the JSON messages published on the offer topic."""
-    return offer_message(nearby_offers(spark, data_dir))
+    return offer_message(nearby_offers(spark, data_dir, store=store))
 
 
-def offer_reach_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_reach_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Per offer: offers sent, distinct customers and sensors, mean distance, share.
 
     Distinct counts are exact.  The share divides by the total over all offers,
     computed with a window over the (six-row) aggregate, not a second scan.
     """
-    o = nearby_offers(spark, data_dir)
+    o = nearby_offers(spark, data_dir, store=store)
     per_offer = o.groupBy("offer").agg(
         F.count(F.lit(1)).alias("offers"),
         F.count_distinct("customer_id").alias("customers"),
@@ -75,14 +76,14 @@ def offers_by_day(offers: DataFrame) -> DataFrame:
                          "customer_id", "segment", "offer")
 
 
-def first_offer_per_customer_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_offer_per_customer_day(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Contact policy: at most one offer per customer and UTC day, the first triggered.
 
     The first is the row with the smallest (event_time, ingest_time, partition,
     offset).  It is found with a grouped min over a struct, which Spark combines
     map-side, so a very busy customer does not end up as one huge sort.
     """
-    o = offers_with_ingest(spark, data_dir).filter(F.col("event_time").isNotNull())
+    o = offers_with_ingest(spark, data_dir, store=store).filter(F.col("event_time").isNotNull())
     first = F.min(F.struct("event_time", "ingest_time", "kafka_partition", "kafka_offset",
                            "sensor_id", "segment", "offer"))
     g = o.groupBy("customer_id", utc_date("event_time").alias("day")).agg(
@@ -91,9 +92,10 @@ def first_offer_per_customer_day(spark: SparkSession, data_dir: str) -> DataFram
                     "sightings")
 
 
-def offers_per_window(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataFrame:
+def offers_per_window(spark: SparkSession, data_dir: str, minutes: int = 10,
+                      store: str | None = None) -> DataFrame:
     """Offers and distinct customers per tumbling event-time window and offer."""
-    o = nearby_offers(spark, data_dir).filter(F.col("event_time").isNotNull())
+    o = nearby_offers(spark, data_dir, store=store).filter(F.col("event_time").isNotNull())
     w = F.window("event_time", f"{int(minutes)} minutes")
     g = o.groupBy(w.alias("w"), "offer").agg(F.count(F.lit(1)).alias("offers"),
                                             F.count_distinct("customer_id").alias("customers"))
@@ -117,17 +119,17 @@ def dedup_offers(offers: DataFrame) -> DataFrame:
                     "event_time", "f.offer", "copies")
 
 
-def dedup_offers_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_offers_batch(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Offers with producer re-sends suppressed, computed over the whole log."""
-    return dedup_offers(offers_with_ingest(spark, data_dir))
+    return dedup_offers(offers_with_ingest(spark, data_dir, store=store))
 
 
-def offers_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_by_sensor(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Offers each sensor triggered, per offer: where in the mall each promotion lands.
 
     One row per (sensor_id, offer) with offers and distinct customers; a null
     sensor_id is its own group.
     """
-    o = nearby_offers(spark, data_dir)
+    o = nearby_offers(spark, data_dir, store=store)
     return o.groupBy("sensor_id", "offer").agg(F.count(F.lit(1)).alias("offers"),
                                                F.count_distinct("customer_id").alias("customers"))

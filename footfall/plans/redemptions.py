@@ -13,7 +13,7 @@ from footfall.plans.sightings import MAX_DISTANCE, decode_sightings
 from footfall.sources import tables
 
 
-def attribute_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_redemptions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every redemption with the last sighting before it that gave the customer this offer.
 
     ``offers_before`` counts all such sightings.  Offers and redemptions of one customer
@@ -23,7 +23,7 @@ def attribute_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     redeemed = tables.offer_redemptions(spark, data_dir)
     key = ["customer_id", "offer", "redeemed_at"]
-    offered = offers_with_ingest(spark, data_dir).filter(F.col("event_time").isNotNull()).select(
+    offered = offers_with_ingest(spark, data_dir, store=store).filter(F.col("event_time").isNotNull()).select(
         "customer_id", "offer", F.col("event_time").alias("redeemed_at"), F.lit(1).alias("offers"),
         F.struct("event_time", "ingest_time", "kafka_partition", "kafka_offset", "sensor_id").alias("trigger"))
     asked = redeemed.dropna(subset=key).select(*key, F.lit(True).alias("asked"))
@@ -40,7 +40,8 @@ def attribute_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("trigger.event_time").alias("offered_at"), (delay / 1e6).alias("delay_seconds"))
 
 
-def customer_days(spark: SparkSession, data_dir: str, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def customer_days(spark: SparkSession, data_dir: str, max_distance: int = MAX_DISTANCE,
+                  store: str | None = None) -> DataFrame:
     """One row per customer and UTC day with the first sighting, its segment and offer.
 
     ``treated`` says whether the customer came within ``max_distance`` of a sensor that day
@@ -48,7 +49,7 @@ def customer_days(spark: SparkSession, data_dir: str, max_distance: int = MAX_DI
     """
     sighting = F.struct("event_time", "ingest_time", "kafka_partition", "kafka_offset", "gender", "age",
                         "annual_income_k", "distance", "sensor_id")
-    days = (decode_sightings(spark, data_dir).filter(F.col("event_time").isNotNull())
+    days = (decode_sightings(spark, data_dir, store=store).filter(F.col("event_time").isNotNull())
             .groupBy("customer_id", utc_date("event_time").alias("day"))
             .agg(F.min(F.when(F.col("distance") <= max_distance, sighting)).alias("near"),
                  F.min(sighting).alias("any"), F.count(F.lit(1)).alias("sightings")))
@@ -58,7 +59,8 @@ def customer_days(spark: SparkSession, data_dir: str, max_distance: int = MAX_DI
                         tables.segment_centres(spark, data_dir), keep=["day", "sightings", "treated"])
 
 
-def offer_uplift(spark: SparkSession, data_dir: str, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def offer_uplift(spark: SparkSession, data_dir: str, max_distance: int = MAX_DISTANCE,
+                 store: str | None = None) -> DataFrame:
     """Per segment and offer, the day's spending of customers who got an offer against that
     of similar customers who did not.
 
@@ -73,7 +75,7 @@ def offer_uplift(spark: SparkSession, data_dir: str, max_distance: int = MAX_DIS
              .agg(F.sum("amount_cents").alias("spend")))
     redeemed = tables.offer_redemptions(spark, data_dir).select(
         "customer_id", utc_date("redeemed_at").alias("day"), "offer", F.lit(True).alias("redeemed")).distinct()
-    days = (customer_days(spark, data_dir, max_distance)
+    days = (customer_days(spark, data_dir, max_distance, store=store)
             .join(spend, ["customer_id", "day"], "left")
             .join(redeemed, ["customer_id", "day", "offer"], "left")
             .withColumn("spend", F.coalesce("spend", F.lit(0))))

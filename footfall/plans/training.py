@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.offers import offer_for_segment
 from footfall.models.evaluation import accuracy, confusion_cells, confusion_with_accuracy
-from footfall.models.segments import SegmentModel, SegmentParams, fit_segments, squared_cost
+from footfall.models.segments import SegmentModel, SegmentParams, fit_segments, squared_cost, weighted_rows
 from footfall.models.spend import (ForestParams, fit_forest, forest_predictor, predict_spend,
                                    split_and_balance)
 from footfall.operators.nearest import SEGMENT_FEATURES, assign_segment, centres_from_table
@@ -170,18 +170,20 @@ def choose_segment_count(spark: SparkSession, data_dir: str, smallest: int = 2,
     distinct feature rows are left out.
     """
     rows = segment_feature_rows(tables.shoppers(spark, data_dir)).persist()
+    features = weighted_rows(rows).persist()
     try:
-        distinct = rows.select(*SEGMENT_FEATURES).distinct().count()
+        distinct = features.count()
 
         def measure(k: int) -> tuple[int, float, float | None, int]:
-            model = fit_segments(rows, SegmentParams(k=k, seed=seed))
+            model = fit_segments(features, SegmentParams(k=k, seed=seed))
             quality = squared_silhouette(assign_segment(rows, model.centres), "segment", SEGMENT_FEATURES)
-            return (k, squared_cost(rows, model.centres), quality.first()["squared_silhouette"],
+            return (k, squared_cost(features, model.centres), quality.first()["squared_silhouette"],
                     min(model.members.values()))
 
         with ThreadPoolExecutor(CLUSTERINGS_AT_ONCE) as pool:
             found = list(pool.map(measure, range(smallest, min(largest, distinct) + 1)))
     finally:
+        features.unpersist()
         rows.unpersist()
     best = max((quality for _, _, quality, _ in found if quality is not None), default=None)
     chosen = next((k for k, _, quality, _ in found if quality == best), None)
@@ -222,10 +224,10 @@ def score_with_models(sightings: DataFrame, spend: PipelineModel, segments: Segm
 
 def nearby_offers_trained(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
                           max_distance: int = MAX_DISTANCE, spend_path: str | None = None,
-                          segment_path: str | None = None) -> DataFrame:
+                          segment_path: str | None = None, store: str | None = None) -> DataFrame:
     """Offers for nearby sightings with models trained on the profile master."""
     models = saved_models(spark, data_dir, seed, spend_path, segment_path)
-    return score_with_models(nearby(decode_sightings(spark, data_dir), max_distance), *models)
+    return score_with_models(nearby(decode_sightings(spark, data_dir, store=store), max_distance), *models)
 
 
 def rescore_with_saved_models(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,

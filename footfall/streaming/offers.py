@@ -72,9 +72,7 @@ def offer_batch_handler(spark: SparkSession, outputs: OfferStreamOutputs, predic
     """The per-batch work of the live job, as a ``foreachBatch`` function."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = decode.parse_messages(batch, carry=[*decode.KEY, "ingest_time", "value"])
-        # Only rejects keep their text, so that removing copies moves typed columns alone.
-        parsed = parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).distinct().persist()
+        parsed = decode.decode_messages(batch).persist()
         try:
             records = parsed.count()
             line = f"{BATCH_LINE}{records}"

@@ -114,7 +114,7 @@ def test_rewritten_days_change_and_others_do_not(spark, tmp_path, monkeypatch):
 
     def export(times, days=None):
         rows = [(t, 0, i, 1, 0, "offer1") for i, t in enumerate(times)]
-        monkeypatch.setattr(live, "nearby_offers", lambda *_: spark.createDataFrame(rows, schema))
+        monkeypatch.setattr(live, "nearby_offers", lambda *_, **__: spark.createDataFrame(rows, schema))
         written = live.export_offers_by_day(spark, "", path, days)
         return {(r["day"].day if r["day"] else None): r["count"] for r in written.groupBy("day").count().collect()}
 

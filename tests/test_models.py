@@ -7,8 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.models.segments import SegmentModel, SegmentParams, fit_segments, squared_cost
-from footfall.models.spend import ForestParams, fit_forest, predict_spend
+from footfall.models.segments import SegmentModel, SegmentParams, fit_segments, squared_cost, weighted_rows
+from footfall.models.spend import ForestParams, fit_forest, forest_predictor, predict_spend
 from footfall.operators.nearest import SEGMENT_FEATURES, centres_from_table, nearest_expression
 from footfall.plans import live, training
 from footfall.plans.profiles import segment_feature_rows
@@ -39,6 +39,31 @@ def test_forest_learns_a_rule_and_predicts_training_labels(spark):
     assert sum(r["p"] == r["label"] for r in out) / len(out) > 0.9
 
 
+def test_looked_up_scores_equal_those_of_the_trees(spark):
+    rnd = random.Random(2)
+    columns = "gender_code int, age int, annual_income_k int, label int"
+    rows = [(rnd.randrange(2), age := rnd.randrange(18, 71), income := rnd.randrange(15, 138), _rule(age, income))
+            for _ in range(500)]
+    model = fit_forest(spark.createDataFrame(rows, columns), params=ForestParams(num_trees=9, min_instances_per_node=1))
+    anyone = spark.createDataFrame([(g, a, i) for g in (0, 1) for a in range(-3, 120, 2) for i in range(-5, 160, 3)]
+                                   + [(1, -2 ** 31, 2 ** 31 - 1)], "gender_code int, age int, annual_income_k int")
+    looked_up = forest_predictor(model)(anyone)
+    assert "UDF" not in looked_up._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, looked_up.collect())) == sorted(map(tuple, predict_spend(model, anyone).collect()))
+    unknown = spark.createDataFrame([(1, None, 40)], "gender_code int, age int, annual_income_k int")
+    assert forest_predictor(model)(unknown).first()["spending_score"] is None
+
+
+def test_weights_stand_for_repeated_rows(spark):
+    df = _blobs(spark, 5)
+    repeated = df.unionByName(df.filter("customer_id % 3 = 0")).unionByName(df.filter("customer_id % 3 = 0"))
+    model = fit_segments(repeated, SegmentParams(restarts=2))
+    weighted = weighted_rows(repeated)
+    assert weighted.count() < df.count() < repeated.count() == sum(model.members.values())
+    assert fit_segments(weighted, SegmentParams(restarts=2)) == model
+    assert squared_cost(weighted, model.centres) == pytest.approx(squared_cost(repeated, model.centres))
+
+
 def test_spend_model_quality_and_split(spark, sf001):
     out = training.train_spend_model(spark, sf001).collect()
     rows = segment_feature_rows(tables.shoppers(spark, sf001)).count()

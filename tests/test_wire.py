@@ -59,6 +59,13 @@ def test_decode_edge_cases(spark):
     assert by[0]["event_time"].strftime("%Y-%m-%d %H:%M:%S") == "2026-03-04 09:05:07"
 
 
+def test_anything_behind_the_object_makes_a_message_invalid(spark):
+    # Made-up messages: whole objects with something behind them.
+    behind = ["]", "] x", ",null", ",1", " x", "}", ",", "],[1", "]]", _msg(), "," + _msg(), " // end", "\x00"]
+    parsed = decode.parse_messages(_log(spark, [_msg() + rest for rest in [*behind, "", " \n"]])).collect()
+    assert [r["reason"] for r in sorted(parsed, key=lambda r: r["kafka_offset"])] == ["not_json"] * len(behind) + [None] * 2
+
+
 def test_filter_keeps_the_boundary(spark):
     values = [_msg(Distance=d) for d in (-1, 0, 100, 101)]
     s = decode.decode_sightings(_log(spark, values))
