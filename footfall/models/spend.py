@@ -1,8 +1,10 @@
 """The spend model: a random forest classifier with one class per spending score.
 
 Training rows are (gender_code, age, annual_income_k) with the score as label.
-The job splits before oversampling (so no customer's copies sit on both sides),
-tops up the training classes, and fits MLlib's forest.  Labels are indexed with a
+Scores are very unevenly frequent, so the training side is balanced: random oversampling
+would give every score as many rows as the most frequent one has, and weights do the same
+without making copies.  The forest gets each distinct row once, however many customers
+there are.  Labels are indexed with a
 saved mapping, so any score, 100 included, is a class, and predictions map back
 to scores seen in training.
 """
@@ -19,10 +21,10 @@ from operator import and_
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.sampling import exact_split, oversample
+from footfall.operators.sampling import exact_split
 from footfall.operators.scoring import SpendPredictor
 
 SPEND_FEATURES = ["gender_code", "age", "annual_income_k"]
@@ -33,7 +35,7 @@ class ForestParams:
     """Forest settings: 100 trees.  Trees are kept shallow with
     large leaves: scores are very noisy given the three features (the published
     bands themselves miss by 15 on average), and on class-balanced training data
-    deep trees chase rare scores.  Depth 5 with at least 50 rows per leaf gives a
+    deep trees chase rare scores.  Depth 5 with at least 1% of the weight per leaf gives a
     hold-out mean absolute error near 19 where depth 10 gives 21, and trains an
     order of magnitude faster.  All three features are candidates at every split."""
 
@@ -41,7 +43,7 @@ class ForestParams:
     max_depth: int = 5
     max_bins: int = 64
     feature_subset: str = "all"
-    min_instances_per_node: int = 50
+    min_leaf_share: float = 0.01
     #: Memory for split statistics per pass; more lets one pass grow more nodes.
     max_memory_mb: int = 1024
     cache_node_ids: bool = True
@@ -59,7 +61,7 @@ def spend_pipeline(params: ForestParams) -> Pipeline:
         probabilityCol="_probability", rawPredictionCol="_raw", numTrees=params.num_trees,
         maxDepth=params.max_depth, maxBins=params.max_bins,
         featureSubsetStrategy=params.feature_subset,
-        minInstancesPerNode=params.min_instances_per_node, maxMemoryInMB=params.max_memory_mb,
+        minWeightFractionPerNode=params.min_leaf_share, weightCol="weight", maxMemoryInMB=params.max_memory_mb,
         cacheNodeIds=params.cache_node_ids, seed=params.seed)
     return Pipeline(stages=[indexer, assembler, forest])
 
@@ -69,8 +71,10 @@ def _label_text(df: DataFrame, label: str) -> DataFrame:
 
 
 def fit_forest(train: DataFrame, label: str = "label", params: ForestParams = ForestParams()) -> PipelineModel:
-    """Fit the pipeline on training rows (features and an integer label)."""
-    model = spend_pipeline(params).fit(_label_text(train, label).select(*SPEND_FEATURES, "_label_text"))
+    """Fit the pipeline on training rows: features, an integer label and optionally a ``weight``."""
+    if "weight" not in train.columns:
+        train = train.withColumn("weight", F.lit(1.0))
+    model = spend_pipeline(params).fit(_label_text(train, label).select(*SPEND_FEATURES, "_label_text", "weight"))
     labels = model.stages[0].labelsArray[0]
     to_score = IndexToString(inputCol="_prediction", outputCol="_predicted_text", labels=labels)
     return PipelineModel(stages=[*model.stages[1:], to_score])
@@ -131,12 +135,18 @@ def forest_predictor(model: PipelineModel) -> SpendPredictor:
     return predict
 
 
-def split_and_balance(rows: DataFrame, seed: int, test_fraction: float = 0.1,
-                      balance: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Exact seeded split of training rows, then oversampling of the training side."""
+def split_rows(rows: DataFrame, seed: int, test_fraction: float = 0.1) -> tuple[DataFrame, DataFrame]:
+    """Exact seeded split of customers' rows into training and test rows."""
     split = exact_split(rows, "customer_id", seed, test_fraction)
-    train = split.filter(~F.col("is_test")).drop("is_test")
-    test = split.filter(F.col("is_test")).drop("is_test")
-    if balance:
-        train = oversample(train, "label", "customer_id", seed)
-    return train, test
+    return split.filter(~F.col("is_test")).drop("is_test"), split.filter(F.col("is_test")).drop("is_test")
+
+
+def balanced_rows(train: DataFrame, label: str = "label") -> DataFrame:
+    """The distinct training rows, with weights that add up to the same for every label.
+
+    That is what topping up each label with random copies of its own rows gives on average.
+    The number of rows is bounded by the values that features and label can take.
+    """
+    distinct = train.groupBy(*SPEND_FEATURES, label).agg(F.count("*").alias("rows"))
+    of_label = F.sum("rows").over(Window.partitionBy(label))
+    return distinct.withColumn("weight", F.col("rows") / of_label).drop("rows")

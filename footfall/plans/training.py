@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from footfall.functions.offers import offer_for_segment
 from footfall.models.evaluation import accuracy, confusion_cells, confusion_with_accuracy
 from footfall.models.segments import SegmentModel, SegmentParams, fit_segments, squared_cost, weighted_rows
-from footfall.models.spend import (ForestParams, fit_forest, forest_predictor, predict_spend,
-                                   split_and_balance)
+from footfall.models.spend import (SPEND_FEATURES, ForestParams, balanced_rows, fit_forest, forest_predictor,
+                                   predict_spend, split_rows)
 from footfall.operators.nearest import SEGMENT_FEATURES, assign_segment, centres_from_table
 from footfall.operators.sampling import exact_split, oversample
 from footfall.operators.scoring import score_offers
@@ -75,16 +75,17 @@ def fitted_spend_model(spark: SparkSession, shoppers: DataFrame, seed: int = DEF
                        params: ForestParams | None = None, path: str | None = None) -> SpendFit:
     """Split profiles, balance the training side, fit the forest and save it under ``path``
     (a new folder by default)."""
-    train, test = split_and_balance(spend_feature_rows(shoppers), seed)
+    train, test = split_rows(spend_feature_rows(shoppers), seed)
     # Trees draw their samples by partition and row, so the same rows must lie in the
     # same order in every run, whatever the cluster.
-    n = train.count()
-    place = ["customer_id", "copy_no"]
-    train = train.repartition(1 + n // ROWS_PER_PARTITION, *place).sortWithinPartitions(*place).persist()
+    balanced, place = balanced_rows(train).persist(), [*SPEND_FEATURES, "label"]
+    n = balanced.count()
+    ordered = balanced.repartition(1 + n // ROWS_PER_PARTITION, *place).sortWithinPartitions(*place).persist()
     try:
-        model = fit_forest(train, params=params or ForestParams(seed=seed))
+        model = fit_forest(ordered, params=params or ForestParams(seed=seed))
     finally:
-        train.unpersist()
+        ordered.unpersist()
+        balanced.unpersist()
     path = path or new_work_path(spark, "spend-model")
     model.write().save(path)
     return SpendFit(model, path, test, n)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.models.segments import SegmentModel, SegmentParams, fit_segments, squared_cost, weighted_rows
-from footfall.models.spend import ForestParams, fit_forest, forest_predictor, predict_spend
+from footfall.models.spend import ForestParams, balanced_rows, fit_forest, forest_predictor, predict_spend
 from footfall.operators.nearest import SEGMENT_FEATURES, centres_from_table, nearest_expression
 from footfall.plans import live, training
 from footfall.plans.profiles import segment_feature_rows
@@ -44,7 +44,7 @@ def test_looked_up_scores_equal_those_of_the_trees(spark):
     columns = "gender_code int, age int, annual_income_k int, label int"
     rows = [(rnd.randrange(2), age := rnd.randrange(18, 71), income := rnd.randrange(15, 138), _rule(age, income))
             for _ in range(500)]
-    model = fit_forest(spark.createDataFrame(rows, columns), params=ForestParams(num_trees=9, min_instances_per_node=1))
+    model = fit_forest(spark.createDataFrame(rows, columns), params=ForestParams(num_trees=9, min_leaf_share=0.0))
     anyone = spark.createDataFrame([(g, a, i) for g in (0, 1) for a in range(-3, 120, 2) for i in range(-5, 160, 3)]
                                    + [(1, -2 ** 31, 2 ** 31 - 1)], "gender_code int, age int, annual_income_k int")
     looked_up = forest_predictor(model)(anyone)
@@ -54,6 +54,13 @@ def test_looked_up_scores_equal_those_of_the_trees(spark):
     assert forest_predictor(model)(unknown).first()["spending_score"] is None
 
 
+def test_balanced_rows_weigh_every_label_the_same(spark):
+    rows = [(1, 30, 50, 10)] * 6 + [(0, 30, 50, 10)] * 3 + [(1, 30, 50, 20)]
+    got = balanced_rows(spark.createDataFrame(rows, "gender_code int, age int, annual_income_k int, label int"))
+    assert sorted(map(tuple, got.collect())) == [
+        (0, 30, 50, 10, pytest.approx(1 / 3)), (1, 30, 50, 10, pytest.approx(2 / 3)), (1, 30, 50, 20, 1.0)]
+
+
 def test_weights_stand_for_repeated_rows(spark):
     df = _blobs(spark, 5)
     repeated = df.unionByName(df.filter("customer_id % 3 = 0")).unionByName(df.filter("customer_id % 3 = 0"))
@@ -69,7 +76,7 @@ def test_spend_model_quality_and_split(spark, sf001):
     rows = segment_feature_rows(tables.shoppers(spark, sf001)).count()
     assert len(out) == -(-rows // 10)
     feature_rows = training.spend_feature_rows(tables.shoppers(spark, sf001))
-    train, _ = training.split_and_balance(feature_rows, training.DEFAULT_SEED)
+    train, _ = training.split_rows(feature_rows, training.DEFAULT_SEED)
     assert {r["predicted"] for r in out} <= {r["label"] for r in train.select("label").distinct().collect()}
     mae = sum(abs(r["actual"] - r["predicted"]) for r in out) / len(out)
     assert mae <= 20
