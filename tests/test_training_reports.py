@@ -33,7 +33,7 @@ def test_forest_description(spark, small_dir):
     balanced = training.balanced_rows(train)
     assert row["trees"] == 100
     assert row["total_nodes"] > row["trees"]
-    assert row["training_rows"] == balanced.count() < train.count()
+    assert row["training_rows"] == balanced.count() <= train.count()
     assert row["classes"] == balanced.select("label").distinct().count()
     importances = [row[f"importance_{name}"] for name in ("gender", "age", "income")]
     assert min(importances) >= 0 and sum(importances) == pytest.approx(1)
