@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +27,8 @@ BLOCK = 5
 #: Characters of benchmark items that one scan of the documents looks for.
 CHARACTERS_PER_SCAN = 8_000_000
 
+TYPES = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
+
 
 def normalise(text: str | None) -> str:
     """Lower-cased text with single spaces between its words."""
@@ -58,6 +60,11 @@ def edit_distance_within(pattern: str, masks: dict[str, int], text: str) -> tupl
     return best, end
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether a part of ``text`` begins and ends between words."""
+    return not any(text[max(0, edge - 1):edge].isalnum() and text[edge:edge + 1].isalnum() for edge in (start, end))
+
+
 def character_masks(pattern: str) -> dict[str, int]:
     masks: dict[str, int] = defaultdict(int)
     for at, character in enumerate(pattern):
@@ -83,12 +90,14 @@ class PassageFinder:
             self.pieces.add_word(piece, places)
         self.pieces.make_automaton()
 
-    def find(self, text: str) -> Iterator[tuple[int, int, int]]:
-        """Item id, edit distance and end position of each item quoted in ``text``."""
+    def find(self, text: str) -> Iterator[tuple[int, int, int, int]]:
+        """Item id, edit distance, item length and end position of each item quoted in ``text``."""
         windows: dict[int, list[list[int]]] = defaultdict(list)
         for at, places in self.pieces.iter(text):
             for number, piece_end in places:
                 _, item, errors, _ = self.items[number]
+                if not errors and not stands_alone(text, at + 1 - len(item), at + 1):
+                    continue
                 start = max(0, at + 1 - piece_end - errors)
                 end = at + 1 - piece_end + len(item) + errors
                 known = windows[number]
@@ -109,7 +118,8 @@ class PassageFinder:
                 if distance <= errors:
                     found.append((distance, start + length))
             if found:
-                yield item_id, *min(found)
+                distance, end = min(found)
+                yield item_id, distance, len(item), end
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
@@ -119,7 +129,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERR
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``;
     other columns are ignored.  Case and white space do not count.  Documents without a
     passage have no row; repeated documents have repeated rows.  Null and empty texts and
-    items match nothing.  A benchmark of over ``CHARACTERS_PER_SCAN`` is looked for in
+    items match nothing.  An item too short for edits must stand there as whole words.  An
+    item with several texts has a row for each text quoted.  Texts of any length are searched
+    whole.  A benchmark of over ``CHARACTERS_PER_SCAN`` is looked for in
     several scans.
     """
     spark = docs.sparkSession
@@ -131,19 +143,19 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERR
     for scan in range(scans):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(scans)) == scan)
         texts = [(item_id, normalise(text)) for item_id, text in part.collect()]
-        lengths = {item_id: len(text) for item_id, text in texts}
         wanted = spark.sparkContext.broadcast([item for item in texts if item[1]])
 
-        def search(batches: Iterator[pd.DataFrame], wanted=wanted, lengths=lengths) -> Iterator[pd.DataFrame]:
+        def search(batches: Iterator[pa.RecordBatch], wanted=wanted) -> Iterator[pa.RecordBatch]:
             finder = PassageFinder(wanted.value, error_rate)
             for batch in batches:
-                rows = [(doc_id, item_id, distance, lengths[item_id], end)
-                        for doc_id, text in zip(batch["doc_id"], batch["text"])
-                        for item_id, distance, end in finder.find(normalise(text))]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "distance", "item_length", "ends_at"])
+                rows = [(doc_id, *found) for doc_id, text in zip(*(column.to_pylist() for column in batch.columns))
+                        for found in finder.find(normalise(text))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values, kind) for values, kind in zip(zip(*rows) if rows else [()] * 5, TYPES)],
+                    ["doc_id", "item_id", "distance", "item_length", "ends_at"])
 
         if texts:
-            found = found.union(docs.select("doc_id", "text").mapInPandas(search, schema))
+            found = found.union(docs.select("doc_id", "text").mapInArrow(search, schema))
     return found
 
 

@@ -96,30 +96,42 @@ def _distinct_sets(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.nd
                 yield key, shingles
 
 
-def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shingler = Shingler()
     for batch in batches:
-        sets = [shingler.shingles(text) for text in batch["text"]]
-        # A nullable integer array keeps all 64 bits beside nulls; a plain column would not.
-        ids = pd.array([set_id(s) if len(s) else None for s in sets], dtype="Int64")
-        yield pd.DataFrame({"doc_id": batch["doc_id"].array, "n_shingles": [len(s) for s in sets], "set_id": ids})
+        sets = [shingler.shingles(text) for text in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+             pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
+
+
+def _runs(keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys start."""
+    return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, np.int64)
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    return [values[start:end].tobytes() for start, end in zip(starts, np.r_[starts[1:], len(values)])]
 
 
 def _packed_by_range(ranges: int):
-    """The lowest shingles of a task's sets, cut into hash ranges: one row per range with
-    the ids of the sets, how many shingles each has there, and the shingles' low halves."""
+    """The lowest shingles of a task's sets, cut into hash ranges: one row per range with the
+    shingles' low halves, the ids of the sets that have any there, and how many each has.
+
+    A set's id goes along at most once per shingle, however many ranges there are.
+    """
     def pack(sets: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
         ids = np.array([key for key, _ in sets], np.int64)
-        sizes = np.array([len(shingles) for _, shingles in sets])
+        owner = np.repeat(np.arange(len(ids)), [len(shingles) for _, shingles in sets])
         shingles = np.concatenate([shingles for _, shingles in sets])
         where = ((shingles >> np.uint64(32)) * np.uint64(ranges) // LOWEST).astype(np.int64)
-        slots = np.bincount(np.repeat(np.arange(len(ids)), sizes) * ranges + where,
-                            minlength=len(ids) * ranges).reshape(len(ids), ranges)
-        low = shingles.astype(np.uint32)[np.argsort(where, kind="stable")]
-        ends = np.cumsum(slots.sum(axis=0))
-        return pd.DataFrame({"range": np.arange(ranges), "ids": [ids.tobytes()] * ranges,
-                             "sizes": [slots[:, r].astype(np.uint32).tobytes() for r in range(ranges)],
-                             "shingles": [part.tobytes() for part in np.split(low, ends[:-1])]})
+        order = np.argsort(where, kind="stable")
+        where, owner, low = where[order], owner[order], shingles.astype(np.uint32)[order]
+        by_set = _runs(where * len(ids) + owner)
+        sizes = np.diff(np.r_[by_set, len(low)]).astype(np.uint32)
+        by_range = _runs(where[by_set])
+        return pd.DataFrame({"range": where[by_set][by_range], "ids": _packed(ids[owner[by_set]], by_range),
+                             "sizes": _packed(sizes, by_range), "shingles": _packed(low, _runs(where))})
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
@@ -153,9 +165,12 @@ def _own_in_range(groups: int):
         order = np.argsort(shingles, kind="stable")
         differs = np.r_[True, shingles[order][1:] != shingles[order][:-1], True]
         counts = np.bincount(owner[order[differs[1:] & differs[:-1]]], minlength=len(ids))
-        found = [np.flatnonzero((counts > 0) & (ids % groups == group)) for group in range(groups)]
-        return pd.DataFrame({"part": np.arange(groups), "ids": [ids[f].tobytes() for f in found],
-                             "own": [counts[f].astype(np.uint32).tobytes() for f in found]})
+        found = np.flatnonzero(counts)
+        found = found[np.argsort(ids[found] % groups, kind="stable")]
+        group = ids[found] % groups
+        starts = _runs(group)
+        return pd.DataFrame({"part": group[starts], "ids": _packed(ids[found], starts),
+                             "own": _packed(counts[found].astype(np.uint32), starts)})
     return own
 
 
@@ -174,9 +189,9 @@ def _possible_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     total, count = sets.agg(F.sum("n_shingles"), F.count("*")).first()
     ranges = max(1, int((total or 0) * LOW_SHARE) // COUNTED_AT_ONCE)
     packed = docs.select("text").mapInPandas(
-        _packed_by_range(ranges), "range int, ids binary, sizes binary, shingles binary")
+        _packed_by_range(ranges), "range long, ids binary, sizes binary, shingles binary")
     own = (packed.groupBy("range")
-           .applyInPandas(_own_in_range(1 + count // SETS_PER_PART), "part int, ids binary, own binary")
+           .applyInPandas(_own_in_range(1 + count // SETS_PER_PART), "part long, ids binary, own binary")
            .groupBy("part").applyInPandas(_own_in_total, "set_id long, own long"))
     few = 100 * F.coalesce("own", F.lit(0)) <= (100 - PERCENT) * F.col("n_shingles")
     return sets.join(own, "set_id", "left").filter(few).drop("own")
@@ -394,13 +409,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that can
     be reached over pairs whose sets have a Jaccard similarity of ``PERCENT`` percent or
     more.  All such pairs count, exact up to collisions of 64-bit hashes.  Null and empty
-    texts have no shingles and are alone; equal texts are one set.  Rows without ``doc_id``
+    texts have no shingles and are alone; equal texts are one set, and texts of any length
+    count whole.  Rows without ``doc_id``
     can hold a group together, and have no id of their own to offer.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     path = new_work_path(spark, "shingle-sets")
-    docs.mapInPandas(_summaries, "doc_id long, n_shingles long, set_id long").write.parquet(path)
+    docs.mapInArrow(_summaries, "doc_id long, n_shingles long, set_id long").write.parquet(path)
     summaries = spark.read.parquet(path)
     sets = (summaries.dropna(subset=["set_id"]).groupBy("set_id")
             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")))

@@ -7,6 +7,8 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import (decontamination, licenses, mixing, near_duplicates, private_data, sharding,
@@ -137,6 +139,16 @@ def test_edited_passages_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"], r["distance"]) for r in got) == [(1, 7, 0), (2, 7, 3)]
 
 
+def test_short_items_match_whole_words_and_ids_keep_all_digits(spark):
+    big = 2 ** 53 + 1
+    benchmark = spark.createDataFrame([(big, "yes"), (4, "how many legs has a spider"), (4, "eight")], "item_id long, text string")
+    rows = [(big, "her eyesight", None), (big + 2, "He said: yes!", None), (None, "Yes", None), (3, "eighty", None),
+            (5, "How many legs has a spider? Eight", None), (6, "yes " + "no " * 99_999, None)]
+    got = decontamination.find_passages(spark.createDataFrame(rows, DOCS).coalesce(1), benchmark).collect()
+    assert sorted(((r["doc_id"], r["item_id"], r["item_length"], r["ends_at"]) for r in got), key=str) == sorted(
+        [(big + 2, big, 3, 12), (None, big, 3, 3), (5, 4, 26, 26), (5, 4, 5, 33), (6, big, 3, 3)], key=str)
+
+
 def test_edit_distance_equals_the_table_method():
     rnd = random.Random(4)
     for _ in range(300):
@@ -206,7 +218,23 @@ def test_shards_hold_every_record_once(spark, tmp_path):
         assert b in (a, 5)
 
 
-def test_near_duplicates_equal_brute_force(spark):
+def test_what_is_sent_per_set_does_not_grow_with_the_ranges():
+    rnd = random.Random(5)
+    texts = pd.DataFrame({"text": [_words(rnd, 8) + f" {n} " + _words(rnd, rnd.randrange(90)) for n in range(300)] + [None]})
+    sent = {}
+    for ranges in (1, 7, 1000, 100_000):
+        rows = pd.concat(near_duplicates._packed_by_range(ranges)(iter([texts])))
+        shingles = sum(map(len, rows["shingles"])) // 4
+        assert sum(map(len, rows["ids"])) // 8 == sum(map(len, rows["sizes"])) // 4 <= shingles
+        assert len(rows) <= min(ranges, shingles)
+        sent[ranges] = shingles
+    assert len(set(sent.values())) == 1
+
+
+@pytest.mark.parametrize("at_once", [near_duplicates.COUNTED_AT_ONCE, 50])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, at_once):
+    monkeypatch.setattr(near_duplicates, "COUNTED_AT_ONCE", at_once)
+    monkeypatch.setattr(near_duplicates, "SETS_PER_PART", at_once)
     rnd = random.Random(8)
     base = [_words(rnd, 1).join(["", " "]) + " ".join(str(rnd.randrange(10_000)) for _ in range(n)) for n in (60, 90, 12, 5)]
     rows = []
@@ -215,7 +243,7 @@ def test_near_duplicates_equal_brute_force(spark):
             words = text.split()
             for _ in range(rnd.choice([0, 1, 1, 2])):
                 words[rnd.randrange(len(words))] = str(rnd.randrange(10_000))
-            rows.append((len(rows) + 10, "  ".join(words), "x"))
+            rows.append((2 ** 53 + len(rows), "  ".join(words), "x"))
     rows += [(1, None, "x"), (2, "", "x"), (3, "One two", "x"), (4, "one TWO", "x"), (None, "one two", None)]
     sets = {}
     for i, text, _ in rows:
