@@ -7,6 +7,9 @@ is written out before the next one reads it.  All but the last return the column
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,30 @@ from footfall.session import new_work_path
 from footfall.sources.tables import read_table
 
 
+#: Columns that stages read.  Whatever else a document has passes through them untouched.
+USED = ["doc_id", "text", "lang", "source"]
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeping_other_columns(stage: Stage) -> Stage:
+    """``stage`` for documents whose other columns may be named like those it works with.
+
+    They travel as one column in the meantime.
+    """
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        others = [name for name in docs.columns if name not in USED]
+        if not others:
+            return stage(spark, docs, data_dir)
+        used = [name for name in docs.columns if name in USED]
+        packed = docs.select(*used, F.struct(*others).alias("other_columns"))
+        return stage(spark, packed, data_dir).select(
+            *[f"other_columns.{name}" if name in others else name for name in docs.columns])
+    return run_stage
+
+
+@keeping_other_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity lexicon does not reject."""
     labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"])
@@ -33,6 +60,7 @@ def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@keeping_other_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id.
 
@@ -50,6 +78,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return keyed.join(kept.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
+@keeping_other_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that quote no benchmark item."""
     keyed = with_row_keys(spark, docs)
@@ -59,15 +88,17 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
                       "left_anti").select(*docs.columns)
 
 
+@keeping_other_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """A sample whose sources, languages and topics have their target shares."""
     return mix_documents(docs).filter("kept").select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with their shard and slot in the shuffled training shards."""
+    """The documents with their ``shard`` and ``slot`` in the shuffled training shards; columns of
+    these names, ``bucket`` and ``place`` are left out."""
     path = new_work_path(spark, "training-shards")
-    write_shards(docs, path)
+    write_shards(docs.drop("slot"), path)
     return read_shards(spark, path)
 
 
