@@ -190,23 +190,30 @@ def hourly_footfall(spark: SparkSession, data_dir: str, store: str | None = None
     return g.withColumn("nearby_share", F.col("nearby") / F.col("sightings"))
 
 
-def zone_footfall(spark: SparkSession, data_dir: str, max_distance: int = MAX_DISTANCE,
-                  store: str | None = None) -> DataFrame:
-    """Footfall by mall zone and UTC day, with each sensor in the zone it was in at the time.
-
-    Sightings of unknown sensors, or from before a sensor was installed, form a group with
-    a null zone.  Sightings are added up per customer and sensor before anything distinct
-    is counted, so the second shuffle does not grow with the number of sightings.
-    """
+def located_sightings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Sightings of known time with the ``zone`` that their sensor was in at the time; null for
+    unknown sensors, or before a sensor was installed."""
     installs = Window.partitionBy("sensor_id").orderBy("installed_at")
     places = tables.sensor_locations(spark, data_dir).select(
         F.col("sensor_id").alias("placed_id"), "zone", "installed_at",
         F.lead("installed_at").over(installs).alias("moved_at"))
     seen = decode_sightings(spark, data_dir, store=store).filter(F.col("event_time").isNotNull())
-    located = seen.join(places, (F.col("sensor_id") == F.col("placed_id"))
-                        & (F.col("event_time") >= F.col("installed_at"))
-                        & (F.col("moved_at").isNull() | (F.col("event_time") < F.col("moved_at"))), "left")
-    per_customer = located.groupBy("zone", utc_date("event_time").alias("day"), "sensor_id", "customer_id").agg(
+    return seen.join(places, (F.col("sensor_id") == F.col("placed_id"))
+                     & (F.col("event_time") >= F.col("installed_at"))
+                     & (F.col("moved_at").isNull() | (F.col("event_time") < F.col("moved_at"))), "left") \
+               .select(*seen.columns, "zone")
+
+
+def zone_footfall(spark: SparkSession, data_dir: str, max_distance: int = MAX_DISTANCE,
+                  store: str | None = None) -> DataFrame:
+    """Footfall by mall zone and UTC day, with each sensor in the zone it was in at the time.
+
+    Sightings without a zone form a group with a null zone.  Sightings are added up per
+    customer and sensor before anything distinct is counted, so the second shuffle does not
+    grow with the number of sightings.
+    """
+    per_customer = located_sightings(spark, data_dir, store).groupBy(
+        "zone", utc_date("event_time").alias("day"), "sensor_id", "customer_id").agg(
         F.count(F.lit(1)).alias("sightings"), F.count_if(_is_nearby(max_distance)).alias("nearby"))
     return per_customer.groupBy("zone", "day").agg(
         F.sum("sightings").alias("sightings"), F.sum("nearby").alias("nearby"),

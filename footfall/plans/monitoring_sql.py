@@ -104,15 +104,15 @@ FROM {_D} d WHERE event_time IS NOT NULL GROUP BY 1
 """
 
 #: Each sighting in the zone of the sensor's latest installation before it.
+LOCATED_SIGHTINGS_SQL = f"""
+SELECT d.*, (SELECT arg_max(l.zone, l.installed_at) FROM sensor_locations l
+             WHERE l.sensor_id = d.sensor_id AND l.installed_at <= d.event_time) AS zone
+FROM ({DECODE_SIGHTINGS_SQL}) d WHERE event_time IS NOT NULL
+"""
+
 ZONE_FOOTFALL_SQL = f"""
-WITH s AS (SELECT * FROM ({DECODE_SIGHTINGS_SQL}) d WHERE event_time IS NOT NULL),
-z AS (
-  SELECT s.*, (SELECT arg_max(l.zone, l.installed_at) FROM sensor_locations l
-               WHERE l.sensor_id = s.sensor_id AND l.installed_at <= s.event_time) AS zone
-  FROM s
-)
 SELECT zone, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS sightings,
        count(*) FILTER (WHERE distance <= 100) AS nearby,
        count(DISTINCT customer_id) AS customers, count(DISTINCT sensor_id) AS sensors
-FROM z GROUP BY ALL
+FROM ({LOCATED_SIGHTINGS_SQL}) z GROUP BY ALL
 """

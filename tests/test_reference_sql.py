@@ -7,7 +7,8 @@ import pytest
 
 from footfall.plans import (bands, bands_sql, exports, exports_sql, history, history_sql, live, monitoring, monitoring_sql,
                             offers, offers_reports_sql, profiles, profiles_sql, quality,
-                            quality_sql, redemptions, redemptions_sql, segments, segments_sql, sightings, sightings_sql)
+                            quality_sql, redemptions, redemptions_sql, segments, segments_sql, sightings, sightings_sql,
+                            visitors, visitors_sql)
 from footfall.plans.offers_sql import NEARBY_OFFERS_SQL
 from footfall.plans.sightings_sql import DECODE_SIGHTINGS_SQL, SIGHTING_REJECTS_SQL
 from tests.conftest import assert_same, duck
@@ -138,6 +139,8 @@ MORE = [
     ("hourly_footfall", monitoring.hourly_footfall, monitoring_sql.HOURLY_FOOTFALL_SQL),
     ("zone_footfall", monitoring.zone_footfall, monitoring_sql.ZONE_FOOTFALL_SQL),
     ("attribute_redemptions", redemptions.attribute_redemptions, redemptions_sql.ATTRIBUTE_REDEMPTIONS_SQL),
+    ("returning_visitors", visitors.returning_visitors, visitors_sql.RETURNING_VISITORS_SQL),
+    ("zone_sales", visitors.zone_sales, visitors_sql.ZONE_SALES_SQL),
     ("offer_uplift", redemptions.offer_uplift, redemptions_sql.OFFER_UPLIFT_SQL),
 ]
 
