@@ -4,48 +4,28 @@ Every run of three consecutive words of a text is hashed and joined to the same
 of a small set of license templates.  A hit says "word ``i`` of the document is word
 ``j`` of the template"; hits of one verbatim quotation share the diagonal ``i - j``.
 Counting hits by diagonal therefore finds verbatim quotations, and merging diagonals
-that lie close together finds quotations with inserted, dropped or changed words.
+that lie close together finds quotations with inserted, dropped or changed words.  Words
+that tell licenses apart must be among those found, and of notices that overlap in the
+text the one with the most words found counts.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from footfall.llm.words import word_array
+from footfall.llm.license_texts import NOTICES, PHRASES, TELLING
+from footfall.llm.words import SEPARATORS, word_array
 from footfall.sources.tables import read_table
 
 #: Words per hashed run.
 GRAM = 3
 
-#: Short phrases that name a license; only verbatim occurrences count.
-PHRASES = [
-    ("mit", "under the mit license"),
-    ("apache-2", "apache license version 2"),
-    ("cc-by-nc", "cc by nc"),
-]
-
-#: Notices that may be quoted with small changes, by label.
-NOTICES = [
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of "
-            "this software and associated documentation files"),
-    ("apache-2", "you may not use this file except in compliance with the license you may "
-                 "obtain a copy of the license at"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification "
-            "are permitted provided that the following conditions are met"),
-    ("gpl-2", "licensed under the gnu general public license version 2"),
-    ("gpl-3", "licensed under the gnu general public license version 3"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the "
-            "terms of the gnu general public license"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license "
-              "v 2 0"),
-    ("cc-by-sa", "licensed under a creative commons attribution sharealike license"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
-]
-
 #: Columns that describe a template.
-TEMPLATE = ["template", "label", "exact", "length"]
+TEMPLATE = ["template", "label", "exact", "length", "telling"]
 
 #: Template words above which the templates are refused rather than broadcast.
 MAX_TEMPLATE_WORDS = 100_000
@@ -58,15 +38,16 @@ def template_grams(spark: SparkSession, phrases: list[tuple[str, str]],
     templates = [(label, text, True) for label, text in phrases]
     templates += [(label, text, False) for label, text in notices]
     for number, (label, text, exact) in enumerate(templates):
-        words = text.split()
+        words = re.sub(SEPARATORS, " ", text.lower()).split()
         if len(words) < GRAM:
             raise ValueError(f"template {text!r} has fewer than {GRAM} words")
-        rows += [(number, label, exact, len(words), at, *words[at:at + GRAM])
+        telling = [] if exact else [at for at, word in enumerate(words) if word in TELLING]
+        rows += [(number, label, exact, len(words), telling, at, *words[at:at + GRAM])
                  for at in range(len(words) - GRAM + 1)]
     if len(rows) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"templates hold {len(rows)} word runs, over {MAX_TEMPLATE_WORDS}")
     grams = spark.createDataFrame(
-        rows, "template int, label string, exact boolean, length int, at int, "
+        rows, "template int, label string, exact boolean, length int, telling array<int>, at int, "
               + ", ".join(f"t{i} string" for i in range(GRAM)))
     return grams.withColumn("gram", F.xxhash64(*[f"t{i}" for i in range(GRAM)]))
 
@@ -78,12 +59,13 @@ def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES,
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row
     per input row with ``doc_id``, ``n_words``, ``places`` (each verbatim phrase) and
-    ``spans`` (each quoted notice), both as first word, label, word count and covered
-    share, sorted by position.
+    ``spans`` (each quoted notice), both as first word, label, word count, covered share
+    and number of covered template words, sorted by position.
 
     A notice is found when diagonals at most ``max_shift`` words apart together cover
-    ``min_covered`` of its words.  Null and empty texts have no words and no spans;
-    repeated rows give repeated results.
+    ``min_covered`` of its words and all of its telling ones; of overlapping notices the
+    best covered one is returned.  Null and empty texts have no words and no spans;
+    repeated rows give repeated results.  Texts of any length are read to their end.
     """
     grams = template_grams(docs.sparkSession, phrases, notices)
 
@@ -107,13 +89,13 @@ def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES,
                  .agg(F.collect_set("at").alias("covered"), F.max("n_words").alias("n_words"),
                       F.count("n_words").alias("rows")))
     found = _merge_diagonals(diagonals, row, max_shift)
-    verified = F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(min_covered)
-    span = F.struct("first_word", "label", "words", "share")
+    verified = (F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(min_covered)) & F.col("tells")
+    span = F.struct("first_word", "label", "words", "share", "matched")
     merged = (found.groupBy(*row)
               .agg(F.max("n_words").cast("long").alias("n_words"), F.max("rows").alias("rows"),
                    F.array_sort(F.collect_list(F.when(verified & F.col("exact"), span))).alias("places"),
                    F.array_sort(F.collect_list(F.when(verified & ~F.col("exact"), span))).alias("spans")))
-    return merged.select("doc_id", "n_words", "places", "spans",
+    return merged.select("doc_id", "n_words", "places", _best_of_overlapping(F.col("spans")).alias("spans"),
                          F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("copy")).drop("copy")
 
 
@@ -131,7 +113,24 @@ def _merge_diagonals(diagonals: DataFrame, row: list[str], max_shift: int) -> Da
     return (islands.groupBy(*row, *TEMPLATE, "island")
             .agg(F.max("n_words").alias("n_words"), F.max("rows").alias("rows"),
                  first.cast("long").alias("first_word"), (last - first + GRAM).cast("long").alias("words"),
-                 (F.size(words) / F.first("length")).alias("share")))
+                 F.size(words).alias("matched"), (F.size(words) / F.first("length")).alias("share"),
+                 (F.size(F.array_except("telling", words)) == 0).alias("tells")))
+
+
+def _best_of_overlapping(spans: Column) -> Column:
+    """``spans``, sorted by position, without those that overlap a better covered one."""
+    none = F.filter(spans, lambda s: F.lit(False))
+    begin = F.struct(none.alias("done"), F.get(spans, F.lit(0)).alias("last"))
+
+    def step(state: Column, span: Column) -> Column:
+        last = state["last"]
+        apart = span["first_word"] >= last["first_word"] + last["words"]
+        better = F.struct(span["matched"], span["share"]) > F.struct(last["matched"], last["share"])
+        return F.struct(F.when(apart, F.concat(state["done"], F.array(last))).otherwise(state["done"]).alias("done"),
+                        F.when(apart | better, span).otherwise(last).alias("last"))
+
+    kept = F.aggregate(spans, begin, step, lambda state: F.concat(state["done"], F.array(state["last"])))
+    return F.when(F.size(spans) > 1, kept).otherwise(spans)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
