@@ -2,8 +2,9 @@
 
 Texts are folded first, so that lookalike letters and digits inside words do not hide
 them.  The lexicon holds word beginnings that mark toxic documents far more often than
-chance allows, each with its log odds.  An automaton finds all of them in one pass; the
-sum of their weights, relative to the length of the text, gives the score.
+chance allows, each with its log odds, and phrases in which harmless documents use them.
+An automaton finds all of them in one pass.  The summed weight per character, compared with
+that of known toxic documents, gives the score, so a few such words do not mark a long text.
 """
 
 from __future__ import annotations
@@ -29,9 +30,6 @@ SUBSTITUTES = dict(zip("013457@$", "oieastas"))
 #: Cyrillic and Greek letters that look like Latin ones.
 LOOKALIKES = dict(zip("авеіјкмнорсѕтухԁɡαβεικνορτυχ", "abeijkmhopcstyxdgabeiknoptux"))
 
-#: Set phrases in which a word of the lexicon is harmless.
-EXCEPTIONS = ["trash can", "trash bin", "clown fish", "pathetic fallacy"]
-
 #: Labelled documents that the lexicon is learned from, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 
@@ -39,6 +37,13 @@ TRAINING_ROWS = 20_000
 STEM_LENGTHS = range(3, 10)
 MIN_LOG_ODDS = 3.0
 
+#: Harmless documents that must use a phrase before it becomes an exception.
+MIN_HARMLESS = 3
+
+#: Share of the known toxic documents that hold less weight per character than a text needs
+#: to count as fully toxic.
+SPARSEST = 0.1
+
 _FOLD = str.maketrans({c: " " for c in string.punctuation} | SUBSTITUTES | LOOKALIKES)
 
 
@@ -52,36 +57,46 @@ def fold(text: str | None) -> str:
 
 @dataclass
 class Lexicon:
-    """Weights by word beginning (with the space before it), and the curve from the summed
-    weight of a text to its score."""
+    """Weights by word beginning (with the space before it), phrases in which such words are
+    harmless, and the curve from the weight per character of a text to its score."""
 
     weights: dict[str, float]
-    exceptions: list[str] = field(default_factory=lambda: list(EXCEPTIONS))
+    exceptions: list[str] = field(default_factory=list)
+    typical: float = 1.0
     offset: float = -3.0
     slope: float = 0.0
 
+    def entry_starts(self, folded: str) -> list[int]:
+        """Where words that begin like an entry start in a folded text (at the space before)."""
+        spaces = [i for i, character in enumerate(folded) if character == " "]
+        lengths = {len(stem) for stem in self.weights}
+        return [i for i in spaces if any(folded[i:i + n] in self.weights for n in lengths)]
+
     def automaton(self) -> ahocorasick.Automaton:
-        """All entries; an exception takes back what the entries inside it add."""
+        """All entries with their length and weight, and the exceptions with their length and
+        the starts of the entries inside them."""
         found = ahocorasick.Automaton()
         for stem, weight in self.weights.items():
-            found.add_word(stem, weight)
-        for phrase in self.exceptions:
-            folded = fold(phrase)
-            found.add_word(folded, -sum(w for stem, w in self.weights.items() if stem in folded))
+            found.add_word(stem, (len(stem), weight, ()))
+        for phrase in map(fold, self.exceptions):
+            found.add_word(phrase, (len(phrase), 0.0, self.entry_starts(phrase)))
         found.make_automaton()
         return found
 
-    def score(self, weight: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.offset + self.slope * weight)))
-
 
-def relative_weight(automaton: ahocorasick.Automaton, text: str | None) -> float:
-    """Summed weight of the entries in a text, divided by the logarithm of its length."""
+def weight_per_character(automaton: ahocorasick.Automaton, text: str | None) -> float:
+    """Summed weight of the entries in a text outside exceptions, divided by its length."""
     folded = fold(text)
     if not len(automaton):
         return 0.0
-    total = sum(weight for _, weight in automaton.iter(folded))
-    return max(0.0, total) / math.log(20 + len(folded))
+    weights, harmless = {}, set()
+    for end, (length, weight, inside) in automaton.iter(folded):
+        start = end - length + 1
+        if inside:
+            harmless.update(start + at for at in inside)
+        else:
+            weights[start] = weight
+    return sum(weight for start, weight in weights.items() if start not in harmless) / len(folded)
 
 
 def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -96,6 +111,25 @@ def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         "other": [counts[0][s] for s in stems]})
 
 
+def _phrase_counts(lexicon: Lexicon):
+    """Toxic and other documents with each pair of neighbouring words of which one is an entry,
+    within one task."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = {0: Counter(), 1: Counter()}
+        for batch in batches:
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                folded, phrases = fold(text), set()
+                for start in lexicon.entry_starts(folded):
+                    before = folded[:start].rpartition(" ")[2]
+                    word, after = (folded[start + 1:].split(" ", 2) + [""])[:2]
+                    phrases.update(f"{a} {b}" for a, b in ((before, word), (word, after)) if a and b)
+                counts[int(toxic)].update(phrases)
+        phrases = list(counts[0].keys() | counts[1].keys())
+        yield pd.DataFrame({"phrase": phrases, "toxic": [counts[1][p] for p in phrases],
+                            "other": [counts[0][p] for p in phrases]})
+    return count
+
+
 def _pick_stems(rows: list, toxic_docs: int, other_docs: int, tested: int) -> dict[str, float]:
     """Stems by log odds, of which none starts another; the strongest of nested ones stays
     (of equals the longest)."""
@@ -137,14 +171,15 @@ def _fit_curve(weight: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> Lexicon:
     """Learn the lexicon from documents (``doc_id``, ``text``) with a ``toxic`` label.
 
-    At most ``max_rows`` labelled rows are used, chosen by a hash of ``doc_id``.  Without
-    both toxic and other documents the lexicon is empty and all scores are low.
+    At most ``max_rows`` labelled rows are used, chosen by a hash of ``doc_id``.  Equal texts
+    count once, with the label that most of them have; without a majority they are left out.
+    Without both toxic and other documents the lexicon is empty and all scores are low.
     """
     chosen = (labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows))
-    # Copies of one text are evidence only once.
     sample = (docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
-              .select("text", "toxic").dropDuplicates(["text"]))
+              .groupBy("text").agg(F.avg("toxic").alias("share")).filter("share <> 0.5")
+              .select("text", (F.col("share") > 0.5).cast("int").alias("toxic")))
     totals = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     toxic_docs, other_docs = totals.get(1, 0), totals.get(0, 0)
     if not toxic_docs or not other_docs:
@@ -156,9 +191,20 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_R
     rows = counts.filter((F.col("toxic") > 2) & likely).collect()
     lexicon = Lexicon(_pick_stems(rows, toxic_docs, other_docs, 1_000_000))
 
+    if not lexicon.weights:
+        return lexicon
+
+    phrases = (sample.mapInPandas(_phrase_counts(lexicon), "phrase string, toxic long, other long")
+               .groupBy("phrase").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
+    harmless = (F.col("other") >= MIN_HARMLESS) & (F.col("other") / other_docs > F.col("toxic") / toxic_docs)
+    lexicon.exceptions = sorted(row["phrase"] for row in phrases.filter(harmless).collect())
+
     weighed = _weigh(sample, lexicon).select("toxic", "_weight").toPandas()
-    lexicon.offset, lexicon.slope = _fit_curve(weighed["_weight"].to_numpy(float),
-                                               weighed["toxic"].to_numpy(float))
+    marked = weighed["_weight"][(weighed["toxic"] == 1) & (weighed["_weight"] > 0)]
+    if len(marked):
+        lexicon.typical = float(marked.quantile(SPARSEST))
+    lexicon.offset, lexicon.slope = _fit_curve(
+        np.minimum(1, weighed["_weight"].to_numpy(float) / lexicon.typical), weighed["toxic"].to_numpy(float))
     return lexicon
 
 
@@ -167,15 +213,17 @@ def _weigh(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = lexicon.automaton()
         for texts in batches:
-            yield pd.Series([relative_weight(automaton, text) for text in texts], dtype=float)
+            yield pd.Series([weight_per_character(automaton, text) for text in texts], dtype=float)
 
     return docs.withColumn("_weight", weigh("text"))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.7) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) to every row of
-    ``docs``; columns of these names are replaced.  Null and empty texts score lowest."""
-    curve = 1 / (1 + F.exp(-(F.lit(lexicon.offset) + F.lit(lexicon.slope) * F.col("_weight"))))
+    ``docs``; columns of these names are replaced.  Null and empty texts score lowest; long ones are
+    read to their end and need as many marked words per character as short ones."""
+    relative = F.least(F.lit(1.0), F.col("_weight") / F.lit(lexicon.typical))
+    curve = 1 / (1 + F.exp(-(F.lit(lexicon.offset) + F.lit(lexicon.slope) * relative)))
     return (_weigh(docs.drop("score", "predicted"), lexicon).withColumn("score", curve)
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")).drop("_weight"))
 
