@@ -2,11 +2,12 @@
 
 Patterns find addresses, card and phone numbers.  Removing those is not enough where the
 words around them reveal what was removed, so the corpus is asked how strongly a word
-predicts a protected value: with ``p(c)`` the share of documents that hold value ``c``
-and ``p(c|t)`` that share among documents with word ``t``, the word discloses
-``1 - log p(c|t) / log p(c)`` of the value's information.  Words above a threshold are
-reported as further spans to generalise or remove, wherever they stand in a document with
-the value.
+predicts a protected value: ``p(c|t)`` is the share of documents with value ``c`` among
+those with word ``t``, and ``-log2 p(c|t)`` the information about the value that the word
+leaves open.  Words that leave less than a threshold are reported as further spans to
+generalise or remove, wherever they stand in a document with the value.  The share is
+taken at its lower confidence bound, so a few chance meetings prove nothing, however many
+other documents there are.
 """
 
 from __future__ import annotations
@@ -39,11 +40,11 @@ TERM = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?![\p{L}\p{N}])"
 PIECES = (rf"(?<!{_NAME}){_NAME}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
           r"|[\p{L}\p{N}]++|[^\p{L}\p{N}._%+-]++|[._%+-]")
 
-#: Share of a value's information above which a word is revealing.
-MAX_DISCLOSURE = 0.8
+#: Bits of information about a value that a word must leave open; 1 bit is an even chance.
+MIN_BITS_LEFT = 1.0
 
-#: Average documents added to those with a word, so that few of them prove less than many.
-PRIOR_DOCS = 1.0
+#: Standard deviations between an observed share and its lower bound (95 % on one side).
+DEVIATIONS = 1.645
 
 ROW = ["doc_id", "text_key", "part"]
 
@@ -113,7 +114,14 @@ def _term_spans(text: Column, terms: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(text, F.lit(PIECES), F.lit(0)), begin, step, lambda state: state["spans"])
 
 
-def _revealing_terms(docs: DataFrame, values: DataFrame, max_disclosure: float) -> DataFrame:
+def _share_at_least(part: Column, whole: Column) -> Column:
+    """Lower bound (Wilson's) of the share that ``part`` of ``whole`` observed cases stand for."""
+    z2 = DEVIATIONS ** 2
+    spread = DEVIATIONS * F.sqrt(part * (whole - part) / whole + z2 / 4)
+    return (part + z2 / 2 - spread) / (whole + z2)
+
+
+def _revealing_terms(docs: DataFrame, values: DataFrame, min_bits_left: float) -> DataFrame:
     """``text_key`` and ``term_spans``, the places of words that disclose too much of a value
     in the same text.  Copies of a text count once."""
     spark = docs.sparkSession
@@ -130,50 +138,44 @@ def _revealing_terms(docs: DataFrame, values: DataFrame, max_disclosure: float)
     once = (keyed.join(repeated, "text_key", "left_anti")
             .unionByName(keyed.join(repeated, "text_key", "left_semi").distinct()))
 
+    def reveals(together: Column, with_term: Column) -> Column:
+        return -F.log2(_share_at_least(together, with_term)) < min_bits_left
+
+    # No word can be proved to reveal a value of one or two texts.
     held = (values.filter("kind is not null")
-            .select("text_key", F.concat_ws(":", "kind", F.lower("value")).alias("entity")).distinct())
-    with_entity = held.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    # Values that stand in one text only are alike in all counts, so they are one there.
-    only_here = F.col("with_entity") == 1
-    entities = written(held.join(with_entity, "entity").select(
-        "text_key", F.when(only_here, F.col("text_key")).otherwise(F.xxhash64("entity")).alias("entity"),
-        "with_entity").distinct(), "entities")
-
-    def revealing(together: Column, with_entity: Column) -> Column:
-        share = with_entity / F.lit(float(n_texts + 1))
-        given_term = (together + PRIOR_DOCS * share) / (F.col("with_term") + PRIOR_DOCS)
-        return 1 - F.log(given_term) / F.log(share) >= max_disclosure
-
-    # The more texts hold a value, the more common a word may be that reveals it; words too
-    # common for the most frequent value are left out before any pairs are made.
+            .select("text_key", F.xxhash64("kind", F.lower("value")).alias("entity")).distinct())
+    with_entity = (held.groupBy("entity").agg(F.count("*").alias("with_entity"))
+                   .filter(reveals(F.col("with_entity"), F.col("with_entity"))))
+    entities = written(held.join(with_entity, "entity"), "entities")
+
+    # Words too common for the most frequent value are left out before any pairs are made.
     most = F.lit(entities.agg(F.max("with_entity")).first()[0] or 0)
     with_term = (once.select(F.explode(_terms(F.col("text"))).alias("term"))
                  .groupBy("term").agg(F.count("*").alias("with_term"))
-                 .filter(revealing(F.least("with_term", most), most)))
+                 .filter(reveals(F.least("with_term", most), F.col("with_term"))))
     texts = written(once.join(entities.select("text_key").distinct(), "text_key", "left_semi"), "texts")
     terms = written(texts.select("text_key", F.explode(_terms(F.col("text"))).alias("term"))
                     .join(with_term, "term"), "terms")
-    # The same holds for words of one text only.
-    word = F.when(F.col("with_term") == 1, F.col("text_key")).otherwise(F.xxhash64("term")).alias("word")
-    words = terms.select("text_key", word, "with_term").distinct()
-    pairs = written(entities.join(words, "text_key").filter(
-        revealing(F.least("with_entity", "with_term"), F.col("with_entity"))), "pairs")
-    found = (pairs.groupBy("entity", "word", "with_entity", "with_term").agg(F.count("*").alias("together"))
-             .filter(revealing(F.col("together"), F.col("with_entity"))).select("entity", "word"))
-    in_text = pairs.join(found, ["entity", "word"], "left_semi").select("text_key", "word").distinct()
-    by_text = (terms.select("text_key", "term", word).join(in_text, ["text_key", "word"])
-               .groupBy("text_key").agg(F.collect_list("term").alias("terms")))
+    pairs = written(entities.join(terms, "text_key").filter(
+        reveals(F.least("with_entity", "with_term"), F.col("with_term"))), "pairs")
+    # A value of most texts is no secret: a word must at least double its share.
+    known = F.col("with_entity") / F.lit(float(max(n_texts, 1)))
+    found = (pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("together"))
+             .filter(reveals(F.col("together"), F.col("with_term"))
+                     & (F.col("together") / F.col("with_term") >= 2 * known)).select("entity", "term"))
+    in_text = pairs.join(found, ["entity", "term"], "left_semi").select("text_key", "term").distinct()
+    by_text = in_text.groupBy("text_key").agg(F.collect_list("term").alias("terms"))
     return written(texts.join(by_text, "text_key")
                    .select("text_key", _term_spans(F.col("text"), F.col("terms")).alias("term_spans")), "spans")
 
 
-def find_private_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
+def find_private_data(docs: DataFrame, min_bits_left: float = MIN_BITS_LEFT) -> DataFrame:
     """Personal data of every row of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id`` and ``spans``: ``kind`` (email, ip, card, phone, or term for a
     revealing word), ``start`` and ``end`` (characters from 0, end exclusive), by kind and
     position.  Other columns are ignored.  Null and empty texts have no spans; repeated
-    rows have repeated results.
+    rows have repeated results.  Texts of any length are read to their end.
     """
     spark = docs.sparkSession
     path = new_work_path(spark, "private-values")
@@ -185,7 +187,7 @@ def find_private_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -
     found = (values.groupBy(*ROW, "copy")
              .agg(F.array_sort(F.collect_list(F.when(F.col("kind").isNotNull(), span))).alias("spans")))
     matches = F.transform("spans", lambda s: s.dropFields("order"))
-    return (found.join(_revealing_terms(docs, values, max_disclosure), "text_key", "left")
+    return (found.join(_revealing_terms(docs, values, min_bits_left), "text_key", "left")
             .select("doc_id", F.when(F.col("term_spans").isNull(), matches)
                     .otherwise(F.concat(matches, "term_spans")).alias("spans")))
 

@@ -112,9 +112,22 @@ def _revealed(spark, rows):
 def test_revealing_words_count_anywhere_in_the_document(spark):
     # The name and address are made up for this test.
     rnd = random.Random(9)
-    text = f"Zebulon {_words(rnd, 40)} zeb@x.org {_words(rnd, 40)} zebulon"
-    rows = [(1, text, "x"), (1, text, "x")] + [(i, _words(rnd, 60), "x") for i in range(2, 200)]
-    assert _revealed(spark, rows) == {(1, "Zebulon", 0), (1, "zebulon", len(text) - 7)}
+    texts = [f"Zebulon {_words(rnd, 40)} zeb@x.org {_words(rnd, 40)} zebulon" for _ in range(4)]
+    rows = [(i, text, "x") for i, text in enumerate(texts)] + [(0, texts[0], "x")]
+    rows += [(i, _words(rnd, 60), "x") for i in range(4, 200)]
+    assert _revealed(spark, rows) == {place for i, text in enumerate(texts)
+                                      for place in ((i, "Zebulon", 0), (i, "zebulon", len(text) - 7))}
+
+
+def test_chance_meetings_reveal_nothing_in_a_corpus_of_any_size(spark):
+    # The name and addresses are made up for this test.
+    rnd = random.Random(12)
+    rows = [(i, f"Zebulon zeb@x.org {_words(rnd, 30)}", "x") for i in range(4)]
+    rows += [(i, f"sometimes{' a@x.org' if i == 4 else ''} {_words(rnd, 30)}", "x") for i in range(4, 10)]
+    rows += [(10, f"onlyhere b@x.org {_words(rnd, 30)}", "x")] * 5
+    more = [(i, _words(rnd, 30), "x") for i in range(11, 2000)]
+    for others in (more[:190], more):
+        assert {word for _, word, _ in _revealed(spark, rows + others)} == {"Zebulon"}
 
 
 def test_revealing_words_of_any_script(spark):
