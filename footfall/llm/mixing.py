@@ -2,8 +2,9 @@
 
 Documents fall into cells of equal source, language and topic.  Cell weights are scaled
 until the weighted tokens match the target share of every source, every language and
-every topic at once; then each document is sampled with its cell's probability.  The sample has
-a stated size, so a tiny cell that is wanted more than it can give does not shrink it.
+every topic at once; then each document is sampled with its cell's probability.  Documents
+of cells that are wanted more than they can give may be taken several times.  The sample has
+a stated size, so a tiny cell does not shrink it.
 """
 
 from __future__ import annotations
@@ -25,9 +26,12 @@ TOPIC_MARKS = [("licensing", "licens"), ("contact", "@"), ("shouting", "!!")]
 #: Exponent that moves target shares from proportional (1) towards equal (0).
 SMOOTHING = 0.9
 
-#: Share of all tokens that the sample keeps.
+#: Tokens of the sample, as a share of all tokens.
 TOKEN_SHARE = 0.9
 
+#: Times that the mixed training set may hold one document.
+MAX_COPIES = 4
+
 
 def topic_of(text: Column) -> Column:
     """Topic of a text by the strings of ``TOPIC_MARKS``."""
@@ -88,30 +92,30 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return state.drop(*[f"_{m}" for m in targets]).withColumn("gap", F.lit(float(gap)))
 
 
-def sampling_scale(cells: DataFrame, token_share: float) -> float:
-    """The factor that turns each ``weight`` of ``cells`` into a probability, at most 1, so
-    that ``token_share`` of all ``tokens`` is expected; infinite if the cells with a weight
-    hold no more than that."""
+def sampling_scale(cells: DataFrame, token_share: float, max_copies: int = 1) -> float:
+    """The factor that turns each ``weight`` of ``cells`` into expected copies, at most
+    ``max_copies``, so that ``token_share`` of all ``tokens`` is expected; infinite if the cells
+    with a weight cannot give more than that."""
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     scale, capped = 0.0, F.lit(False)
     while True:
-        # Cells at probability 1 give all they have, the others share the rest by weight.
+        # Cells at the cap give all they can, the others share the rest by weight.
         # The scale only grows, so each step caps more cells or is the last.
-        whole, open_weight = cells.filter("weight > 0").agg(
-            F.sum(F.when(capped, F.col("tokens")).otherwise(0)),
+        given, open_weight = cells.filter("weight > 0").agg(
+            F.sum(F.when(capped, F.col("tokens") * max_copies).otherwise(0)),
             F.sum(F.when(capped, 0.0).otherwise(F.col("weight") * F.col("tokens")))).first()
         if not open_weight:
             return float("inf")
-        last, scale = scale, (token_share * total - whole) / open_weight
+        last, scale = scale, (token_share * total - given) / open_weight
         if scale <= last * (1 + 1e-12):
             return last or scale
-        capped = F.col("weight") * F.lit(scale) >= 1
+        capped = F.col("weight") * F.lit(scale) >= max_copies
 
 
 def largest_miss(cells: DataFrame, targets: dict[str, DataFrame]) -> float:
     """The largest relative miss of a target share by the expected tokens of ``cells``
-    (``tokens`` times ``probability``)."""
-    expected = F.sum(F.col("tokens") * F.col("probability"))
+    (``tokens`` times ``expected_copies``)."""
+    expected = F.sum(F.col("tokens") * F.col("expected_copies"))
     total = cells.agg(expected).first()[0]
     if not total:
         return 0.0
@@ -125,38 +129,43 @@ def largest_miss(cells: DataFrame, targets: dict[str, DataFrame]) -> float:
 
 
 def mix_documents(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
-                  seed: int = 7, token_share: float = TOKEN_SHARE) -> DataFrame:
+                  seed: int = 7, token_share: float = TOKEN_SHARE, max_copies: int = 1) -> DataFrame:
     """Sampling decision for every row of ``docs`` (``doc_id``, ``text``, ``source``, ``lang``).
 
-    Adds ``topic``, ``tokens``, ``weight``, ``probability``, ``gap`` and ``kept``; columns of
-    these names are replaced.  Probabilities are proportional to the raked weights, but at
-    most 1, and scaled so that the kept rows are expected to hold ``token_share`` of all
-    tokens.  Cells that cannot give their share are kept whole; ``gap`` is the largest
-    relative miss of a target that this leaves.  A smaller ``token_share`` meets the
+    Adds ``topic``, ``tokens``, ``weight``, ``expected_copies``, ``probability``, ``gap``,
+    ``copies`` and ``kept``; columns of these names are replaced.  The copies expected of a row
+    are proportional to its raked weight, but at most ``max_copies``, and scaled so that all
+    copies are expected to hold ``token_share`` of the tokens.  ``copies`` is that number
+    rounded up or down by chance; rows with a copy are ``kept``, which has ``probability``.
+    Cells that cannot give their share give all they can; ``gap`` is the largest relative
+    miss of a target that this leaves.  A smaller ``token_share`` or more copies meet the
     targets more closely.  ``targets`` defaults to ``smoothed_shares`` of each margin.
     Null sources and languages are values of their own.  Texts without words carry no
     weight in the mix and are kept as their cell is; repeated rows are decided alike.
     """
     spark = docs.sparkSession
-    docs = docs.drop("topic", "tokens", "weight", "probability", "gap", "kept")
+    docs = docs.drop("topic", "tokens", "weight", "expected_copies", "probability", "gap", "copies", "kept")
     labelled = docs.withColumn("topic", topic_of("text")).withColumn("tokens", token_estimate(F.col("text")))
     path = new_work_path(spark, "mixing-cells")
     labelled.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).write.parquet(path)
     cells = spark.read.parquet(path)
     targets = targets or {margin: smoothed_shares(cells, margin) for margin in MARGINS}
     raked = rake(cells, targets)
-    scaled = F.least(F.lit(1.0), F.col("weight") * F.lit(sampling_scale(raked, token_share)))
-    sampled = raked.withColumn("probability", F.when(F.col("weight") > 0, scaled).otherwise(0.0))
-    weights = sampled.select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "weight", "probability",
+    scaled = F.least(F.lit(float(max_copies)),
+                     F.col("weight") * F.lit(sampling_scale(raked, token_share, max_copies)))
+    sampled = raked.withColumn("expected_copies", F.when(F.col("weight") > 0, scaled).otherwise(0.0))
+    weights = sampled.select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "weight", "expected_copies",
+                             F.least(F.lit(1.0), "expected_copies").alias("probability"),
                              F.lit(largest_miss(sampled, targets)).alias("gap"))
     same_cell = reduce(lambda a, b: a & b, [F.col(m).eqNullSafe(F.col(f"_{m}")) for m in MARGINS])
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / float(1 << 52)
     return (labelled.join(weights, same_cell, "left").drop(*[f"_{m}" for m in MARGINS])
-            .withColumn("kept", draw < F.col("probability")))
+            .withColumn("copies", F.ceil(F.col("expected_copies") - draw).cast("int"))
+            .withColumn("kept", F.col("copies") > 0))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampling weights and decisions that mix ``documents`` to smoothed shares of sources,
+    """Sampling weights and copies that mix ``documents`` to smoothed shares of sources,
     languages and topics."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang", "source"])
-    return mix_documents(docs).drop("text")
+    return mix_documents(docs, max_copies=MAX_COPIES).drop("text")
