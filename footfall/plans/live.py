@@ -19,7 +19,8 @@ from footfall.plans.sightings import decode_sightings
 from footfall.plans.training import saved_models
 from footfall.session import join_path, new_work_path
 from footfall.sources import tables
-from footfall.sources.messages import KafkaTopic, read_topic, stream_log_folder, write_messages
+from footfall.sources.messages import KafkaTopic, read_topic, stream_log_folder, stream_sighting_log,
+                                       write_messages
 from footfall.streaming import policies
 from footfall.streaming.offers import (OfferStreamOutputs, read_batch_counts, read_offer_rows,
                                        start_offer_stream)
@@ -27,16 +28,16 @@ from footfall.streaming.offers import (OfferStreamOutputs, read_batch_counts, re
 
 def run_offer_stream_over_log(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               topic: str | KafkaTopic | None = None,
-                              files_per_batch: int | None = 1,
+                              files_per_batch: int | None = None,
                               models: tuple[PipelineModel, SegmentModel] | None = None) -> OfferStreamOutputs:
     """Run the live job over the sensor log of ``data_dir`` until it has read all of
     it (available-now trigger), and return its outputs.
 
-    Scores with the given trained ``models``, or else with the published ones.
+    By default one batch takes all files of the log; with ``files_per_batch`` they must be in
+    offset order by their time of change.  Scores with the given trained ``models``, or else with the published ones.
     """
     outputs = OfferStreamOutputs(out_dir or new_work_path(spark, "offer-stream"), topic)
-    messages = stream_log_folder(spark, data_dir, glob="sighting_log.parquet",
-                                 files_per_batch=files_per_batch)
+    messages = stream_sighting_log(spark, data_dir, files_per_batch)
     if models:
         spend, segments = models
         query = start_offer_stream(spark, messages, forest_predictor(spend), segments.centres, outputs,

@@ -64,6 +64,17 @@ def stream_log_folder(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.parquet(folder).select(*SIGHTING_LOG)
 
 
+def stream_sighting_log(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The sensor log of a data folder as a stream, whether it is stored as one file or as a folder of them.
+
+    A table's files are in no order.  Jobs that need each topic partition in offset order
+    therefore take all files that are there in one batch, the default.
+    """
+    name = "sighting_log"
+    # As a pattern the path may also be a single file, which a file stream refuses otherwise.
+    return stream_log_folder(spark, join_path(data_dir, f"{{{name}.parquet}}"), files_per_batch=files_per_batch)
+
+
 def write_messages(messages: DataFrame, target: str | KafkaTopic, batch_id: int | None = None) -> None:
     """Publish a batch of ``value`` strings to a Kafka topic or a topic folder.
 

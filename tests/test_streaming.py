@@ -5,16 +5,18 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import decode
 from footfall.operators.scoring import OFFER_COLUMNS, band_predictor
-from footfall.plans import offers, sightings
+from footfall.plans import live, offers, sightings
 from footfall.sources import tables
 from footfall.sources.messages import stream_log_folder
 from footfall.streaming import batches
 from footfall.streaming import offers as live_offers
 from footfall.streaming import policies
+from tests.conftest import data_root
 
 
 def _split_log(spark, data_dir, folder, parts):
@@ -145,3 +147,17 @@ def test_a_lagging_partition_loses_nothing(spark, sf001, tmp_path):
     got = live_offers.read_offer_rows(spark, outputs)
     assert _rows(got) == _rows(offers.nearby_offers(spark, sf001).select(*OFFER_COLUMNS))
     assert live_offers.read_rejects(spark, outputs).count() == sightings.sighting_rejects(spark, sf001).count()
+
+
+@pytest.fixture(scope="module")
+def spread_dir(spark, tmp_path_factory):
+    """Tables that are folders of three files each, with the log's messages in no order."""
+    source, folder = os.path.join(data_root(), "sf0.001"), str(tmp_path_factory.mktemp("spread"))
+    for name in ("sighting_log", "segment_centres", "spend_bands", "shoppers"):
+        tables.read_table(spark, source, name).repartition(3).write.parquet(tables.table_path(folder, name))
+    return folder
+
+
+def test_batch_counts_cover_a_log_of_several_files(spark, spread_dir):
+    messages = tables.sighting_log(spark, spread_dir).select(*decode.KEY).distinct().count()
+    assert sum(row["records"] for row in live.batch_record_counts(spark, spread_dir).collect()) == messages
