@@ -161,3 +161,8 @@ def spread_dir(spark, tmp_path_factory):
 def test_batch_counts_cover_a_log_of_several_files(spark, spread_dir):
     messages = tables.sighting_log(spark, spread_dir).select(*decode.KEY).distinct().count()
     assert sum(row["records"] for row in live.batch_record_counts(spark, spread_dir).collect()) == messages
+
+
+def test_live_offers_from_a_log_of_several_files(spark, spread_dir):
+    assert _rows(live.stream_nearby_offers(spark, spread_dir)) == \
+        _rows(offers.nearby_offers(spark, spread_dir).select(*OFFER_COLUMNS))
