@@ -163,6 +163,11 @@ def test_batch_counts_cover_a_log_of_several_files(spark, spread_dir):
     assert sum(row["records"] for row in live.batch_record_counts(spark, spread_dir).collect()) == messages
 
 
+def test_offers_from_a_log_of_several_files_are_read_back(spark, spread_dir):
+    assert _rows(live.read_offers_back(spark, spread_dir)) == \
+        _rows(offers.nearby_offers(spark, spread_dir).select(*live.OFFER_BACK_COLUMNS))
+
+
 def test_live_offers_from_a_log_of_several_files(spark, spread_dir):
     assert _rows(live.stream_nearby_offers(spark, spread_dir)) == \
         _rows(offers.nearby_offers(spark, spread_dir).select(*OFFER_COLUMNS))
