@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import decode
+from footfall.models.segments import SegmentParams
+from footfall.models.spend import ForestParams
 from footfall.operators.scoring import OFFER_COLUMNS, band_predictor
-from footfall.plans import live, offers, sightings
+from footfall.plans import live, offers, sightings, training
 from footfall.sources import tables
 from footfall.sources.messages import stream_log_folder
 from footfall.streaming import batches
@@ -171,3 +173,11 @@ def test_offers_from_a_log_of_several_files_are_read_back(spark, spread_dir):
 def test_live_offers_from_a_log_of_several_files(spark, spread_dir):
     assert _rows(live.stream_nearby_offers(spark, spread_dir)) == \
         _rows(offers.nearby_offers(spark, spread_dir).select(*OFFER_COLUMNS))
+
+
+def test_live_offers_with_trained_models_from_a_log_of_several_files(spark, spread_dir):
+    shoppers = tables.shoppers(spark, spread_dir)
+    paths = {"spend_path": training.fitted_spend_model(spark, shoppers, params=ForestParams(num_trees=3)).path,
+             "segment_path": training.fitted_segment_model(spark, shoppers, params=SegmentParams(restarts=1))[1]}
+    assert _rows(live.stream_nearby_offers_trained(spark, spread_dir, **paths)) == \
+        _rows(training.nearby_offers_trained(spark, spread_dir, **paths).select(*OFFER_COLUMNS))
