@@ -195,7 +195,7 @@ def preview_stream(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFr
 
 def _policy_stream(spark: SparkSession, data_dir: str, name: str, groups, keys, result) -> DataFrame:
     path = new_work_path(spark, name)
-    messages = stream_log_folder(spark, data_dir, glob="sighting_log.parquet", files_per_batch=1)
+    messages = stream_sighting_log(spark, data_dir)
     query = policies.start_policy(messages, band_predictor(tables.spend_bands(spark, data_dir)),
                                   tables.segment_centres(spark, data_dir), groups, path, available_now=True)
     query.awaitTermination()

@@ -165,6 +165,10 @@ def test_batch_counts_cover_a_log_of_several_files(spark, spread_dir):
     assert sum(row["records"] for row in live.batch_record_counts(spark, spread_dir).collect()) == messages
 
 
+def test_resent_messages_in_a_log_of_several_files(spark, spread_dir):
+    assert _rows(live.dedup_offers_stream(spark, spread_dir)) == _rows(offers.dedup_offers_batch(spark, spread_dir))
+
+
 def test_offers_from_a_log_of_several_files_are_read_back(spark, spread_dir):
     assert _rows(live.read_offers_back(spark, spread_dir)) == \
         _rows(offers.nearby_offers(spark, spread_dir).select(*live.OFFER_BACK_COLUMNS))
