@@ -169,6 +169,11 @@ def test_resent_messages_in_a_log_of_several_files(spark, spread_dir):
     assert _rows(live.dedup_offers_stream(spark, spread_dir)) == _rows(offers.dedup_offers_batch(spark, spread_dir))
 
 
+def test_first_offers_from_a_log_of_several_files(spark, spread_dir):
+    assert _rows(live.first_offer_per_customer_day_stream(spark, spread_dir)) == \
+        _rows(offers.first_offer_per_customer_day(spark, spread_dir))
+
+
 def test_offers_from_a_log_of_several_files_are_read_back(spark, spread_dir):
     assert _rows(live.read_offers_back(spark, spread_dir)) == \
         _rows(offers.nearby_offers(spark, spread_dir).select(*live.OFFER_BACK_COLUMNS))
