@@ -19,8 +19,7 @@ from footfall.plans.sightings import decode_sightings
 from footfall.plans.training import saved_models
 from footfall.session import join_path, new_work_path
 from footfall.sources import tables
-from footfall.sources.messages import KafkaTopic, read_topic, stream_log_folder, stream_sighting_log,
-                                       write_messages
+from footfall.sources.messages import KafkaTopic, read_topic, stream_sighting_log, write_messages
 from footfall.streaming import policies
 from footfall.streaming.offers import (OfferStreamOutputs, read_batch_counts, read_offer_rows,
                                        start_offer_stream)
@@ -174,7 +173,7 @@ def preview_stream(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFr
     """Print the first decoded sightings of each micro-batch to the console, and keep
     them as a table (batch_id, position, sighting columns)."""
     out = new_work_path(spark, "preview")
-    messages = stream_log_folder(spark, data_dir, glob="sighting_log.parquet", files_per_batch=1)
+    messages = stream_sighting_log(spark, data_dir, files_per_batch=1)
 
     def show(batch: DataFrame, batch_id: int) -> None:
         parsed = decode.parse_messages(batch).filter(F.col("reason").isNull()) \

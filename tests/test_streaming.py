@@ -174,6 +174,11 @@ def test_first_offers_from_a_log_of_several_files(spark, spread_dir):
         _rows(offers.first_offer_per_customer_day(spark, spread_dir))
 
 
+def test_preview_shows_each_file_of_a_log(spark, spread_dir):
+    shown = live.preview_stream(spark, spread_dir, rows=2)
+    assert _rows(shown.groupBy("batch_id").count()) == [(0, 2), (1, 2), (2, 2)]
+
+
 def test_offers_from_a_log_of_several_files_are_read_back(spark, spread_dir):
     assert _rows(live.read_offers_back(spark, spread_dir)) == \
         _rows(offers.nearby_offers(spark, spread_dir).select(*live.OFFER_BACK_COLUMNS))
