@@ -5,7 +5,10 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 
+from footfall.models import segments
 from footfall.operators import decode
 from footfall.plans import live, training
 from footfall.plans.profiles import spend_features
@@ -59,3 +62,15 @@ def test_preview_shows_decoded_sightings_of_each_batch(spark, small_dir, capfd):
                .select(*decode.SIGHTING_COLUMNS).collect()}
     assert {tuple(row)[2:] for row in rows} <= decoded
     assert "customer_id" in capfd.readouterr().out
+
+
+def test_clusterings_fitted_together_cost_no_more_than_single_fits(spark, small_dir):
+    rows = segments.weighted_rows(training.segment_feature_rows(tables.shoppers(spark, small_dir))).persist()
+    together = segments.fit_segmentations(rows, [2, 5], segments.SegmentParams(restarts=4))
+    assert [len(model.centres) for model in together] == [2, 5]
+    for model in together:
+        single = KMeans(featuresCol="features", weightCol="weight", k=len(model.centres), seed=42, tol=1e-6, maxIter=300).fit(
+            VectorAssembler(inputCols=training.SEGMENT_FEATURES, outputCol="features").transform(rows))
+        assert segments.squared_cost(rows, model.centres) <= 1.001 * single.summary.trainingCost
+        assert sum(model.members.values()) == rows.groupBy().sum("weight").first()[0]
+    rows.unpersist()
