@@ -9,6 +9,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 
 from footfall.models import segments
+from footfall.models.spend import ForestParams
 from footfall.operators import decode
 from footfall.plans import live, training
 from footfall.plans.profiles import spend_features
@@ -74,3 +75,20 @@ def test_clusterings_fitted_together_cost_no_more_than_single_fits(spark, small_
         assert segments.squared_cost(rows, model.centres) <= 1.001 * single.summary.trainingCost
         assert sum(model.members.values()) == rows.groupBy().sum("weight").first()[0]
     rows.unpersist()
+
+
+def test_models_are_trained_before_the_scoring_session_starts(spark, small_dir, monkeypatch):
+    trained_in = []
+
+    def fit(name, **params):
+        original = getattr(training, name)
+
+        def run(session, shoppers, seed):
+            trained_in.append(session)
+            return original(session, shoppers, seed, **params)
+        monkeypatch.setattr(training, name, run)
+
+    fit("fitted_spend_model", params=ForestParams(num_trees=3))
+    fit("fitted_segment_model", params=segments.SegmentParams(restarts=1))
+    assert training.rescore_with_saved_models(spark, small_dir).count() > 0
+    assert trained_in == [spark, spark]
