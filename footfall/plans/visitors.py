@@ -31,20 +31,24 @@ def zone_sales(spark: SparkSession, data_dir: str, store: str | None = None) ->
     """Visitors, buyers and sales per mall zone and UTC day.
 
     A receipt belongs to the zone where its customer was last seen that day before paying;
-    without such a sighting, or without a customer, its zone is null.  Sightings and receipts of
-    one customer and second are combined before they are put in order of time.
+    without such a sighting, or without a customer, its zone is null.  Only sightings of customers
+    who paid that day are put in order of time, after those of one customer and second are combined.
     """
     seen = located_sightings(spark, data_dir, store).select(
-        "customer_id", "zone", F.col("event_time").alias("at"),
+        "customer_id", "zone", F.col("event_time").alias("at"), utc_date("event_time").alias("day"),
         F.struct("event_time", "ingest_time", "kafka_partition", "kafka_offset", "zone").alias("latest"))
+    # The join below drops nulls early; dropped here for every use, the messages are decoded only once.
+    seen = seen.filter(F.col("customer_id").isNotNull() & F.col("day").isNotNull())
     cents = F.coalesce("amount_cents", F.lit(0))
     paid = tables.purchases(spark, data_dir).select(
         "customer_id", F.col("purchased_at").alias("at"), F.lit(1).alias("receipts"), cents.alias("sales_cents"),
         (cents > 0).alias("bought"))
+    paying = paid.select("customer_id", utc_date("at").alias("day"))
     totals = [F.sum("receipts").alias("receipts"), F.sum("sales_cents").alias("sales_cents"),
               F.max("bought").alias("bought")]
 
-    moments = (seen.drop("zone").unionByName(paid.filter(F.col("customer_id").isNotNull()), allowMissingColumns=True)
+    moments = (seen.join(paying, ["customer_id", "day"], "left_semi").drop("zone", "day")
+               .unionByName(paid.filter(F.col("customer_id").isNotNull()), allowMissingColumns=True)
                .groupBy("customer_id", "at").agg(F.max("latest").alias("latest"), *totals)
                .withColumn("day", utc_date("at")))
     so_far = (Window.partitionBy("customer_id", "day").orderBy("at")
@@ -52,7 +56,7 @@ def zone_sales(spark: SparkSession, data_dir: str, store: str | None = None) ->
     receipts = moments.withColumn("latest", F.max("latest").over(so_far)).filter("receipts > 0").select(
         "customer_id", "day", "latest.zone", "receipts", "sales_cents", "bought")
     anonymous = paid.filter(F.col("customer_id").isNull()).groupBy(utc_date("at").alias("day")).agg(*totals[:2])
-    visits = seen.select("customer_id", utc_date("at").alias("day"), "zone", F.lit(1).alias("visitors")).distinct()
+    visits = seen.select("customer_id", "day", "zone", F.lit(1).alias("visitors"))
 
     customers = (visits.unionByName(receipts, allowMissingColumns=True).unionByName(anonymous, allowMissingColumns=True)
                  .groupBy("zone", "day", "customer_id").agg(F.max("visitors").alias("visitors"), *totals))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from footfall.plans import monitoring, offers, profiles, segments, sightings
+from footfall.plans import monitoring, offers, profiles, segments, sightings, visitors
 
 JOINS = ("BroadcastHashJoin", "SortMergeJoin", "ShuffledHashJoin", "BroadcastNestedLoopJoin",
          "CartesianProduct")
@@ -46,3 +46,11 @@ def test_reports_stay_in_the_jvm(spark, sf001):
                segments.label_profiles(spark, sf001)):
         p = plan(df)
         assert not any(u in p for u in PYTHON)
+
+
+def test_only_sightings_of_paying_customers_are_put_in_order(spark, sf001):
+    sales = visitors.zone_sales(spark, sf001)
+    sales.collect()
+    final = plan(sales).split("Initial Plan")[0]
+    assert "LeftSemi" in final
+    assert final.count("Generate") == 1  # messages are decoded once
