@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import pandas as pd
 import pytest
 
 from footfall.operators import silhouette as sil
@@ -70,6 +71,35 @@ def test_several_reference_blocks_give_the_same_value(spark, monkeypatch):
     assert many == pytest.approx(one, abs=1e-12)
 
 
+def test_points_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    pts = _random_points(40)
+    points = _df(spark, pts).mapInPandas(counted, "segment int, a double, b double")
+    assert sil.silhouette(points, "segment", FEATURES).first()["silhouette"] == pytest.approx(_brute(pts), abs=1e-9)
+    assert read.value == len(pts)
+
+
+def test_pairs_of_blocks_send_each_vector_on_once():
+    rows = pd.DataFrame({"_seg": [0, 1], "_f0": [0.0, 3.0], "_w": [1.0, 2.0]})
+    others = pd.DataFrame({"_seg": [1], "_f0": [5.0], "_w": [1.0]})
+    sums = sil._block_sums(1, [0, 1])((0, 1), rows, others)
+    assert sums.to_numpy().tolist() == [[0, 0, 0, 5], [1, 3, 0, 2], [1, 5, 5, 4]]
+
+
+@pytest.mark.parametrize("extra", [[], [(None, 5.0, 5.0)]])
+def test_points_without_a_segment_do_not_count(spark, extra):
+    pts = [(0, 0.0, 0.0), (0, 2.0, 0.0), (1, 10.0, 0.0)]
+    row = sil.silhouette(_df(spark, [*pts, *extra]), "segment", FEATURES).first()
+    assert row["silhouette"] == pytest.approx(_brute(pts)) and row["points"] == 3
+    assert tuple(sil.silhouette(_df(spark, extra), "segment", FEATURES).first()) == (None, 0)
+
+
 def test_sample_is_seeded_and_whole_when_small(spark):
     pts = [(i, *p) for i, p in enumerate(_random_points(60, seed=5))]
     df = spark.createDataFrame(pts, "id long, segment int, a double, b double")
