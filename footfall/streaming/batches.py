@@ -37,9 +37,10 @@ def once_per_offset(handle: BatchHandler, path: str) -> BatchHandler:
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark, offsets = batch.sparkSession, join_path(path, "offsets")
-        # One row per partition of the topic, so Spark broadcasts it.
+        # One row per partition of the topic, so Spark broadcasts it.  The optimizer sees that the first
+        # batch has none, and leaves the join out.
         done = (spark.read.schema(OFFSETS).parquet(join_path(offsets, f"batch={batch_id - 1}")) if batch_id
-                else spark.createDataFrame([], OFFSETS))
+                else batch.select("kafka_partition", F.col("kafka_offset").alias("last_offset")).limit(0))
         known = batch.persist().join(done, "kafka_partition", "left")
         is_new = F.col("last_offset").isNull() | (F.col("kafka_offset") > F.col("last_offset"))
         try:
