@@ -101,10 +101,15 @@ OFFER_BACK_COLUMNS = ["customer_id", "gender_code", "age", "annual_income_k", "d
 
 
 def read_offers(spark: SparkSession, source) -> tuple[DataFrame, DataFrame]:
-    """(offers, rejects) read from an offer topic or folder from the first message."""
+    """(offers, rejects) read from an offer topic or folder from the first message.
+
+    The messages are read and decoded once, and stored as a table that both are taken from.
+    """
+    path, ok = new_work_path(spark, "decoded-offers"), F.col("ok")
     decoded = decode_offer_messages(read_topic(spark, source))
-    return (decoded.filter("ok").select(*OFFER_BACK_COLUMNS),
-            decoded.filter("not ok").select("value"))
+    decoded.withColumn("value", F.when(~ok, F.col("value"))).write.parquet(path)
+    stored = spark.read.parquet(path)
+    return stored.filter(ok).select(*OFFER_BACK_COLUMNS), stored.filter(~ok).select("value")
 
 
 def read_offers_back(spark: SparkSession, data_dir: str, topic: str | KafkaTopic | None = None,

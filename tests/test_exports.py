@@ -136,6 +136,19 @@ def test_undecodable_offer_messages_go_to_the_rejects(spark, tmp_path):
     assert [r["value"] for r in spark.read.parquet(rejects).collect()] == [good[:40]]
 
 
+def test_offer_messages_are_decoded_once_for_offers_and_rejects(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    # Made up for the test: an offer, and text that is none.
+    message = ('{"Gender":0,"Age":30,"Annual Income (k$)":50,"customerid":7,"Distance":5,"timestamp":null,'
+               '"sensorid":null,"Spending Score (1-100)":40,"segment":1,"offer":"offer2"}')
+    spark.createDataFrame([(message,), ("broken",)], "value string").write.text(topic)
+    offers, rejects = live.read_offers(spark, topic)
+    assert [tuple(r) for r in offers.collect()] == [(7, 0, 30, 50, 5, None, None, 40, 1, "offer2")]
+    assert [tuple(r) for r in rejects.collect()] == [("broken",)]
+    for rows in (offers, rejects):
+        assert "parseJson" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_lines_of_profile_files_are_numbered_across_blocks(spark, tmp_path):
     from footfall.sources.profiles_csv import read_profile_lines
     lines = [f"{i},Male,30,40,50" for i in range(1, 60)]
